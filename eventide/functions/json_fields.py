@@ -44,16 +44,21 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_absent_or_null(value: Column) -> Column:
-    return value.isNull() | (kind(value) == "VOID")
+def field_parts(obj: Column, name: str) -> dict[str, Column]:
+    """The field's VARIANT value and its type name, to be computed once per row."""
+    v = field(obj, name)
+    return {f"_{name}_v": v, f"_{name}_k": kind(v)}
 
 
-def integer_field(value: Column, lo: int | None, hi: int | None) -> Column:
+def is_absent_or_null(value: Column, k: Column) -> Column:
+    return value.isNull() | (k == "VOID")
+
+
+def integer_field(value: Column, k: Column, lo: int | None, hi: int | None) -> Column:
     """A JSON integer, or a string of an optional minus and digits, within [lo, hi]; else null.
 
     Fractions, exponents, other types, and numbers out of range give null.
     """
-    k = kind(value)
     as_int = F.when(k.isin(_INTEGER_KINDS), F.variant_get(value, "$", "bigint"))
     text = F.when(k == "STRING", F.variant_get(value, "$", "string"))
     as_text = F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
@@ -63,21 +68,18 @@ def integer_field(value: Column, lo: int | None, hi: int | None) -> Column:
     return v
 
 
-def string_field(value: Column) -> Column:
+def string_field(value: Column, k: Column) -> Column:
     """A JSON string as decoded; a number as its text; null when absent or JSON null."""
-    k = kind(value)
     return F.when((k == "STRING") | k.rlike(_NUMBER_KINDS_PREFIX), F.variant_get(value, "$", "string"))
 
 
-def string_field_ok(value: Column) -> Column:
+def string_field_ok(value: Column, k: Column) -> Column:
     """True when a text field is absent, null, a string or a number (any other type is bad)."""
-    k = kind(value)
     return value.isNull() | (k == "VOID") | (k == "STRING") | k.rlike(_NUMBER_KINDS_PREFIX)
 
 
-def key_field(value: Column) -> Column:
+def key_field(value: Column, k: Column) -> Column:
     """A configuration key: a string kept exactly, or a JSON integer as its decimal text."""
-    k = kind(value)
     return F.when(
         (k == "STRING") | k.isin(_INTEGER_KINDS) | k.rlike(_WIDE_INTEGER),
         F.variant_get(value, "$", "string"),

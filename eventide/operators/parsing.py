@@ -26,54 +26,67 @@ LONG_MIN = -9223372036854775808
 LONG_MAX = 9223372036854775807
 
 
-def _reason(raw: Column, obj: Column, checks: list[tuple[str, Column]]) -> Column:
-    expr = F.when(raw.isNull(), F.lit("null_body")).when(obj.isNull(), F.lit("not_json"))
+def once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    The columns come out of a one-element generator, which the optimizer does not inline into
+    later expressions or filters; without it, a filter on ``good`` would copy the whole JSON
+    parse into its condition many times over.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
+def _reason(raw: Column, checks: list[tuple[str, Column]]) -> Column:
+    expr = F.when(raw.isNull(), F.lit("null_body")).when(F.col("_obj").isNull(), F.lit("not_json"))
     for name, failed in checks:
         expr = expr.when(failed, F.lit(name))
     return expr
 
 
-def _with_object(df: DataFrame, value_col: str) -> DataFrame:
-    return df.withColumn("value", utf8_text(value_col)).withColumn("_obj", J.json_object(F.col("value")))
+def _fields(df: DataFrame, value_col: str, names: list[str]) -> DataFrame:
+    text = utf8_text(value_col)
+    d = once(df, {"value": text, "_obj": J.json_object(text)})
+    parts: dict[str, Column] = {}
+    for n in names:
+        parts.update(J.field_parts(F.col("_obj"), n))
+    return once(d, parts)
+
+
+def _v(name: str) -> tuple[Column, Column]:
+    return F.col(f"_{name}_v"), F.col(f"_{name}_k")
+
+
+def _finish(df: DataFrame, source: DataFrame, value_col: str, checks, outputs: dict[str, Column]) -> DataFrame:
+    d = df.withColumn("reason", _reason(F.col(value_col), checks)).withColumn("good", F.col("reason").isNull())
+    g = F.col("good")
+    return d.select(*source.columns, "value", *[F.when(g, c).alias(n) for n, c in outputs.items()], "reason", "good")
 
 
 def parse_items(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``id INT, name STRING, ts BIGINT, event_time TIMESTAMP, reason, good`` and ``value`` text."""
-    d = _with_object(df, value_col)
-    obj = F.col("_obj")
-    idv, tsv, namev = J.field(obj, "id"), J.field(obj, "ts"), J.field(obj, "name")
-    d = d.select(
-        "*",
-        J.integer_field(idv, J.INT_MIN, J.INT_MAX).alias("_id"),
-        J.is_absent_or_null(idv).alias("_id_missing"),
-        J.integer_field(tsv, None, None).alias("_ts"),
-        J.is_absent_or_null(tsv).alias("_ts_missing"),
-        J.string_field(namev).alias("_name"),
-        J.string_field_ok(namev).alias("_name_ok"),
-    )
-    reason = _reason(
-        F.col(value_col),
-        obj,
-        [
-            ("missing_id", F.col("_id_missing")),
-            ("bad_id", F.col("_id").isNull()),
-            ("missing_time", F.col("_ts_missing")),
-            ("bad_time", F.col("_ts").isNull()),
-            ("bad_name", ~F.col("_name_ok")),
-        ],
-    )
-    d = d.withColumn("reason", reason).withColumn("good", F.col("reason").isNull())
-    g = F.col("good")
-    return d.select(
-        *[c for c in df.columns],
-        "value",
-        F.when(g, F.col("_id").cast("int")).alias("id"),
-        F.when(g, F.col("_name")).alias("name"),
-        F.when(g, F.col("_ts")).alias("ts"),
-        F.when(g, from_epoch_ms(F.col("_ts"))).alias("event_time"),
-        "reason",
-        "good",
-    )
+    d = _fields(df, value_col, ["id", "ts", "name"])
+    (idv, idk), (tsv, tsk), (nv, nk) = _v("id"), _v("ts"), _v("name")
+    d = once(d, {
+        "_id": J.integer_field(idv, idk, J.INT_MIN, J.INT_MAX),
+        "_id_missing": J.is_absent_or_null(idv, idk),
+        "_ts": J.integer_field(tsv, tsk, None, None),
+        "_ts_missing": J.is_absent_or_null(tsv, tsk),
+        "_name": J.string_field(nv, nk),
+        "_name_ok": J.string_field_ok(nv, nk),
+    })
+    checks = [
+        ("missing_id", F.col("_id_missing")),
+        ("bad_id", F.col("_id").isNull()),
+        ("missing_time", F.col("_ts_missing")),
+        ("bad_time", F.col("_ts").isNull()),
+        ("bad_name", ~F.col("_name_ok")),
+    ]
+    return _finish(d, df, value_col, checks, {
+        "id": F.col("_id").cast("int"),
+        "name": F.col("_name"),
+        "ts": F.col("_ts"),
+        "event_time": from_epoch_ms(F.col("_ts")),
+    })
 
 
 def parse_dated_items(df: DataFrame, value_col: str = "msg_value", clock: str = "24h") -> DataFrame:
@@ -82,42 +95,30 @@ def parse_dated_items(df: DataFrame, value_col: str = "msg_value", clock: str =
     ``rounded_time`` moves a time with a minute above 0 to the next whole hour and leaves a time
     in minute 0 unchanged (10:00:45 stays, 10:01:00 becomes 11:00:00).
     """
-    d = _with_object(df, value_col)
-    obj = F.col("_obj")
-    idv, datev, namev = J.field(obj, "id"), J.field(obj, "date"), J.field(obj, "name")
-    date_text = F.when(J.kind(datev) == "STRING", F.variant_get(datev, "$", "string"))
-    d = d.select(
-        "*",
-        J.integer_field(idv, J.INT_MIN, J.INT_MAX).alias("_id"),
-        J.is_absent_or_null(idv).alias("_id_missing"),
-        parse_event_date(date_text, clock).alias("_time"),
-        J.is_absent_or_null(datev).alias("_time_missing"),
-        J.string_field(namev).alias("_name"),
-        J.string_field_ok(namev).alias("_name_ok"),
-    )
-    reason = _reason(
-        F.col(value_col),
-        obj,
-        [
-            ("missing_id", F.col("_id_missing")),
-            ("bad_id", F.col("_id").isNull()),
-            ("missing_time", F.col("_time_missing")),
-            ("bad_time", F.col("_time").isNull()),
-            ("bad_name", ~F.col("_name_ok")),
-        ],
-    )
-    d = d.withColumn("reason", reason).withColumn("good", F.col("reason").isNull())
-    g = F.col("good")
-    return d.select(
-        *[c for c in df.columns],
-        "value",
-        F.when(g, F.col("_id").cast("int")).alias("id"),
-        F.when(g, F.col("_name")).alias("name"),
-        F.when(g, F.col("_time")).alias("event_time"),
-        F.when(g, from_epoch_ms(round_up_to_hour_ms(epoch_ms(F.col("_time"))))).alias("rounded_time"),
-        "reason",
-        "good",
-    )
+    d = _fields(df, value_col, ["id", "date", "name"])
+    (idv, idk), (dv, dk), (nv, nk) = _v("id"), _v("date"), _v("name")
+    date_text = F.when(dk == "STRING", F.variant_get(dv, "$", "string"))
+    d = once(d, {
+        "_id": J.integer_field(idv, idk, J.INT_MIN, J.INT_MAX),
+        "_id_missing": J.is_absent_or_null(idv, idk),
+        "_time": parse_event_date(date_text, clock),
+        "_time_missing": J.is_absent_or_null(dv, dk),
+        "_name": J.string_field(nv, nk),
+        "_name_ok": J.string_field_ok(nv, nk),
+    })
+    checks = [
+        ("missing_id", F.col("_id_missing")),
+        ("bad_id", F.col("_id").isNull()),
+        ("missing_time", F.col("_time_missing")),
+        ("bad_time", F.col("_time").isNull()),
+        ("bad_name", ~F.col("_name_ok")),
+    ]
+    return _finish(d, df, value_col, checks, {
+        "id": F.col("_id").cast("int"),
+        "name": F.col("_name"),
+        "event_time": F.col("_time"),
+        "rounded_time": from_epoch_ms(round_up_to_hour_ms(epoch_ms(F.col("_time")))),
+    })
 
 
 def parse_config(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
@@ -126,35 +127,20 @@ def parse_config(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     A string key is kept exactly (spaces and leading zeros included); an integer key becomes
     its decimal text, so ``7`` and ``"7"`` are one key.
     """
-    d = _with_object(df, value_col)
-    obj = F.col("_obj")
-    idv, namev = J.field(obj, "id"), J.field(obj, "name")
-    d = d.select(
-        "*",
-        J.key_field(idv).alias("_key"),
-        J.is_absent_or_null(idv).alias("_id_missing"),
-        J.string_field(namev).alias("_name"),
-        J.string_field_ok(namev).alias("_name_ok"),
-    )
-    reason = _reason(
-        F.col(value_col),
-        obj,
-        [
-            ("missing_id", F.col("_id_missing")),
-            ("bad_id", F.col("_key").isNull()),
-            ("bad_name", ~F.col("_name_ok")),
-        ],
-    )
-    d = d.withColumn("reason", reason).withColumn("good", F.col("reason").isNull())
-    g = F.col("good")
-    return d.select(
-        *[c for c in df.columns],
-        "value",
-        F.when(g, F.col("_key")).alias("config_id"),
-        F.when(g, F.col("_name")).alias("config_name"),
-        "reason",
-        "good",
-    )
+    d = _fields(df, value_col, ["id", "name"])
+    (idv, idk), (nv, nk) = _v("id"), _v("name")
+    d = once(d, {
+        "_key": J.key_field(idv, idk),
+        "_id_missing": J.is_absent_or_null(idv, idk),
+        "_name": J.string_field(nv, nk),
+        "_name_ok": J.string_field_ok(nv, nk),
+    })
+    checks = [
+        ("missing_id", F.col("_id_missing")),
+        ("bad_id", F.col("_key").isNull()),
+        ("bad_name", ~F.col("_name_ok")),
+    ]
+    return _finish(d, df, value_col, checks, {"config_id": F.col("_key"), "config_name": F.col("_name")})
 
 
 def record_guard(df: DataFrame, needle: str = "55", text_col: str = "value") -> Column:
