@@ -50,16 +50,20 @@ def periodic_trace(
     period_ms: int = 600,
     window_ms: int = 5000,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    earlier_ticks: DataFrame | None = None,
 ) -> DataFrame:
     """Per record: the periodic watermark in force when it arrived, its window and lateness.
 
     Adds ``tick``, ``watermark_before`` (epoch ms), ``window_start`` (epoch ms) and ``late``.
     The per-tick maxima form a table bounded by the time span (one row per ``period_ms``); its
     running maximum is computed in two levels and broadcast back when its size allows.
+    ``earlier_ticks`` (``tick, _tmax``) summarises records that arrived before ``items``.
     """
     _check_delay(delay_ms)
     d = items.withColumn("tick", exact_div(epoch_ms(F.col("broker_time")), period_ms))
     ticks = d.groupBy("tick").agg(F.max("ts").alias("_tmax"))
+    if earlier_ticks is not None:
+        ticks = ticks.unionByName(earlier_ticks).groupBy("tick").agg(F.max("_tmax").alias("_tmax"))
     before = running(ticks, "_tmax", "max", ["tick"], exact_div(F.col("tick"), 4096), "_before")
     tick_wm = before.select("tick", (F.col("_before") - F.lit(delay_ms)).alias("watermark_before"))
     out = d.join(bounded_broadcast(tick_wm, max_broadcast_rows), "tick", "left")
@@ -89,14 +93,17 @@ def punctuated_trace(
     )
 
 
-def rounded_trace(dated: DataFrame, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+def rounded_trace(dated: DataFrame, block_ms: int = DEFAULT_BLOCK_MS, carry_ms: int | None = None) -> DataFrame:
     """Per hourly-feed record: the zero-delay watermark over rounded times and lateness.
 
     Adds ``watermark_before`` and ``window_start`` (timestamps) and ``late``; the window is the
-    hour containing ``rounded_time``.
+    hour containing ``rounded_time``. ``carry_ms`` is the largest rounded time of records that
+    arrived before ``dated`` (earlier micro-batches of a stream).
     """
     d = dated.withColumn("_r", epoch_ms(F.col("rounded_time")))
     d = running(d, "_r", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before")
+    if carry_ms is not None:
+        d = d.withColumn("_before", F.greatest(F.col("_before"), F.lit(int(carry_ms)).cast("long")))
     ws = floor_ms(F.col("_r"), HOUR_MS)
     return (
         d.withColumn("watermark_before", from_epoch_ms(F.col("_before")))
