@@ -8,14 +8,12 @@ so even a single shard is numbered in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.functions.text import byte_length, utf8_text
 from eventide.operators.cumulative import running
 from eventide.operators.watermarks import DEFAULT_BLOCK_MS, arrival_block
-from eventide.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY, unique_messages
-
-ARRIVAL = F.struct("broker_time", "partition_id", "offset_no")
+from eventide.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY, arrival, unique_messages
 
 
 def shard_of(partition_col: str, shards: int):
@@ -71,8 +69,8 @@ def final_partial_batches(batches: DataFrame, size: int = 10) -> DataFrame:
     """Per shard whose count is not a multiple of ``size``: the partial batch written at close."""
     per = batches.groupBy("shard", "batch_no").agg(
         F.count(F.lit(1)).cast("int").alias("size"),
-        F.min_by(F.struct("partition_id", "offset_no"), ARRIVAL).alias("_first"),
-        F.max_by(F.struct("partition_id", "offset_no"), ARRIVAL).alias("_last"),
+        F.min_by(F.struct("partition_id", "offset_no"), arrival()).alias("_first"),
+        F.max_by(F.struct("partition_id", "offset_no"), arrival()).alias("_last"),
     )
     last = per.groupBy("shard").agg(F.max_by(F.struct("batch_no", "size", "_first", "_last"), F.col("batch_no")).alias("_b"))
     out = last.filter(F.col("_b.size") < size)

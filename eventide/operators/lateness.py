@@ -6,13 +6,12 @@ per record and return report tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.functions.timefmt import HOUR_MS, MINUTE_MS, epoch_ms, floor_ms, from_epoch_ms, result_line, wrap_int32
 from eventide.operators.cumulative import bounded_broadcast, running
 from eventide.operators.watermarks import MAX_BROADCAST_ROWS, closed_windows, exact_div
-
-ARRIVAL = F.struct("broker_time", "partition_id", "offset_no")
+from eventide.sources.topics import arrival
 
 
 def late_item_records(trace: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def closed_window_sums(trace: DataFrame, window_ms: int, delay_ms: int, floor_ze
         F.max("ts").alias("_mx"),
         F.count(F.when(kept, F.lit(1))).alias("_kept"),
         F.sum(F.when(kept, F.col("id").cast("long"))).alias("sum_id"),
-        F.min_by(F.struct("name", "ts"), F.when(kept, ARRIVAL)).alias("_first"),
+        F.min_by(F.struct("name", "ts"), F.when(kept, arrival())).alias("_first"),
     )
     closed = closed_windows(per, "window_start", window_ms, "_mx", delay_ms, floor_zero)
     out = closed.filter(F.col("closed") & (F.col("_kept") > 0))

@@ -6,6 +6,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from eventide.functions.text import utf8_text
 from eventide.functions.timefmt import epoch_ms
@@ -46,7 +47,7 @@ def future_dated(items: DataFrame, slack_ms: int = 0) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def canonical_name(names: pd.Series) -> pd.Series:
     """NFC normalisation, then surrounding white space trimmed, then lower case."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())

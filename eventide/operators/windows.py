@@ -7,11 +7,10 @@ before the shuffle, so a hot key or window costs one partial row per task, not a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventide.functions.timefmt import HOUR_MS, epoch_ms, floor_ms, from_epoch_ms, wrap_int32
-
-ARRIVAL = F.struct("broker_time", "partition_id", "offset_no")
+from eventide.sources.topics import arrival
 
 
 def tumbling_sum(items: DataFrame, window_ms: int = 5000) -> DataFrame:
@@ -25,7 +24,7 @@ def tumbling_sum(items: DataFrame, window_ms: int = 5000) -> DataFrame:
     agg = w.groupBy("_w").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("id").cast("long")).alias("sum_id"),
-        F.min_by(F.struct("name", "ts"), ARRIVAL).alias("_first"),
+        F.min_by(F.struct("name", "ts"), arrival()).alias("_first"),
     )
     return agg.select(
         from_epoch_ms(F.col("_w")).alias("window_start"),

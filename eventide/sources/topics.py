@@ -22,6 +22,11 @@ ARRIVAL_ORDER = ["broker_time", "partition_id", "offset_no"]
 ARRIVAL_ORDER_ACROSS_TOPICS = ["broker_time", "topic", "partition_id", "offset_no"]
 
 
+def arrival(prefix: str = "") -> Column:
+    """The arrival-order key of a message within one topic, as a comparable struct."""
+    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ARRIVAL_ORDER])
+
+
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """A captured topic as a batch DataFrame."""
     return spark.read.parquet(path)

@@ -155,3 +155,104 @@ def config(b):
 def unique_rows(pdf):
     """Copies of one message (equal topic, partition_id, offset_no) count once."""
     return pdf.drop_duplicates(subset=["topic", "partition_id", "offset_no"]).reset_index(drop=True)
+
+
+# --- record loaders and plain-Python statements of the windowing rules ---------------------
+
+import pandas as pd
+
+HOUR = 3_600_000
+
+
+def ms(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1_000_000)
+
+
+def good_item_rows(folder):
+    """Good item records (copies once), sorted in arrival order."""
+    pdf = unique_rows(pd.read_parquet(f"{folder}/item_stream.parquet"))
+    out = []
+    for r in pdf.itertuples():
+        reason, i, name, ts = item(r.msg_value)
+        if reason is None:
+            out.append({"partition_id": r.partition_id, "offset_no": r.offset_no, "bt": ms(r.broker_time),
+                        "id": i, "name": name, "ts": ts})
+    out.sort(key=lambda d: (d["bt"], d["partition_id"], d["offset_no"]))
+    return out
+
+
+def good_dated_rows(folder, clock="24h"):
+    pdf = unique_rows(pd.read_parquet(f"{folder}/dated_stream.parquet"))
+    out = []
+    for r in pdf.itertuples():
+        reason, i, name, t = dated(r.msg_value, clock)
+        if reason is None:
+            rt = round_up(t)
+            out.append({"partition_id": r.partition_id, "offset_no": r.offset_no, "bt": ms(r.broker_time),
+                        "id": i, "name": name, "et": ms(t), "rt": ms(rt)})
+    out.sort(key=lambda d: (d["bt"], d["partition_id"], d["offset_no"]))
+    return out
+
+
+def periodic(rows, delay=2000, period=600, width=5000):
+    tick_max = {}
+    for r in rows:
+        t = r["bt"] // period
+        tick_max[t] = max(tick_max.get(t, r["ts"]), r["ts"])
+    before, best = {}, None
+    for t in sorted(tick_max):
+        before[t] = best
+        best = tick_max[t] if best is None else max(best, tick_max[t])
+    out = []
+    for r in rows:
+        b = before[r["bt"] // period]
+        wm = None if b is None else b - delay
+        ws = r["ts"] - r["ts"] % width
+        out.append(dict(r, wm=wm, ws=ws, late=wm is not None and ws + width - 1 <= wm, tick=r["bt"] // period))
+    return out
+
+
+def punctuated(rows, delay=2000, width=5000):
+    out, best = [], None
+    for r in rows:
+        wm = None if best is None else max(0, best - delay)
+        ws = r["ts"] - r["ts"] % width
+        out.append(dict(r, wm=wm, ws=ws, late=wm is not None and ws + width - 1 <= wm))
+        best = r["ts"] if best is None else max(best, r["ts"])
+    return out
+
+
+def closed_sums(trace, delay=2000, width=5000, floor_zero=False):
+    final = max(r["ts"] for r in trace) - delay
+    if floor_zero:
+        final = max(final, 0)
+    wins = {}
+    for r in trace:
+        if not r["late"]:
+            w = wins.setdefault(r["ws"], {"sum": 0, "first": r})
+            w["sum"] += r["id"]
+    out = {}
+    for ws, w in wins.items():
+        if final >= ws + width - 1:
+            s = w["sum"]
+            out[ws] = (s, (s + 2**31) % 2**32 - 2**31, w["first"]["name"], w["first"]["ts"])
+    return out
+
+
+def rounded(rows):
+    out, best = [], None
+    for r in rows:
+        ws = r["rt"] - r["rt"] % HOUR
+        out.append(dict(r, wm=best, ws=ws, late=best is not None and ws + HOUR - 1 <= best))
+        best = r["rt"] if best is None else max(best, r["rt"])
+    return out
+
+
+def hourly_job(trace):
+    final = max(r["rt"] for r in trace)
+    kept = {}
+    for r in trace:
+        if not r["late"]:
+            k = (r["name"], r["ws"])
+            kept[k] = max(kept.get(k, r["id"]), r["id"])
+    return {k: v for k, v in kept.items() if final >= k[1] + HOUR - 1}
