@@ -23,17 +23,22 @@ def parse_event_date(text: str | Column, clock: str = "24h") -> Column:
 
     ``clock="24h"`` reads hours 0-23 as written. ``clock="12h"`` reproduces a 12-hour pattern
     without an AM/PM marker: hour 12 reads as hour 0 of the same day, other hours as written.
+    The calendar check (month lengths, leap years) and the conversion are integer arithmetic,
+    so no date parser runs per row.
     """
     if clock not in ("24h", "12h"):
         raise ValueError("clock must be '24h' or '12h'")
     t = _col(text)
-    part = [F.regexp_extract(t, DATE_TEXT, i).try_cast("int") for i in range(1, 7)]
-    y, mo, d, h, mi, s = part
+    parts = F.split(t, "[- :]")
+    y, mo, d, h, mi, s = [parts[i].try_cast("int") for i in range(6)]
     if clock == "12h":
         h = F.when(h == 12, F.lit(0)).otherwise(h)
-    ok = t.rlike(DATE_TEXT) & (h <= 23) & (mi <= 59) & (s <= 59)
-    ts = F.try_make_timestamp(y, mo, d, h, mi, s.cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(ok, ts)
+    leap = (F.pmod(y, F.lit(4)) == 0) & ((F.pmod(y, F.lit(100)) != 0) | (F.pmod(y, F.lit(400)) == 0))
+    month_days = F.when(mo == 2, F.when(leap, 29).otherwise(28)).when(mo.isin(4, 6, 9, 11), 30).otherwise(31)
+    ok = t.rlike(DATE_TEXT) & mo.between(1, 12) & (d >= 1) & (d <= month_days) & (h <= 23) & (mi <= 59) & (s <= 59)
+    day = F.unix_date(F.make_date(y, mo, d)).cast("long")
+    ms = day * 86_400_000 + h.cast("long") * HOUR_MS + mi.cast("long") * MINUTE_MS + s.cast("long") * 1000
+    return F.when(ok, F.timestamp_millis(ms))
 
 
 def epoch_ms(ts: str | Column) -> Column:

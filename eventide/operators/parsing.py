@@ -43,7 +43,21 @@ def _reason(raw: Column, checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all task slots before CPU-heavy parsing.
+
+    A large input already has more splits than the cluster has cores and is left alone; a
+    small one (a few Parquet row groups, one micro-batch file) would otherwise be parsed by
+    one or two tasks. Round-robin repartitioning is deterministic on retry.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def _fields(df: DataFrame, value_col: str, names: list[str]) -> DataFrame:
+    df = spread(df)
     text = utf8_text(value_col)
     d = once(df, {"value": text, "_obj": J.json_object(text)})
     parts: dict[str, Column] = {}

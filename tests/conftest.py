@@ -48,6 +48,6 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     yield session
     session.stop()
