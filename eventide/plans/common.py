@@ -43,6 +43,17 @@ def good_config(config_raw: DataFrame) -> DataFrame:
     return unique_messages(p.filter(F.col("good")).select("topic", *CONFIG_COLUMNS))
 
 
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Cut lineage after parsing for queries that read the typed records more than once.
+
+    Two-level running aggregates and closure checks read their input in several branches;
+    without this, each branch would parse the raw JSON bodies again. The narrow typed rows
+    are written once to the shared checkpoint folder (``spark.checkpoint.dir``) and every
+    branch reads them from there, which also survives the loss of an executor.
+    """
+    return df.checkpoint(eager=True)
+
+
 def items_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, ITEM_TABLE)
 

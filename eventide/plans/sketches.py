@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import sketches
-from eventide.plans.common import good_items, items_table
+from eventide.plans.common import good_items, items_table, parsed_once
 
 
 def lag_quantiles_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def lag_quantiles_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_orderness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate percentiles of how far records fall behind the largest earlier event time."""
-    return sketches.out_of_orderness_quantiles(good_items(items_table(spark, tables_dir)))
+    return sketches.out_of_orderness_quantiles(parsed_once(good_items(items_table(spark, tables_dir))))
 
 
 def heavy_hitter_names_approx(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators import lateness, watermarks
-from eventide.plans.common import dated_table, good_dated, good_items, items_table
+from eventide.plans.common import dated_table, good_dated, good_items, items_table, parsed_once
 
 TRACE_COLUMNS = ["partition_id", "offset_no", "broker_time", "ts", "watermark_before", "window_start", "late"]
 
@@ -14,7 +14,7 @@ def _items_after(spark: SparkSession, tables_dir: str, launch_time=None) -> Data
     raw = items_table(spark, tables_dir)
     if launch_time is not None:
         raw = raw.filter(F.col("broker_time") >= F.lit(launch_time).cast("timestamp"))
-    return good_items(raw)
+    return parsed_once(good_items(raw))
 
 
 def periodic_trace(spark: SparkSession, tables_dir: str, delay_ms: int = 2000, period_ms: int = 600,
@@ -30,12 +30,12 @@ def periodic_watermark_trace(spark: SparkSession, tables_dir: str, delay_ms: int
 
 def punctuated_watermark_trace(spark: SparkSession, tables_dir: str, delay_ms: int = 2000, window_ms: int = 5000) -> DataFrame:
     """Per item record: the per-record watermark it meets, its window and lateness."""
-    t = watermarks.punctuated_trace(good_items(items_table(spark, tables_dir)), delay_ms, window_ms)
+    t = watermarks.punctuated_trace(parsed_once(good_items(items_table(spark, tables_dir))), delay_ms, window_ms)
     return t.select(*TRACE_COLUMNS)
 
 
 def rounded_trace(spark: SparkSession, tables_dir: str, clock: str = "24h") -> DataFrame:
-    return watermarks.rounded_trace(good_dated(dated_table(spark, tables_dir), clock))
+    return watermarks.rounded_trace(parsed_once(good_dated(dated_table(spark, tables_dir), clock)))
 
 
 def rounded_watermark_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def late_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watermark_progress_per_minute(spark: SparkSession, tables_dir: str, delay_ms: int = 2000) -> DataFrame:
     """The periodic watermark at the end of each arrival minute, against arrival time."""
-    return lateness.watermark_progress_per_minute(good_items(items_table(spark, tables_dir)), delay_ms)
+    return lateness.watermark_progress_per_minute(parsed_once(good_items(items_table(spark, tables_dir))), delay_ms)
 
 
 def window_emit_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def out_of_order_sums(spark: SparkSession, tables_dir: str, launch_time=None, de
 
 def five_second_sums_punctuated(spark: SparkSession, tables_dir: str, delay_ms: int = 2000, window_ms: int = 5000) -> DataFrame:
     """Closed 5-second sums under the per-record watermark, late records dropped."""
-    t = watermarks.punctuated_trace(good_items(items_table(spark, tables_dir)), delay_ms, window_ms)
+    t = watermarks.punctuated_trace(parsed_once(good_items(items_table(spark, tables_dir))), delay_ms, window_ms)
     return lateness.closed_window_sums(t, window_ms, delay_ms, floor_zero=True)
 
 

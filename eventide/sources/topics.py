@@ -80,10 +80,14 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
 def unique_messages(df: DataFrame) -> DataFrame:
     """One row per message: copies with equal (topic, partition_id, offset_no) count once.
 
-    Copies are identical rows, so any one of them is kept. Select only the columns a job needs
-    before calling this, so the de-duplicating shuffle moves as little as possible.
+    Capture copies are identical rows, and columns derived from them (parsed fields, decoded
+    text) are identical too, so ``distinct`` over the selected columns keeps exactly one row per
+    message. It plans as a hash aggregate on grouping keys alone, where keeping "any one" row
+    per key (``dropDuplicates``) would need a sort-based aggregate for string and binary
+    columns. Select only the columns a job needs first, so the shuffle moves as little as
+    possible.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
+    return df.distinct()
 
 
 def body_text(col: str = "msg_value") -> Column:
