@@ -96,3 +96,25 @@ def test_backfill_replaces_only_its_range(spark, small_dir):
     cols = ["name", "window_start", "max_id"]
     assert _rows(read_results(spark, results), cols) == _rows(whole, cols)
     assert part.count() > 0
+
+
+def test_raw_tap_echoes_every_message_beside_a_job(spark, small_dir):
+    from eventide.functions.text import utf8_text
+    from eventide.streaming import sinks
+
+    work = new_work_dir(spark, "tap-test")
+    stream = queries.topic_stream(spark, small_dir, "item_stream")
+    job = jobs.OutOfOrderSumJob(f"{work}/job")
+    q_job = jobs.run(stream, job.process, f"{work}/job-checkpoint")
+    q_tap = sinks.tap_raw(stream, f"{work}/tap-checkpoint", fmt="memory", query_name="raw_tap_test")
+    q_job.awaitTermination()
+    q_tap.awaitTermination()
+    assert q_job.exception() is None and q_tap.exception() is None
+    tapped = spark.table("raw_tap_test")
+    source = load_table(spark, small_dir, "item_stream")
+    assert tapped.count() == source.count()
+    assert tapped.columns == ["topic", "partition_id", "offset_no", "broker_time", "value"]
+    expect = source.select("partition_id", "offset_no", utf8_text("msg_value").alias("value"))
+    got = tapped.select("partition_id", "offset_no", "value")
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+    assert job.results(spark).count() == watermarks.out_of_order_sums(spark, small_dir).count()
