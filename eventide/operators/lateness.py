@@ -66,14 +66,20 @@ def late_data_report(trace: DataFrame, window_ms: int = 5000, delay_ms: int = 20
     )
 
 
-def late_rate_per_hour(trace: DataFrame) -> DataFrame:
-    """Share of records dropped as late per arrival hour and partition."""
+def late_rate_per_hour(trace: DataFrame, behind_ms: Column | None = None) -> DataFrame:
+    """Share of records dropped as late per arrival hour and partition.
+
+    ``behind_ms`` is how far a late record's event time lies behind the watermark it met; by
+    default that of a periodic or punctuated trace (``watermark_before - ts``, both in ms).
+    """
     hour = floor_ms(epoch_ms(F.col("broker_time")), HOUR_MS)
     late = F.col("late")
+    if behind_ms is None:
+        behind_ms = F.col("watermark_before") - F.col("ts")
     agg = trace.groupBy(hour.alias("_h"), "partition_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(late, F.lit(1))).alias("late"),
-        F.max(F.when(late, F.col("watermark_before") - F.col("ts"))).alias("max_behind_ms"),
+        F.max(F.when(late, behind_ms)).alias("max_behind_ms"),
     )
     return agg.select(
         from_epoch_ms(F.col("_h")).alias("hour"), "partition_id", "records", "late",

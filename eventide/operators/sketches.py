@@ -30,6 +30,24 @@ def lag_quantiles_per_hour(items: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def upload_delay_per_name(items: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per device name: how far its event times run behind broker time (p50, p99 approximate).
+
+    A device that uploads in bulk long after recording shows a large median delay; such
+    devices are the ones whose records a short watermark drops. A null name is its own group,
+    and a name on a third of all rows still adds only one partial sketch per task.
+    """
+    delay = epoch_ms(F.col("broker_time")) - F.col("ts")
+    agg = items.groupBy("name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.percentile_approx(delay, [0.5, 0.99], accuracy).alias("_q"),
+        F.max(delay).alias("max_delay_ms"),
+    )
+    return agg.select(
+        "name", "records", F.col("_q")[0].alias("p50_delay_ms"), F.col("_q")[1].alias("p99_delay_ms"), "max_delay_ms",
+    )
+
+
 def out_of_orderness_quantiles(items: DataFrame, accuracy: int = 100_000, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
     """Per arrival hour: how far records fall behind the largest earlier event time."""
     d = running(items, "ts", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before")

@@ -18,6 +18,11 @@ def out_of_orderness_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return sketches.out_of_orderness_quantiles(parsed_once(good_items(items_table(spark, tables_dir))))
 
 
+def device_upload_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device name: approximate median and 99th-percentile delay from event time to broker time."""
+    return sketches.upload_delay_per_name(good_items(items_table(spark, tables_dir)))
+
+
 def heavy_hitter_names_approx(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Device names that carry at least ``share`` of the named item records."""
     return sketches.heavy_hitter_names(good_items(items_table(spark, tables_dir)), share)

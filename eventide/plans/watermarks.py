@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators import lateness, watermarks
+from eventide.functions.timefmt import epoch_ms
 from eventide.plans.common import dated_table, good_dated, good_items, items_table, parsed_once
 
 TRACE_COLUMNS = ["partition_id", "offset_no", "broker_time", "ts", "watermark_before", "window_start", "late"]
@@ -66,6 +67,15 @@ def late_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_rate_per_hour(periodic_trace(spark, tables_dir))
 
 
+def late_dated_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of hourly-feed records the zero-delay watermark drops, per arrival hour and partition.
+
+    ``max_behind_ms`` is how far the latest late record's rounded time lay behind the watermark.
+    """
+    behind = epoch_ms(F.col("watermark_before")) - epoch_ms(F.col("rounded_time"))
+    return lateness.late_rate_per_hour(rounded_trace(spark, tables_dir), behind)
+
+
 def watermark_progress_per_minute(spark: SparkSession, tables_dir: str, delay_ms: int = 2000) -> DataFrame:
     """The periodic watermark at the end of each arrival minute, against arrival time."""
     return lateness.watermark_progress_per_minute(parsed_once(good_items(items_table(spark, tables_dir))), delay_ms)

@@ -80,3 +80,17 @@ def test_heavy_hitters_and_distinct(spark, small_dir):
     for r in sketches.approx_distinct_names_per_hour(spark, small_dir).collect():
         true = len(per_hour[int(r.hour.timestamp() * 1000)] - {None})
         assert abs(r.distinct_names - true) <= 0.05 * true
+
+
+def test_device_upload_delay_within_rank_error(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        delays = {}
+        for r in brute.good_item_rows(folder):
+            delays.setdefault(r["name"], []).append(r["bt"] - r["ts"])
+        got = {}
+        for r in sketches.device_upload_delay(spark, folder).collect():
+            got[r.name] = r
+            v = delays[r.name]
+            assert r.records == len(v) and r.max_delay_ms == max(v)
+            assert _rank_ok(v, 0.5, r.p50_delay_ms, 1e-4) and _rank_ok(v, 0.99, r.p99_delay_ms, 1e-4)
+        assert set(got) == set(delays)

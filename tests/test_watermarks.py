@@ -170,3 +170,19 @@ def test_hourly_late_impact(spark, small_dir, dated):
 def test_negative_delay_is_an_error(spark, small_dir):
     with pytest.raises(ValueError):
         W.periodic_watermark_trace(spark, small_dir, delay_ms=-1)
+
+
+def test_late_dated_rate_per_hour(spark, small_dir, dated):
+    rate = {}
+    for r in brute.rounded(dated):
+        k = (r["bt"] - r["bt"] % brute.HOUR, r["partition_id"])
+        n, l, mb = rate.get(k, (0, 0, None))
+        if r["late"]:
+            b = r["wm"] - r["rt"]
+            mb = b if mb is None else max(mb, b)
+        rate[k] = (n + 1, l + r["late"], mb)
+    got = {}
+    for r in W.late_dated_rate_per_hour(spark, small_dir).collect():
+        got[(_ms(r.hour), r.partition_id)] = (r.records, r.late, r.max_behind_ms)
+        assert r.late_share == r.late / r.records
+    assert got == rate
