@@ -48,6 +48,27 @@ def closed_window_sums(trace: DataFrame, window_ms: int, delay_ms: int, floor_ze
     )
 
 
+def retry_sum_impact(trace: DataFrame, retries: DataFrame, window_ms: int = 5000, delay_ms: int = 2000) -> DataFrame:
+    """Emitted windows whose sums include producer retries, and how much the retries add.
+
+    A retried message has its own offset, so the windowed sum counts its id a second time.
+    ``retries`` names the repeated messages by ``partition_id, offset_no``; only retries the
+    window kept (not dropped as late) add to the sum. Both joins are on keys, so neither side
+    is collected or broadcast without a size check.
+    """
+    kept = trace.filter(~F.col("late")).select("partition_id", "offset_no", "window_start", "id")
+    hit = kept.join(retries.select("partition_id", "offset_no"), ["partition_id", "offset_no"], "left_semi")
+    per = hit.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("retries"), F.sum(F.col("id").cast("long")).alias("retry_sum")
+    ).select(from_epoch_ms(F.col("window_start")).alias("window_start"), "retries", "retry_sum")
+    sums = closed_window_sums(trace, window_ms, delay_ms).select("window_start", "window_end", "sum_id")
+    out = sums.join(per, "window_start")
+    return out.select(
+        "window_start", "window_end", "sum_id", "retries", "retry_sum",
+        (F.col("sum_id") - F.col("retry_sum")).alias("sum_without_retries"),
+    )
+
+
 def late_data_report(trace: DataFrame, window_ms: int = 5000, delay_ms: int = 2000) -> DataFrame:
     """Per window: kept and late counts and sums, and whether the final watermark closed it."""
     late = F.col("late")

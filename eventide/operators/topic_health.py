@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from eventide.functions.text import byte_length, utf8_text
 from eventide.functions.timefmt import MINUTE_MS, epoch_ms, floor_ms, from_epoch_ms
@@ -40,17 +40,20 @@ def producer_retries(messages: DataFrame, window_ms: int = 5000) -> DataFrame:
 
     Along the offsets of a partition broker time never falls, so the nearest earlier message
     with the same key and body is also the latest one; if it is too old, so is every other.
+    The previous such message is a running maximum in blocks of offsets, so a key and body
+    repeated on a large share of a partition is not ordered by one task.
     """
     d = unique_messages(
         messages.filter(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()).select(
             *MESSAGE_KEY, "broker_time", "msg_key", "msg_value"
         )
     )
-    w = Window.partitionBy("topic", "partition_id", "msg_key", "msg_value").orderBy("offset_no")
-    d = d.withColumn("_po", F.lag("offset_no").over(w)).withColumn("_pt", F.lag("broker_time").over(w))
-    delay = epoch_ms(F.col("broker_time")) - epoch_ms(F.col("_pt"))
-    out = d.filter(F.col("_po").isNotNull() & (delay <= window_ms))
-    return out.select(*MESSAGE_KEY, "broker_time", F.col("_po").alias("original_offset"), delay.alias("delay_ms"))
+    prev = F.struct(F.col("offset_no").alias("o"), F.col("broker_time").alias("t"))
+    d = running(d, prev, "max", ["offset_no"], exact_div(F.col("offset_no"), OFFSET_BLOCK), "_prev",
+                partition=["topic", "partition_id", "msg_key", "msg_value"])
+    delay = epoch_ms(F.col("broker_time")) - epoch_ms(F.col("_prev.t"))
+    out = d.filter(F.col("_prev").isNotNull() & (delay <= window_ms))
+    return out.select(*MESSAGE_KEY, "broker_time", F.col("_prev.o").alias("original_offset"), delay.alias("delay_ms"))
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:

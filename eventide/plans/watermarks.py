@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.operators import lateness, watermarks
 from eventide.functions.timefmt import epoch_ms
+from eventide.operators import lateness, topic_health, watermarks
 from eventide.plans.common import dated_table, good_dated, good_items, items_table, parsed_once
 
 TRACE_COLUMNS = ["partition_id", "offset_no", "broker_time", "ts", "watermark_before", "window_start", "late"]
@@ -93,6 +93,12 @@ def out_of_order_sums(spark: SparkSession, tables_dir: str, launch_time=None, de
     return lateness.closed_window_sums(t, window_ms, delay_ms)
 
 
+def retry_window_sum_impact(spark: SparkSession, tables_dir: str, retry_window_ms: int = 5000) -> DataFrame:
+    """Closed 5-second sums that count producer retries twice, with the amount the retries add."""
+    retries = topic_health.producer_retries(items_table(spark, tables_dir), retry_window_ms)
+    return lateness.retry_sum_impact(periodic_trace(spark, tables_dir), retries)
+
+
 def five_second_sums_punctuated(spark: SparkSession, tables_dir: str, delay_ms: int = 2000, window_ms: int = 5000) -> DataFrame:
     """Closed 5-second sums under the per-record watermark, late records dropped."""
     t = watermarks.punctuated_trace(parsed_once(good_items(items_table(spark, tables_dir))), delay_ms, window_ms)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 import brute
@@ -186,3 +187,31 @@ def test_late_dated_rate_per_hour(spark, small_dir, dated):
         got[(_ms(r.hour), r.partition_id)] = (r.records, r.late, r.max_behind_ms)
         assert r.late_share == r.late / r.records
     assert got == rate
+
+
+def _brute_retries(folder, window_ms=5000):
+    pdf = brute.unique_rows(pd.read_parquet(f"{folder}/item_stream.parquet"))
+    pdf = pdf[pdf.msg_key.notna() & pdf.msg_value.notna()].sort_values("offset_no")
+    last, out = {}, set()
+    for r in pdf.itertuples():
+        k = (r.partition_id, bytes(r.msg_key), bytes(r.msg_value))
+        t = brute.ms(r.broker_time)
+        if k in last and t - last[k] <= window_ms:
+            out.add((r.partition_id, r.offset_no))
+        last[k] = t
+    return out
+
+
+def test_retry_window_sum_impact(spark, small_dir, items):
+    retries = _brute_retries(small_dir)
+    trace = brute.periodic(items)
+    sums = brute.closed_sums(trace)
+    want = {}
+    for r in trace:
+        if not r["late"] and (r["partition_id"], r["offset_no"]) in retries and r["ws"] in sums:
+            n, s = want.get(r["ws"], (0, 0))
+            want[r["ws"]] = (n + 1, s + r["id"])
+    want = {ws: (sums[ws][0], n, s, sums[ws][0] - s) for ws, (n, s) in want.items()}
+    got = {_ms(r.window_start): (r.sum_id, r.retries, r.retry_sum, r.sum_without_retries)
+           for r in W.retry_window_sum_impact(spark, small_dir).collect()}
+    assert got == want and len(want) > 0
