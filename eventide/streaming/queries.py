@@ -38,14 +38,23 @@ def run_to_end(job, stream: DataFrame, work: str, trigger: dict | None = None) -
         raise RuntimeError(str(q.exception()))
 
 
-def hourly_max_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_max_job(spark: SparkSession, tables_dir: str, clock: str = "24h") -> DataFrame:
     """Hourly job as a stream: closed hourly maxima per name, late records dropped."""
     work = new_work_dir(spark, "hourly-max-job")
-    job = jobs.HourlyMaxJob(work)
+    job = jobs.HourlyMaxJob(work, clock=clock)
     run_to_end(job, topic_stream(spark, tables_dir, DATED_TABLE), work)
     return job.results(spark)
 
 
+def hourly_max_job_12h_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly job as a stream, reading and printing times on a 12-hour pattern without AM/PM.
+
+    Hour 12 of the date text reads as hour 0 of the same day, so records move to other hour
+    windows and the watermark, lateness and printed lines follow from those times.
+    """
+    return hourly_max_job(spark, tables_dir, clock="12h")
+
+
 def out_of_order_sum_job(spark: SparkSession, tables_dir: str, launch_time=None) -> DataFrame:
     """Out-of-order job as a stream: closed 5-second sums under the periodic watermark."""
     work = new_work_dir(spark, "out-of-order-sum-job")

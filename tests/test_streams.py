@@ -50,6 +50,25 @@ def _staged_source(spark, folder):
     return spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1").parquet(folder)
 
 
+def test_hourly_12h_stream_across_batches_and_restart(spark, small_dir):
+    work = new_work_dir(spark, "test-hourly-12h")
+    raw = load_table(spark, small_dir, "dated_stream")
+    cuts = [F.lit(c).cast("timestamp") for c in ("2026-02-02 12:00:00", "2026-02-03 12:00:00")]
+    t = F.col("broker_time")
+    parts = [t < cuts[0], (t >= cuts[0]) & (t < cuts[1]), t >= cuts[1]]
+    raw.filter(parts[0]).coalesce(1).write.parquet(f"{work}/input/part=0")
+    first = jobs.HourlyMaxJob(f"{work}/job", clock="12h")
+    jobs.run(_staged_source(spark, f"{work}/input"), first.process, f"{work}/job/checkpoint").awaitTermination()
+    for i in (1, 2):
+        raw.filter(parts[i]).coalesce(1).write.parquet(f"{work}/input/part={i}")
+    second = jobs.HourlyMaxJob(f"{work}/job", clock="12h")
+    jobs.run(_staged_source(spark, f"{work}/input"), second.process, f"{work}/job/checkpoint").awaitTermination()
+    cols = ["name", "window_start", "window_end", "max_id", "line"]
+    want = _rows(watermarks.hourly_result_lines_12h(spark, small_dir), cols)
+    assert _rows(second.results(spark), cols) == want
+    assert _rows(queries.hourly_max_job_12h_stream(spark, small_dir), cols) == want
+
+
 @pytest.mark.parametrize("shards", [1, 2])
 def test_batched_sink_restart_keeps_every_message_once(spark, small_dir, shards):
     work = new_work_dir(spark, "test-sink-restart")
