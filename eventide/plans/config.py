@@ -30,6 +30,11 @@ def ignored_config_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cfg.ignored_updates(good_config(config_table(spark, tables_dir)))
 
 
+def config_key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Config ids that differ only by surrounding spaces or leading zeros, with what each kept."""
+    return cfg.key_variants(good_config(config_table(spark, tables_dir)))
+
+
 def config_as_of_time(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AS_OF) -> DataFrame:
     """The first-wins snapshot an event would see at instant ``at``."""
     return cfg.as_of(good_config(config_table(spark, tables_dir)), at)

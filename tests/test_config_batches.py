@@ -96,3 +96,46 @@ def test_count_batches(spark, small_dir, shards):
     manifest = batches.batch_manifest(spark, small_dir, shards=shards).collect()
     assert sum(r.size for r in manifest) == sum(seen.values())
     assert all(r.complete == (r.size == 10) for r in manifest)
+
+
+def _canonical(key):
+    c = key.strip(" ")
+    s = c.lstrip("0")
+    return "0" if c and not s else s
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_config_key_variants(spark, request, which):
+    folder = request.getfixturevalue(which)
+    first, count = _firsts(_config_rows(folder))
+    groups = {}
+    for k, v in first.items():
+        if k is not None:
+            groups.setdefault(_canonical(k), []).append((k, v["name"], count[k]))
+    want = {}
+    for c, g in groups.items():
+        if len(g) > 1:
+            g.sort()
+            want[c] = (len(g), sum(n for _, _, n in g), [(k, name) for k, name, _ in g], len({name for _, name, _ in g}) > 1)
+    got = {r.canonical_id: (r.spellings, r.records, [(k.config_id, k.config_name) for k in r.keys], r.names_differ)
+           for r in config.config_key_variants(spark, folder).collect()}
+    assert got == want
+
+
+def test_key_variants_on_built_rows(spark):
+    from datetime import datetime
+
+    from eventide.operators import config as cfg
+
+    # Made-up config records for this test: spellings of one key, all-zero keys, a null key and null names.
+    keys = [("7", "a"), ("007", "b"), (" 7 ", "a"), ("7", "z"), ("0", None), ("000", None), ("", "e"),
+            (None, "n"), ("70", "x"), ("0 ", "y")]
+    rows = [("config", 0, i, datetime(2026, 2, 3, 0, 0, i), k, n) for i, (k, n) in enumerate(keys)]
+    df = spark.createDataFrame(rows, "topic string, partition_id long, offset_no long, broker_time timestamp, "
+                                     "config_id string, config_name string")
+    got = {r.canonical_id: (r.spellings, r.records, [(k.config_id, k.config_name) for k in r.keys], r.names_differ)
+           for r in cfg.key_variants(df).collect()}
+    assert got == {
+        "7": (3, 4, [(" 7 ", "a"), ("007", "b"), ("7", "a")], True),
+        "0": (3, 3, [("0", None), ("0 ", "y"), ("000", None)], True),
+    }
