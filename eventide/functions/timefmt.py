@@ -18,29 +18,43 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_event_date(text: str | Column, clock: str = "24h") -> Column:
-    """Date text to a UTC timestamp, or null when it is not a real 'y-M-d H:m:s' time.
+def date_parts(text: str | Column) -> Column:
+    """The six numbers of 'y-M-d H:m:s' text as ``array<int>`` (null where a part is not a number)."""
+    return F.transform(F.split(_col(text), "[- :]"), lambda p: p.try_cast("int"))
+
+
+def date_from_parts(parts: str | Column, text: str | Column, clock: str = "24h") -> Column:
+    """A UTC timestamp from :func:`date_parts` of ``text``, or null when it is not a real time.
 
     ``clock="24h"`` reads hours 0-23 as written. ``clock="12h"`` reproduces a 12-hour pattern
     without an AM/PM marker: hour 12 reads as hour 0 of the same day, other hours as written.
     The calendar check (month lengths, leap years) and the conversion are integer arithmetic,
-    so no date parser runs per row.
+    so no date parser runs per row. Pass ``parts`` as a column computed once per row: each
+    part is read several times below.
     """
     if clock not in ("24h", "12h"):
         raise ValueError("clock must be '24h' or '12h'")
-    t = _col(text)
-    parts = F.split(t, "[- :]")
-    y, mo, d, h, mi, s = [parts[i].try_cast("int") for i in range(6)]
+    p = _col(parts)
+    y, mo, d, h, mi, s = [p[i] for i in range(6)]
     if clock == "12h":
         h = F.when(h == 12, F.lit(0)).otherwise(h)
     leap = (F.pmod(y, F.lit(4)) == 0) & ((F.pmod(y, F.lit(100)) != 0) | (F.pmod(y, F.lit(400)) == 0))
     month_days = F.when(mo == 2, F.when(leap, 29).otherwise(28)).when(mo.isin(4, 6, 9, 11), 30).otherwise(31)
-    ok = t.rlike(DATE_TEXT) & mo.between(1, 12) & (d >= 1) & (d <= month_days) & (h <= 23) & (mi <= 59) & (s <= 59)
+    ok = _col(text).rlike(DATE_TEXT) & mo.between(1, 12) & (d >= 1) & (d <= month_days) & (h <= 23) & (mi <= 59) & (s <= 59)
     day = F.unix_date(F.make_date(y, mo, d)).cast("long")
     ms = day * 86_400_000 + h.cast("long") * HOUR_MS + mi.cast("long") * MINUTE_MS + s.cast("long") * 1000
     return F.when(ok, F.timestamp_millis(ms))
 
 
+def parse_event_date(text: str | Column, clock: str = "24h") -> Column:
+    """Date text to a UTC timestamp, or null when it is not a real 'y-M-d H:m:s' time.
+
+    A single-expression form of :func:`date_parts` and :func:`date_from_parts`; on large inputs
+    compute the parts as their own column first.
+    """
+    return date_from_parts(date_parts(text), text, clock)
+
+
 def epoch_ms(ts: str | Column) -> Column:
     return F.unix_millis(_col(ts))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.functions import json_fields as J
 from eventide.functions.text import utf8_text
-from eventide.functions.timefmt import epoch_ms, from_epoch_ms, parse_event_date, round_up_to_hour_ms
+from eventide.functions.timefmt import date_from_parts, date_parts, epoch_ms, from_epoch_ms, round_up_to_hour_ms
 
 REASONS = ["null_body", "not_json", "missing_id", "bad_id", "missing_time", "bad_time", "bad_name"]
 LONG_MIN = -9223372036854775808
@@ -111,11 +111,12 @@ def parse_dated_items(df: DataFrame, value_col: str = "msg_value", clock: str =
     """
     d = _fields(df, value_col, ["id", "date", "name"])
     (idv, idk), (dv, dk), (nv, nk) = _v("id"), _v("date"), _v("name")
-    date_text = F.when(dk == "STRING", F.variant_get(dv, "$", "string"))
+    d = once(d, {"_date_text": F.when(dk == "STRING", F.variant_get(dv, "$", "string"))})
+    d = once(d, {"_date_parts": date_parts(F.col("_date_text"))})
     d = once(d, {
         "_id": J.integer_field(idv, idk, J.INT_MIN, J.INT_MAX),
         "_id_missing": J.is_absent_or_null(idv, idk),
-        "_time": parse_event_date(date_text, clock),
+        "_time": date_from_parts(F.col("_date_parts"), F.col("_date_text"), clock),
         "_time_missing": J.is_absent_or_null(dv, dk),
         "_name": J.string_field(nv, nk),
         "_name_ok": J.string_field_ok(nv, nk),
