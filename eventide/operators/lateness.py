@@ -108,6 +108,21 @@ def late_rate_per_hour(trace: DataFrame, behind_ms: Column | None = None) -> Dat
     )
 
 
+def late_share_by_name(trace: DataFrame, job: str) -> DataFrame:
+    """Per device name: records a windowed job saw, how many it dropped as late, and the share.
+
+    A grouped count aggregates partially in every task, so a name on a third of all rows adds
+    one partial row per task. A null name is its own group.
+    """
+    agg = trace.groupBy("name").agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("late"), F.lit(1))).alias("late")
+    )
+    return agg.select(
+        F.lit(job).alias("job"), "name", "records", "late",
+        (F.col("late") / F.col("records")).cast("double").alias("late_share"),
+    )
+
+
 def window_emit_times(trace: DataFrame, window_ms: int = 5000, delay_ms: int = 2000, period_ms: int = 600) -> DataFrame:
     """When each emitted window leaves the periodic-watermark job, on broker time.
 

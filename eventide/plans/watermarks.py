@@ -76,6 +76,17 @@ def late_dated_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_rate_per_hour(rounded_trace(spark, tables_dir), behind)
 
 
+def late_records_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device name and windowed job: records seen, dropped as late, and the late share.
+
+    ``job`` is ``five_second_sum`` (item feed, periodic watermark) or ``hourly_max`` (hourly
+    feed, zero-delay watermark over rounded times).
+    """
+    sums = lateness.late_share_by_name(periodic_trace(spark, tables_dir), "five_second_sum")
+    hourly = lateness.late_share_by_name(rounded_trace(spark, tables_dir), "hourly_max")
+    return sums.unionByName(hourly)
+
+
 def watermark_progress_per_minute(spark: SparkSession, tables_dir: str, delay_ms: int = 2000) -> DataFrame:
     """The periodic watermark at the end of each arrival minute, against arrival time."""
     return lateness.watermark_progress_per_minute(parsed_once(good_items(items_table(spark, tables_dir))), delay_ms)

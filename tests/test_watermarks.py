@@ -215,3 +215,16 @@ def test_retry_window_sum_impact(spark, small_dir, items):
     got = {_ms(r.window_start): (r.sum_id, r.retries, r.retry_sum, r.sum_without_retries)
            for r in W.retry_window_sum_impact(spark, small_dir).collect()}
     assert got == want and len(want) > 0
+
+
+def test_late_records_by_name(spark, small_dir, items, dated):
+    want = {}
+    for job, trace in (("five_second_sum", brute.periodic(items)), ("hourly_max", brute.rounded(dated))):
+        for r in trace:
+            n, l = want.get((job, r["name"]), (0, 0))
+            want[(job, r["name"])] = (n + 1, l + r["late"])
+    got = {}
+    for r in W.late_records_by_name(spark, small_dir).collect():
+        got[(r.job, r.name)] = (r.records, r.late)
+        assert r.late_share == r.late / r.records
+    assert got == want
