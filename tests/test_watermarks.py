@@ -217,14 +217,17 @@ def test_retry_window_sum_impact(spark, small_dir, items):
     assert got == want and len(want) > 0
 
 
-def test_late_records_by_name(spark, small_dir, items, dated):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_late_records_by_name(spark, request, which):
+    folder = request.getfixturevalue(which)
+    items, dated = brute.good_item_rows(folder), brute.good_dated_rows(folder)
     want = {}
     for job, trace in (("five_second_sum", brute.periodic(items)), ("hourly_max", brute.rounded(dated))):
         for r in trace:
             n, l = want.get((job, r["name"]), (0, 0))
             want[(job, r["name"])] = (n + 1, l + r["late"])
     got = {}
-    for r in W.late_records_by_name(spark, small_dir).collect():
+    for r in W.late_records_by_name(spark, folder).collect():
         got[(r.job, r.name)] = (r.records, r.late)
         assert r.late_share == r.late / r.records
     assert got == want
