@@ -173,9 +173,11 @@ def test_negative_delay_is_an_error(spark, small_dir):
         W.periodic_watermark_trace(spark, small_dir, delay_ms=-1)
 
 
-def test_late_dated_rate_per_hour(spark, small_dir, dated):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_late_dated_rate_per_hour(spark, request, which):
+    folder = request.getfixturevalue(which)
     rate = {}
-    for r in brute.rounded(dated):
+    for r in brute.rounded(brute.good_dated_rows(folder)):
         k = (r["bt"] - r["bt"] % brute.HOUR, r["partition_id"])
         n, l, mb = rate.get(k, (0, 0, None))
         if r["late"]:
@@ -183,7 +185,7 @@ def test_late_dated_rate_per_hour(spark, small_dir, dated):
             mb = b if mb is None else max(mb, b)
         rate[k] = (n + 1, l + r["late"], mb)
     got = {}
-    for r in W.late_dated_rate_per_hour(spark, small_dir).collect():
+    for r in W.late_dated_rate_per_hour(spark, folder).collect():
         got[(_ms(r.hour), r.partition_id)] = (r.records, r.late, r.max_behind_ms)
         assert r.late_share == r.late / r.records
     assert got == rate
@@ -202,9 +204,11 @@ def _brute_retries(folder, window_ms=5000):
     return out
 
 
-def test_retry_window_sum_impact(spark, small_dir, items):
-    retries = _brute_retries(small_dir)
-    trace = brute.periodic(items)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_retry_window_sum_impact(spark, request, which):
+    folder = request.getfixturevalue(which)
+    retries = _brute_retries(folder)
+    trace = brute.periodic(brute.good_item_rows(folder))
     sums = brute.closed_sums(trace)
     want = {}
     for r in trace:
@@ -213,8 +217,8 @@ def test_retry_window_sum_impact(spark, small_dir, items):
             want[r["ws"]] = (n + 1, s + r["id"])
     want = {ws: (sums[ws][0], n, s, sums[ws][0] - s) for ws, (n, s) in want.items()}
     got = {_ms(r.window_start): (r.sum_id, r.retries, r.retry_sum, r.sum_without_retries)
-           for r in W.retry_window_sum_impact(spark, small_dir).collect()}
-    assert got == want and len(want) > 0
+           for r in W.retry_window_sum_impact(spark, folder).collect()}
+    assert got == want and (which == "odd_dir" or len(want) > 0)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
