@@ -54,6 +54,15 @@ def parsed_once(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Cut lineage before a derived table (a watermark trace) that several branches read.
+
+    Without the cut each branch recomputes the running aggregates behind it, shuffles
+    included. The rows go to the shared checkpoint folder once and every branch reads them.
+    """
+    return df.checkpoint(eager=True)
+
+
 def items_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, ITEM_TABLE)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.timefmt import epoch_ms
 from eventide.operators import lateness, topic_health, watermarks
-from eventide.plans.common import dated_table, good_dated, good_items, items_table, parsed_once
+from eventide.plans.common import dated_table, good_dated, good_items, items_table, materialized, parsed_once
 
 TRACE_COLUMNS = ["partition_id", "offset_no", "broker_time", "ts", "watermark_before", "window_start", "late"]
 
@@ -94,7 +94,7 @@ def watermark_progress_per_minute(spark: SparkSession, tables_dir: str, delay_ms
 
 def window_emit_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When the out-of-order job emits each window, on broker time."""
-    return lateness.window_emit_times(periodic_trace(spark, tables_dir))
+    return lateness.window_emit_times(materialized(periodic_trace(spark, tables_dir)))
 
 
 def out_of_order_sums(spark: SparkSession, tables_dir: str, launch_time=None, delay_ms: int = 2000,
@@ -107,7 +107,7 @@ def out_of_order_sums(spark: SparkSession, tables_dir: str, launch_time=None, de
 def retry_window_sum_impact(spark: SparkSession, tables_dir: str, retry_window_ms: int = 5000) -> DataFrame:
     """Closed 5-second sums that count producer retries twice, with the amount the retries add."""
     retries = topic_health.producer_retries(items_table(spark, tables_dir), retry_window_ms)
-    return lateness.retry_sum_impact(periodic_trace(spark, tables_dir), retries)
+    return lateness.retry_sum_impact(materialized(periodic_trace(spark, tables_dir)), retries)
 
 
 def five_second_sums_punctuated(spark: SparkSession, tables_dir: str, delay_ms: int = 2000, window_ms: int = 5000) -> DataFrame:
