@@ -118,7 +118,7 @@ def five_second_sums_punctuated(spark: SparkSession, tables_dir: str, delay_ms:
 
 def hourly_max_results(spark: SparkSession, tables_dir: str, clock: str = "24h") -> DataFrame:
     """The hourly job's emitted windows with their printed lines (table form)."""
-    return lateness.hourly_job_results(rounded_trace(spark, tables_dir, clock), clock)
+    return lateness.hourly_job_results(materialized(rounded_trace(spark, tables_dir, clock)), clock)
 
 
 def hourly_result_lines_12h(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,4 +128,4 @@ def hourly_result_lines_12h(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_max_late_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per name and hour: whether records dropped as late would have raised the maximum."""
-    return lateness.hourly_late_impact(rounded_trace(spark, tables_dir))
+    return lateness.hourly_late_impact(materialized(rounded_trace(spark, tables_dir)))
