@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,8 +79,10 @@ def schedule(df: DataFrame, sources: list[Source], block: int, most_repeats: int
     # i * GOLDEN loses digits for large i, so its high and low bits are taken apart
     high, low = F.shiftright("id", 20), F.col("id").bitwiseAND(F.lit(2**20 - 1))
     point = (high * (2**20 * GOLDEN % 1) + low * GOLDEN) % 1
-    slots = (df.sparkSession.range(round(total / block))
-             .select(F.col("id").alias("slot"), point.alias("point"), F.shiftright("id", 13).alias("stretch"), F.lit(1).alias("one"))
+    n_slots = round(total / block)
+    stretch = F.floor(F.col("id") / max(1, isqrt(n_slots)))
+    slots = (df.sparkSession.range(n_slots)
+             .select(F.col("id").alias("slot"), point.alias("point"), stretch.alias("stretch"), F.lit(1).alias("one"))
              .withColumn("source_no", F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<double>"), lambda b: b <= F.col("point")))))
     ranked = running_total(slots, "source_no", "stretch", ["slot"], "one", "rank")
     blocks = F.get(F.array(*[F.lit(-(-s.size // block)) for s in sources]), F.col("source_no"))
@@ -103,7 +106,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2,
     block = max(1, min(most_block, sum(s.size for s in sources) // 20_000))
     table = sized.sparkSession.createDataFrame(
         [(s.number, s.name, s.size, s.target) for s in sources], "source_no int, name string, source_size long, target double")
-    parts = max(1, sized.count() // 5_000)
+    parts = max(1, isqrt(sized.count()))  # as many parts as rows in each
     known = (sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))  # no more than MOST_SOURCES rows
              .withColumn("shuffled", F.xxhash64(F.lit(seed), "doc_id"))
              .withColumn("part", F.pmod(F.col("shuffled"), F.lit(parts)))
