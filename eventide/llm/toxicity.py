@@ -98,7 +98,7 @@ def _sampled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["label", "terms", "patterns"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 8_000) -> ToxicityModel:
     """Fit the voters, the label model and the classifier on up to ``most_rows`` labelled rows.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1). Without labelled rows
