@@ -21,6 +21,7 @@ from sentencepiece import sentencepiece_model_pb2
 from eventide.llm.text import utf8_texts
 
 SPACE = "▁".encode()
+PIECES = pa.struct([(x, pa.list_(pa.int32())) for x in ("ids", "begins", "ends")] + [("decoded", pa.string())])
 PIECES_SCHEMA = "ids array<int>, begins array<int>, ends array<int>, decoded string"
 
 
@@ -129,18 +130,16 @@ def encode_pieces(text: str | Column, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)
         for array in batches:
-            ids, begins, ends, decoded = [], [], [], []
+            parts = []
             for at in range(0, len(array), 64):
                 texts = list(utf8_texts(array[at:at + 64]))
-                for text, found in zip(texts, codec.encode(texts), strict=True):
-                    begin, end = codec.spans(text, found)
-                    ids.append(found)
-                    begins.append(begin)
-                    ends.append(end)
-                    decoded.append(codec.decode(found))
-            starts = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(starts, pa.array(np.concatenate([*x, np.array([], np.int32)]).astype(np.int32)))
-                     for x in (ids, begins, ends)]
-            yield pa.StructArray.from_arrays([*lists, pa.array(decoded, pa.string())], ["ids", "begins", "ends", "decoded"])
+                ids = codec.encode(texts)
+                spans = [codec.spans(t, i) for t, i in zip(texts, ids, strict=True)]
+                starts = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                lists = [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(x), pa.int32()))
+                         for x in (ids, [b for b, _ in spans], [e for _, e in spans])]
+                decoded = pa.array([codec.decode(i) for i in ids], pa.string())
+                parts.append(pa.StructArray.from_arrays([*lists, decoded], ["ids", "begins", "ends", "decoded"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], PIECES)
 
     return encode(text)
