@@ -37,7 +37,7 @@ def water_fill(sizes: Sequence[float], weights: Sequence[float], most_repeats: f
     order = sorted(range(len(sizes)), key=lambda i: most_repeats * sizes[i] / weights[i])
     weight = float(sum(weights))
     for i in order:
-        targets[i] = min(most_repeats * sizes[i], left * weights[i] / weight if weight > 0 else left)
+        targets[i] = min(float(most_repeats * sizes[i]), left * weights[i] / weight if weight > 0 else left)
         left, weight = left - targets[i], weight - weights[i]
     return targets
 
