@@ -15,23 +15,22 @@ INT_MAX = 2147483647
 
 # schema_of_variant names for JSON integers that fit a BIGINT.
 _INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-# Integer literals too wide for BIGINT come back as decimals of scale 0.
-_WIDE_INTEGER = r"^DECIMAL\([0-9]+,0\)$"
 _NUMBER_KINDS_PREFIX = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
-_DIGITS = r"^-?[0-9]+$"
+_DIGITS = r"^-?[0-9]+\z"
 
 
 def json_object(text: Column) -> Column:
     """The body as a VARIANT object, or null when it is not exactly one JSON object.
 
-    Wrapping the text in brackets makes trailing content (a second value, stray characters)
-    a syntax error, which a bare ``try_parse_json`` would ignore; repeated keys already make
-    ``try_parse_json`` return null.
+    ``try_parse_json`` ignores what follows a value. Wrapping the text makes trailing content a
+    syntax error; brackets alone would accept a text that closes them itself, and so would braces,
+    but no text closes both. Repeated keys already make ``try_parse_json`` return null.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    braced = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     first = F.variant_get(wrapped, "$[0]", "variant")
     single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(F.schema_of_variant(first).startswith("OBJECT<") & single, first)
+    return F.when(F.schema_of_variant(first).startswith("OBJECT<") & single & braced.isNotNull(), first)
 
 
 def field(obj: Column, name: str) -> Column:
@@ -44,10 +43,14 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def field_parts(obj: Column, name: str) -> dict[str, Column]:
-    """The field's VARIANT value and its type name, to be computed once per row."""
+def field_parts(obj: Column, text: Column, name: str) -> dict[str, Column]:
+    """The field's VARIANT value, its type name and, of a number, its digits as written.
+
+    They are to be computed once per row.
+    """
     v = field(obj, name)
-    return {f"_{name}_v": v, f"_{name}_k": kind(v)}
+    written = F.from_json(text, f"{name} STRING").getField(name)
+    return {f"_{name}_v": v, f"_{name}_k": kind(v), f"_{name}_t": F.when(kind(v).rlike(_NUMBER_KINDS_PREFIX), written)}
 
 
 def is_absent_or_null(value: Column, k: Column) -> Column:
@@ -68,9 +71,9 @@ def integer_field(value: Column, k: Column, lo: int | None, hi: int | None) -> C
     return v
 
 
-def string_field(value: Column, k: Column) -> Column:
-    """A JSON string as decoded; a number as its text; null when absent or JSON null."""
-    return F.when((k == "STRING") | k.rlike(_NUMBER_KINDS_PREFIX), F.variant_get(value, "$", "string"))
+def string_field(value: Column, k: Column, written: Column) -> Column:
+    """A JSON string as decoded; a number as written; null when absent or JSON null."""
+    return F.when(k == "STRING", F.variant_get(value, "$", "string")).otherwise(written)
 
 
 def string_field_ok(value: Column, k: Column) -> Column:
@@ -78,9 +81,6 @@ def string_field_ok(value: Column, k: Column) -> Column:
     return value.isNull() | (k == "VOID") | (k == "STRING") | k.rlike(_NUMBER_KINDS_PREFIX)
 
 
-def key_field(value: Column, k: Column) -> Column:
-    """A configuration key: a string kept exactly, or a JSON integer as its decimal text."""
-    return F.when(
-        (k == "STRING") | k.isin(_INTEGER_KINDS) | k.rlike(_WIDE_INTEGER),
-        F.variant_get(value, "$", "string"),
-    )
+def key_field(value: Column, k: Column, written: Column) -> Column:
+    """A configuration key: a string kept exactly, or a JSON integer as written."""
+    return F.when(k == "STRING", F.variant_get(value, "$", "string")).when(written.rlike(_DIGITS), written)

@@ -9,9 +9,11 @@ from pyspark.sql import Column, functions as F
 
 HOUR_MS = 3_600_000
 MINUTE_MS = 60_000
+#: Largest epoch milliseconds that fit a timestamp of 64-bit microseconds.
+MOST_MS = (2**63 - 1) // 1000
 
 # 'y-M-d H:m:s': 4-digit year, 1-2 digit month, day, hour, minute and second, single separators.
-DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -60,7 +62,20 @@ def epoch_ms(ts: str | Column) -> Column:
 
 
 def from_epoch_ms(ms: str | Column) -> Column:
-    return F.timestamp_millis(_col(ms))
+    """The instant of epoch milliseconds; null beyond what a timestamp can hold (about 290,000 years)."""
+    return F.timestamp_millis(F.when(_col(ms).between(-MOST_MS, MOST_MS), _col(ms)))
+
+
+def minus(ms: Column, delay_ms: int) -> Column:
+    """``ms`` less a delay of 0 or more, but never below the smallest long."""
+    return F.when(ms.isNotNull(), F.coalesce(F.try_subtract(ms, F.lit(delay_ms)), F.lit(-(2**63))))
+
+
+def utc_instant(at: object) -> Column:
+    """An instant given as a Column, a datetime or text; text is read as UTC, whatever the session's zone."""
+    if isinstance(at, Column):
+        return at
+    return F.lit(f"{at} UTC" if isinstance(at, str) else at).cast("timestamp")
 
 
 def round_up_to_hour_ms(ms: str | Column) -> Column:
@@ -75,9 +90,12 @@ def round_up_to_hour(ts: str | Column) -> Column:
 
 
 def floor_ms(ms: str | Column, width_ms: int) -> Column:
-    """Largest multiple of ``width_ms`` not above ``ms`` (epoch-aligned tumbling window start)."""
+    """Largest multiple of ``width_ms`` not above ``ms`` (epoch-aligned tumbling window start).
+
+    Null for the few milliseconds whose window would start below the smallest long.
+    """
     m = _col(ms)
-    return m - F.pmod(m, F.lit(width_ms))
+    return F.try_subtract(m, F.pmod(m, F.lit(width_ms)))
 
 
 def floor_ts(ts: str | Column, width_ms: int) -> Column:

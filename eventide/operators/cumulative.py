@@ -70,11 +70,3 @@ def running(
     result = _combine(fn, F.col("_in"), F.col("_carry"))
     return joined.withColumn(out, result).drop("_blk", "_val", "_in", "_carry")
 
-
-def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``small`` only when it has at most ``max_rows`` rows; otherwise join it by shuffle.
-
-    The table is cached so that the size check and the later join read it once.
-    """
-    small = small.cache()
-    return F.broadcast(small) if small.count() <= max_rows else small

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventide.functions.timefmt import HOUR_MS, MINUTE_MS, epoch_ms, floor_ms, from_epoch_ms, result_line, wrap_int32
-from eventide.operators.cumulative import bounded_broadcast, running
-from eventide.operators.watermarks import MAX_BROADCAST_ROWS, closed_windows, exact_div
+from eventide.functions.timefmt import HOUR_MS, MINUTE_MS, epoch_ms, floor_ms, from_epoch_ms, minus, result_line, wrap_int32
+from eventide.operators.cumulative import running
+from eventide.operators.watermarks import closed_windows, exact_div
 from eventide.sources.topics import arrival
 
 
@@ -19,7 +19,7 @@ def late_item_records(trace: DataFrame) -> DataFrame:
     late = trace.filter(F.col("late"))
     return late.select(
         "partition_id", "offset_no", "broker_time", "id", "name", "ts", "window_start", "watermark_before",
-        (F.col("watermark_before") - F.col("ts")).alias("behind_ms"),
+        (F.try_subtract("watermark_before", "ts")).alias("behind_ms"),
     )
 
 
@@ -40,7 +40,7 @@ def closed_window_sums(trace: DataFrame, window_ms: int, delay_ms: int, floor_ze
     out = closed.filter(F.col("closed") & (F.col("_kept") > 0))
     return out.select(
         from_epoch_ms(F.col("window_start")).alias("window_start"),
-        from_epoch_ms(F.col("window_start") + window_ms).alias("window_end"),
+        from_epoch_ms(F.try_add(F.col("window_start"), F.lit(window_ms))).alias("window_end"),
         "sum_id",
         wrap_int32(F.col("sum_id")).alias("printed_sum"),
         F.col("_first.name").alias("first_name"),
@@ -82,7 +82,7 @@ def late_data_report(trace: DataFrame, window_ms: int = 5000, delay_ms: int = 20
     closed = closed_windows(per, "window_start", window_ms, "_mx", delay_ms)
     return closed.select(
         from_epoch_ms(F.col("window_start")).alias("window_start"),
-        from_epoch_ms(F.col("window_start") + window_ms).alias("window_end"),
+        from_epoch_ms(F.try_add(F.col("window_start"), F.lit(window_ms))).alias("window_end"),
         "kept", "late", "kept_sum", "late_sum", "closed",
     )
 
@@ -96,7 +96,7 @@ def late_rate_per_hour(trace: DataFrame, behind_ms: Column | None = None) -> Dat
     hour = floor_ms(epoch_ms(F.col("broker_time")), HOUR_MS)
     late = F.col("late")
     if behind_ms is None:
-        behind_ms = F.col("watermark_before") - F.col("ts")
+        behind_ms = F.try_subtract("watermark_before", "ts")
     agg = trace.groupBy(hour.alias("_h"), "partition_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(late, F.lit(1))).alias("late"),
@@ -135,7 +135,7 @@ def window_emit_times(trace: DataFrame, window_ms: int = 5000, delay_ms: int = 2
     sums = closed_window_sums(trace, window_ms, delay_ms).select(epoch_ms(F.col("window_end")).alias("_e"))
     ticks = trace.groupBy("tick").agg(F.max("ts").alias("_tmax"))
     upto = running(ticks, "_tmax", "max", ["tick"], exact_div(F.col("tick"), 4096), "_p", exclusive=False)
-    ends = upto.select(floor_ms(F.col("_p") - F.lit(delay_ms - 1), window_ms).alias("_e"), "tick")
+    ends = upto.select(floor_ms(minus(F.col("_p"), delay_ms - 1), window_ms).alias("_e"), "tick")
     first = ends.groupBy("_e").agg(F.min("tick").alias("_first"))
     both = first.select("_e", "_first", F.lit(1).alias("_kind")).unionByName(
         sums.select("_e", F.lit(None).cast("long").alias("_first"), F.lit(0).alias("_kind"))
@@ -146,7 +146,7 @@ def window_emit_times(trace: DataFrame, window_ms: int = 5000, delay_ms: int = 2
     ).filter(F.col("_kind") == 0)
     emit = (F.col("_tick") + 1) * F.lit(period_ms)
     return found.select(
-        from_epoch_ms(F.col("_e") - window_ms).alias("window_start"),
+        from_epoch_ms(F.try_subtract(F.col("_e"), F.lit(window_ms))).alias("window_start"),
         from_epoch_ms(F.col("_e")).alias("window_end"),
         from_epoch_ms(emit).alias("emit_time"),
         (emit - F.col("_e")).alias("emit_delay_ms"),
@@ -171,7 +171,7 @@ def watermark_progress_per_minute(items: DataFrame, delay_ms: int = 2000) -> Dat
     )
 
 
-def hourly_windows(trace: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def hourly_windows(trace: DataFrame) -> DataFrame:
     """Per (name, hour window) of a rounded trace: kept, late and overall maxima, and emission.
 
     A window is emitted when it holds a kept record and the largest rounded time of all
@@ -189,7 +189,7 @@ def hourly_windows(trace: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROW
     closed = closed_windows(hours, "_h", HOUR_MS, "_mx", 0).select(
         from_epoch_ms(F.col("_h")).alias("window_start"), "closed"
     )
-    out = per.join(bounded_broadcast(closed, max_broadcast_rows), "window_start", "left")
+    out = per.join(closed, "window_start", "left")
     return out.withColumn("emitted", F.col("closed") & F.col("kept_max").isNotNull()).drop("closed")
 
 

@@ -43,26 +43,12 @@ def _reason(raw: Column, checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all task slots before CPU-heavy parsing.
-
-    A large input already has more splits than the cluster has cores and is left alone; a
-    small one (a few Parquet row groups, one micro-batch file) would otherwise be parsed by
-    one or two tasks. Round-robin repartitioning is deterministic on retry.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def _fields(df: DataFrame, value_col: str, names: list[str]) -> DataFrame:
-    df = spread(df)
     text = utf8_text(value_col)
     d = once(df, {"value": text, "_obj": J.json_object(text)})
     parts: dict[str, Column] = {}
     for n in names:
-        parts.update(J.field_parts(F.col("_obj"), n))
+        parts.update(J.field_parts(F.col("_obj"), F.col("value"), n))
     return once(d, parts)
 
 
@@ -85,7 +71,7 @@ def parse_items(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
         "_id_missing": J.is_absent_or_null(idv, idk),
         "_ts": J.integer_field(tsv, tsk, None, None),
         "_ts_missing": J.is_absent_or_null(tsv, tsk),
-        "_name": J.string_field(nv, nk),
+        "_name": J.string_field(nv, nk, F.col("_name_t")),
         "_name_ok": J.string_field_ok(nv, nk),
     })
     checks = [
@@ -118,7 +104,7 @@ def parse_dated_items(df: DataFrame, value_col: str = "msg_value", clock: str =
         "_id_missing": J.is_absent_or_null(idv, idk),
         "_time": date_from_parts(F.col("_date_parts"), F.col("_date_text"), clock),
         "_time_missing": J.is_absent_or_null(dv, dk),
-        "_name": J.string_field(nv, nk),
+        "_name": J.string_field(nv, nk, F.col("_name_t")),
         "_name_ok": J.string_field_ok(nv, nk),
     })
     checks = [
@@ -145,9 +131,9 @@ def parse_config(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     d = _fields(df, value_col, ["id", "name"])
     (idv, idk), (nv, nk) = _v("id"), _v("name")
     d = once(d, {
-        "_key": J.key_field(idv, idk),
+        "_key": J.key_field(idv, idk, F.col("_id_t")),
         "_id_missing": J.is_absent_or_null(idv, idk),
-        "_name": J.string_field(nv, nk),
+        "_name": J.string_field(nv, nk, F.col("_name_t")),
         "_name_ok": J.string_field_ok(nv, nk),
     })
     checks = [

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from eventide.functions.text import utf8_text
 from eventide.functions.timefmt import epoch_ms
-from eventide.operators.parsing import fail_on, record_guard
+from eventide.operators.parsing import LONG_MAX, LONG_MIN, fail_on, record_guard
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
 
 
@@ -41,7 +41,7 @@ def apply_guard(messages: DataFrame, needle: str = "55", on_match: str = "quaran
 
 def future_dated(items: DataFrame, slack_ms: int = 0) -> DataFrame:
     """Good records with ``ts`` later than broker time plus ``slack_ms``."""
-    ahead = F.col("ts") - epoch_ms(F.col("broker_time"))
+    ahead = F.coalesce(F.try_subtract(F.col("ts"), epoch_ms(F.col("broker_time"))), F.when(F.col("ts") < 0, LONG_MIN).otherwise(LONG_MAX))
     return items.filter(ahead > F.lit(slack_ms)).select(
         "partition_id", "offset_no", "broker_time", "name", "ts", ahead.alias("ahead_ms")
     )

@@ -17,7 +17,7 @@ from eventide.sources.topics import ARRIVAL_ORDER
 
 def lag_quantiles_per_hour(items: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per arrival hour: how far event time lags broker time (p50, p90, p99 approximate)."""
-    lag = epoch_ms(F.col("broker_time")) - F.col("ts")
+    lag = F.try_subtract(epoch_ms(F.col("broker_time")), F.col("ts"))
     hour = floor_ms(epoch_ms(F.col("broker_time")), HOUR_MS)
     agg = items.groupBy(hour.alias("_h")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -37,7 +37,7 @@ def upload_delay_per_name(items: DataFrame, accuracy: int = 10_000) -> DataFrame
     devices are the ones whose records a short watermark drops. A null name is its own group,
     and a name on a third of all rows still adds only one partial sketch per task.
     """
-    delay = epoch_ms(F.col("broker_time")) - F.col("ts")
+    delay = F.try_subtract(epoch_ms(F.col("broker_time")), F.col("ts"))
     agg = items.groupBy("name").agg(
         F.count(F.lit(1)).alias("records"),
         F.percentile_approx(delay, [0.5, 0.99], accuracy).alias("_q"),
@@ -51,7 +51,7 @@ def upload_delay_per_name(items: DataFrame, accuracy: int = 10_000) -> DataFrame
 def out_of_orderness_quantiles(items: DataFrame, accuracy: int = 100_000, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
     """Per arrival hour: how far records fall behind the largest earlier event time."""
     d = running(items, "ts", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before")
-    behind = F.coalesce(F.greatest(F.col("_before") - F.col("ts"), F.lit(0)), F.lit(0))
+    behind = F.coalesce(F.greatest(F.try_subtract("_before", "ts"), F.lit(0)), F.lit(0))
     hour = floor_ms(epoch_ms(F.col("broker_time")), HOUR_MS)
     agg = d.withColumn("_behind", behind).groupBy(hour.alias("_h")).agg(
         F.count(F.lit(1)).alias("records"),

@@ -16,14 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventide.functions.timefmt import HOUR_MS, epoch_ms, floor_ms, from_epoch_ms
-from eventide.operators.cumulative import bounded_broadcast, running
+from eventide.functions.timefmt import HOUR_MS, epoch_ms, floor_ms, from_epoch_ms, minus
+from eventide.operators.cumulative import running
 from eventide.sources.topics import ARRIVAL_ORDER
 
 # Arrival-time block width for in-block running maxima: bounds the rows one window task sorts.
 DEFAULT_BLOCK_MS = 1000
-# Tick or window tables up to this many rows are broadcast to the record side.
-MAX_BROADCAST_ROWS = 5_000_000
 
 
 def _check_delay(delay_ms: int) -> None:
@@ -33,7 +31,7 @@ def _check_delay(delay_ms: int) -> None:
 
 def exact_div(col: Column, n: int) -> Column:
     """Floor division of an integral column by a positive constant, exact for 64-bit values."""
-    return ((col - F.pmod(col, F.lit(n))) / F.lit(n)).cast("long")
+    return (F.try_subtract(col, F.pmod(col, F.lit(n))) / F.lit(n)).cast("long")
 
 
 def arrival_block(block_ms: int = DEFAULT_BLOCK_MS, time_col: str = "broker_time") -> Column:
@@ -41,7 +39,7 @@ def arrival_block(block_ms: int = DEFAULT_BLOCK_MS, time_col: str = "broker_time
 
 
 def late_flag(window_start_ms: Column, width_ms: int, watermark_ms: Column) -> Column:
-    return watermark_ms.isNotNull() & (window_start_ms + F.lit(width_ms - 1) <= watermark_ms)
+    return F.coalesce(F.try_add(window_start_ms, F.lit(width_ms - 1)) <= watermark_ms, F.lit(False))
 
 
 def periodic_trace(
@@ -49,14 +47,13 @@ def periodic_trace(
     delay_ms: int = 2000,
     period_ms: int = 600,
     window_ms: int = 5000,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     earlier_ticks: DataFrame | None = None,
 ) -> DataFrame:
     """Per record: the periodic watermark in force when it arrived, its window and lateness.
 
     Adds ``tick``, ``watermark_before`` (epoch ms), ``window_start`` (epoch ms) and ``late``.
     The per-tick maxima form a table bounded by the time span (one row per ``period_ms``); its
-    running maximum is computed in two levels and broadcast back when its size allows.
+    running maximum is computed in two levels and joined back.
     ``earlier_ticks`` (``tick, _tmax``) summarises records that arrived before ``items``.
     """
     _check_delay(delay_ms)
@@ -65,8 +62,8 @@ def periodic_trace(
     if earlier_ticks is not None:
         ticks = ticks.unionByName(earlier_ticks).groupBy("tick").agg(F.max("_tmax").alias("_tmax"))
     before = running(ticks, "_tmax", "max", ["tick"], exact_div(F.col("tick"), 4096), "_before")
-    tick_wm = before.select("tick", (F.col("_before") - F.lit(delay_ms)).alias("watermark_before"))
-    out = d.join(bounded_broadcast(tick_wm, max_broadcast_rows), "tick", "left")
+    tick_wm = before.select("tick", minus(F.col("_before"), delay_ms).alias("watermark_before"))
+    out = d.join(tick_wm, "tick", "left")
     ws = floor_ms(F.col("ts"), window_ms)
     return out.withColumn("window_start", ws).withColumn(
         "late", late_flag(F.col("window_start"), window_ms, F.col("watermark_before"))
@@ -83,7 +80,7 @@ def punctuated_trace(
     """
     _check_delay(delay_ms)
     d = running(items, "ts", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before")
-    wm = F.when(F.col("_before").isNotNull(), F.greatest(F.col("_before") - F.lit(delay_ms), F.lit(0)))
+    wm = F.when(F.col("_before").isNotNull(), F.greatest(minus(F.col("_before"), delay_ms), F.lit(0)))
     ws = floor_ms(F.col("ts"), window_ms)
     return (
         d.withColumn("watermark_before", wm.cast("long"))
@@ -126,7 +123,7 @@ def closed_windows(windows: DataFrame, start_ms: str, width_ms: int, max_col: st
         windows, max_col, "max", [start_ms], exact_div(F.col(start_ms), width_ms * 4096), "_later",
         partition=partition, exclusive=True, descending=True,
     )
-    final = F.greatest(F.col("_later"), F.col(max_col)) - F.lit(delay_ms)
+    final = minus(F.greatest(F.col("_later"), F.col(max_col)), delay_ms)
     if floor_zero:
         final = F.greatest(final, F.lit(0))
-    return later.withColumn("closed", F.coalesce(final >= F.col(start_ms) + F.lit(width_ms - 1), F.lit(False))).drop("_later")
+    return later.withColumn("closed", late_flag(F.col(start_ms), width_ms, final)).drop("_later")

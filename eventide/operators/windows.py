@@ -28,7 +28,7 @@ def tumbling_sum(items: DataFrame, window_ms: int = 5000) -> DataFrame:
     )
     return agg.select(
         from_epoch_ms(F.col("_w")).alias("window_start"),
-        from_epoch_ms(F.col("_w") + window_ms).alias("window_end"),
+        from_epoch_ms(F.try_add(F.col("_w"), F.lit(window_ms))).alias("window_end"),
         "records",
         "sum_id",
         wrap_int32(F.col("sum_id")).alias("printed_sum"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.functions.timefmt import epoch_ms
+from eventide.functions.timefmt import epoch_ms, utc_instant
 from eventide.operators import lateness, topic_health, watermarks
 from eventide.plans.common import dated_table, good_dated, good_items, items_table, materialized, parsed_once
 
@@ -14,7 +14,7 @@ TRACE_COLUMNS = ["partition_id", "offset_no", "broker_time", "ts", "watermark_be
 def _items_after(spark: SparkSession, tables_dir: str, launch_time=None) -> DataFrame:
     raw = items_table(spark, tables_dir)
     if launch_time is not None:
-        raw = raw.filter(F.col("broker_time") >= F.lit(launch_time).cast("timestamp"))
+        raw = raw.filter(F.col("broker_time") >= utc_instant(launch_time))
     return parsed_once(good_items(raw))
 
 

@@ -12,11 +12,9 @@ import json
 from pyspark.sql import DataFrame, Window, functions as F
 
 from eventide.functions.text import utf8_text
-from eventide.operators.cumulative import bounded_broadcast
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
 
 POSITION_KEY = ["group_id", "topic", "partition_id"]
-MAX_POSITIONS_BROADCAST = 1_000_000
 
 
 def latest_positions(commits: DataFrame) -> DataFrame:
@@ -46,7 +44,7 @@ def resume_from_group(commits: DataFrame, messages: DataFrame, group: str) -> Da
         "topic", "partition_id", F.col("committed_offset").alias("_pos")
     )
     d = unique_messages(messages.select(*MESSAGE_KEY, "broker_time", "msg_value"))
-    j = d.join(bounded_broadcast(pos, MAX_POSITIONS_BROADCAST), ["topic", "partition_id"], "left")
+    j = d.join(pos, ["topic", "partition_id"], "left")
     read = j.filter(F.col("_pos").isNull() | (F.col("offset_no") >= F.col("_pos")))
     return read.select("partition_id", "offset_no", "broker_time", utf8_text("msg_value").alias("value"))
 
@@ -55,7 +53,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per group and partition: captured messages and broker time beyond the committed position."""
     pos = latest_positions(commits).select(*POSITION_KEY, F.col("committed_offset").alias("position"))
     d = unique_messages(messages.select(*MESSAGE_KEY, "broker_time"))
-    j = d.join(bounded_broadcast(pos, MAX_POSITIONS_BROADCAST), ["topic", "partition_id"], "inner")
+    j = d.join(pos, ["topic", "partition_id"], "inner")
     unread = F.col("offset_no") >= F.col("position")
     agg = j.groupBy(*POSITION_KEY, "position").agg(
         (F.max("offset_no") + 1).alias("log_end"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventide.functions.text import utf8_text
+from eventide.functions.timefmt import utc_instant
 
 TOPIC_SCHEMA = (
     "topic STRING, partition_id BIGINT, offset_no BIGINT, broker_time TIMESTAMP, "
@@ -27,11 +28,6 @@ def arrival(prefix: str = "") -> Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ARRIVAL_ORDER])
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """A captured topic as a batch DataFrame."""
-    return spark.read.parquet(path)
-
-
 def read_topic_files_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -47,14 +43,14 @@ def topic_source_options(bootstrap_servers: str, topics: str, starting_offsets:
 
     ``starting_offsets`` is ``"earliest"``, ``"latest"`` (skip the backlog) or a JSON map of
     per-partition offsets, for example from :func:`eventide.sources.offsets.starting_offsets_json`.
-    A restarted query resumes from its checkpoint, not from these options.
+    A restarted query resumes from its checkpoint, not from these options, and fails if messages
+    that it has not read yet have aged out of the topic.
     """
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topics,
         "startingOffsets": starting_offsets,
         "includeHeaders": "false",
-        "failOnDataLoss": "false",
     }
 
 
@@ -90,10 +86,6 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def body_text(col: str = "msg_value") -> Column:
-    return utf8_text(col)
-
-
 def decode_topic_records(df: DataFrame) -> DataFrame:
     """One row per message with key and body as UTF-8 text; nothing trimmed or parsed."""
     cols = unique_messages(df.select(*MESSAGE_KEY, "broker_time", "msg_key", "msg_value"))
@@ -108,7 +100,7 @@ def start_from_latest(df: DataFrame, launch_time) -> DataFrame:
     Broker time never falls along the offsets of one partition, so this equals starting each
     partition just after its last message before the launch.
     """
-    t = F.lit(launch_time).cast("timestamp") if not isinstance(launch_time, Column) else launch_time
+    t = utc_instant(launch_time)
     read = unique_messages(
         df.filter(F.col("broker_time") >= t).select(*MESSAGE_KEY, "broker_time", "msg_value")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from eventide.functions.timefmt import utc_instant
 from eventide.plans.windows import hourly_max_by_name
 from eventide.streaming.files import path_exists
 
@@ -38,7 +39,7 @@ def backfill_range(spark: SparkSession, tables_dir: str, results_dir: str, from_
 
     Returns the recomputed rows of the range.
     """
-    lo, hi = F.lit(from_hour).cast("timestamp"), F.lit(to_hour).cast("timestamp")
+    lo, hi = utc_instant(from_hour), utc_instant(to_hour)
     in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
     fresh = hourly_max_by_name(spark, tables_dir).filter(in_range)
     v = _latest_version(spark, results_dir)

@@ -17,10 +17,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from eventide.functions.timefmt import HOUR_MS, epoch_ms, floor_ms, from_epoch_ms
 from eventide.operators import config as cfg
 from eventide.operators.parsing import parse_config, parse_dated_items, parse_items
+from eventide.operators.watermarks import exact_div
 from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
 from eventide.streaming.jobs import QUARANTINE_COLUMNS
-from eventide.streaming.tables import EpochTable, SnapshotState
+from eventide.streaming.tables import EpochTable, SnapshotState, not_yet_in
 
 ITEM_TABLE_COLUMNS = ["partition_id", "offset_no", "broker_time", "id", "name", "ts", "event_time", "event_date"]
 DATED_TABLE_COLUMNS = ["partition_id", "offset_no", "broker_time", "id", "name", "event_time", "rounded_time", "event_date"]
@@ -30,8 +31,8 @@ class IngestJob:
     """Typed landing of one feed (``kind`` = ``"items"`` or ``"dated"``), exactly once per message.
 
     A message already landed by an earlier micro-batch (a capture copy delivered again, or a
-    replay after restart) is skipped by an anti-join on ``(event_date, partition_id,
-    offset_no)``; the event date is a partition column, so only the batch's dates are read.
+    replay after restart) is skipped; only landed messages of the batch's own span of broker time
+    are looked at. The event date is that of the UTC day.
     """
 
     def __init__(self, work_dir: str, kind: str = "items"):
@@ -44,22 +45,18 @@ class IngestJob:
 
     def _typed(self, batch: DataFrame) -> DataFrame:
         msgs = batch.select(*MESSAGE_KEY, "broker_time", "msg_value")
-        if self.kind == "items":
-            return parse_items(msgs).withColumn("event_date", F.to_date(F.col("event_time")))
-        return parse_dated_items(msgs).withColumn("event_date", F.to_date(F.col("event_time")))
+        parsed = parse_items(msgs) if self.kind == "items" else parse_dated_items(msgs)
+        day = exact_div(epoch_ms(F.col("event_time")), 86_400_000)
+        in_calendar = day.between(-719_162, 2_932_896)  # years 1 to 9999, which any reader of dates knows
+        return parsed.withColumn("event_date", F.when(in_calendar, F.date_from_unix_date(day.cast("int"))))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         parsed = self._typed(batch).persist()
         cols = ITEM_TABLE_COLUMNS if self.kind == "items" else DATED_TABLE_COLUMNS
         good = unique_messages(parsed.filter(F.col("good")).select("topic", *cols))
         bad = unique_messages(parsed.filter(~F.col("good")).select(*QUARANTINE_COLUMNS))
-        landed = self.table.read(spark, before_epoch=epoch)
-        if landed is not None:
-            good = good.join(landed.select("event_date", "partition_id", "offset_no"), ["event_date", "partition_id", "offset_no"], "left_anti")
-        held = self.quarantine.read(spark, before_epoch=epoch)
-        if held is not None:
-            bad = bad.join(held.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        good = not_yet_in(good, self.table, epoch, ["partition_id", "offset_no"])
+        bad = not_yet_in(bad, self.quarantine, epoch, MESSAGE_KEY)
         self.table.write(good.drop("topic"), epoch)
         self.quarantine.write(bad, epoch)
         parsed.unpersist()
@@ -100,39 +97,34 @@ class FirstWinsConfigTable:
 
 
 class HourlyMaxResults:
-    """Hourly maxima per (name, window_start) upserted after every micro-batch, no lateness.
+    """Hourly maxima per (name, window_start) kept current after every micro-batch, no lateness.
 
-    ``set_at`` is the broker time of the earliest record whose id equals the maximum.
+    A micro-batch writes its own maxima only; readers take the largest. ``set_at`` is the broker
+    time of the earliest record whose id equals the maximum.
     """
 
-    SCHEMA = StructType([
-        StructField("name", StringType()), StructField("window_start", TimestampType()),
-        StructField("window_end", TimestampType()), StructField("max_id", LongType()),
-        StructField("set_at", TimestampType()),
-    ])
-
     def __init__(self, work_dir: str):
         self.work_dir = work_dir.rstrip("/")
-        self.state = SnapshotState(f"{self.work_dir}/table", self.SCHEMA)
+        self.maxima = EpochTable(f"{self.work_dir}/maxima")
+
+    @staticmethod
+    def _largest(rows: DataFrame) -> DataFrame:
+        best = F.min(F.struct((-F.col("max_id")).alias("neg"), F.col("set_at").alias("at")))
+        return rows.groupBy("name", "window_start").agg(best.alias("_b")).select(
+            "name", "window_start", (-F.col("_b.neg")).alias("max_id"), F.col("_b.at").alias("set_at"))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         good = parse_dated_items(batch.select("broker_time", "msg_value")).filter(F.col("good"))
-        h = floor_ms(epoch_ms(F.col("rounded_time")), HOUR_MS)
-        best = F.min(F.struct((-F.col("id").cast("long")).alias("neg"), F.col("broker_time").alias("at")))
-        fresh = good.groupBy("name", from_epoch_ms(h).alias("window_start")).agg(best.alias("_b"))
-        old = self.state.previous(spark, epoch).select(
-            "name", "window_start", F.struct((-F.col("max_id")).alias("neg"), F.col("set_at").alias("at")).alias("_b")
-        )
-        merged = old.unionByName(fresh).groupBy("name", "window_start").agg(F.min("_b").alias("_b"))
-        out = merged.select(
-            "name", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-            (-F.col("_b.neg")).alias("max_id"), F.col("_b.at").alias("set_at"),
-        )
-        self.state.write(out, epoch)
+        hour = from_epoch_ms(floor_ms(epoch_ms(F.col("rounded_time")), HOUR_MS))
+        self.maxima.write(self._largest(good.select(
+            "name", hour.alias("window_start"), F.col("id").cast("long").alias("max_id"), F.col("broker_time").alias("set_at"))), epoch)
 
     def results(self, spark: SparkSession) -> DataFrame:
-        return self.state.latest(spark)
+        rows = self.maxima.read(spark)
+        if rows is None:
+            rows = spark.createDataFrame([], "name string, window_start timestamp, max_id long, set_at timestamp")
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        return self._largest(rows).select("name", "window_start", end.alias("window_end"), "max_id", "set_at")
 
 
 class UpsertSink:

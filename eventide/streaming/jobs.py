@@ -13,19 +13,20 @@ micro-batch after a failure or restart neither loses nor repeats output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from eventide.functions.text import utf8_text
-from eventide.functions.timefmt import HOUR_MS, epoch_ms, from_epoch_ms, result_line, wrap_int32
+from eventide.functions.timefmt import HOUR_MS, epoch_ms, from_epoch_ms, minus, result_line, utc_instant, wrap_int32
 from eventide.operators import batching, config as cfg, lateness, watermarks
-from eventide.operators.parsing import parse_config, parse_dated_items, parse_items, record_guard
+from eventide.operators.parsing import parse_config, parse_dated_items, parse_items
+from eventide.operators.quality import apply_guard
 from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
-from eventide.streaming.tables import EpochTable, SnapshotState
+from eventide.streaming.tables import EpochTable, SnapshotState, not_yet_in
 
 QUARANTINE_COLUMNS = [*MESSAGE_KEY, "broker_time", "reason", "value"]
 
@@ -110,12 +111,14 @@ class OutOfOrderSumJob:
     """5-second sums over all keys under a 2 s periodic (600 ms) watermark, late records dropped.
 
     Messages that arrived before ``launch_time`` are skipped (start from the latest position).
-    Every raw body is echoed to a raw table; bad records are quarantined; each window is
-    appended once, when the largest event time minus the delay reaches its end - 1.
+    Every raw body is echoed to a raw table, which also tells copies of messages that come again
+    in a later micro-batch; bad records are quarantined. Each window is appended once, when the
+    watermark reaches its end - 1. A tick of the watermark counts once a later tick has begun, so it
+    does not matter where a micro-batch ends; :meth:`results` adds the windows that the last tick
+    closes when the job ends.
     """
 
     TICKS = StructType([StructField("tick", LongType()), StructField("_tmax", LongType())])
-    TOTALS = StructType([StructField("max_ts", LongType())])
     OPEN = StructType([
         StructField("window_start", LongType()), StructField("kept", LongType()), StructField("sum_id", LongType()),
         StructField("first", StructType([
@@ -134,16 +137,17 @@ class OutOfOrderSumJob:
         self.output = EpochTable(f"{self.work_dir}/output")
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
         self.tick_state = SnapshotState(f"{self.work_dir}/state/ticks", self.TICKS)
-        self.total_state = SnapshotState(f"{self.work_dir}/state/totals", self.TOTALS)
         self.open_state = SnapshotState(f"{self.work_dir}/state/open", self.OPEN)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        msgs = batch.select(*MESSAGE_KEY, "broker_time", "msg_value")
-        self.raw.write(unique_messages(msgs).select(*MESSAGE_KEY, "broker_time", utf8_text("msg_value").alias("value")), epoch)
+        msgs = unique_messages(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"))
+        msgs = not_yet_in(msgs, self.raw, epoch, MESSAGE_KEY).persist()
+        self.raw.write(msgs.select(*MESSAGE_KEY, "broker_time", utf8_text("msg_value").alias("value")), epoch)
         if self.launch_time is not None:
-            msgs = msgs.filter(F.col("broker_time") >= F.lit(self.launch_time).cast("timestamp"))
-        parsed = parse_items(msgs).persist()
+            parsed = parse_items(msgs.filter(F.col("broker_time") >= utc_instant(self.launch_time))).persist()
+        else:
+            parsed = parse_items(msgs).persist()
         self.quarantine.write(_quarantine(parsed), epoch)
         good = unique_messages(parsed.filter(F.col("good")).select("topic", *ITEM_COLUMNS)).persist()
         earlier = self.tick_state.previous(spark, epoch)
@@ -156,33 +160,33 @@ class OutOfOrderSumJob:
         merged = self.open_state.previous(spark, epoch).unionByName(per).groupBy("window_start").agg(
             F.sum("kept").alias("kept"), F.sum("sum_id").alias("sum_id"), F.min("first").alias("first")
         ).persist()
-        prev_max = _scalar(self.total_state.previous(spark, epoch), "max_ts")
-        batch_max = _scalar(good.agg(F.max("ts").alias("m")), "m")
-        top = max([v for v in (prev_max, batch_max) if v is not None], default=None)
-        if top is None:
-            closed = F.lit(False)
-        else:
-            closed = F.col("window_start") + F.lit(self.window_ms - 1) <= F.lit(top - self.delay_ms)
-        emitted = merged.filter(closed & (F.col("kept") > 0)).select(
+        ticks = good.withColumn("tick", watermarks.exact_div(epoch_ms(F.col("broker_time")), self.period_ms))
+        ticks = _compact_ticks(ticks.groupBy("tick").agg(F.max("ts").alias("_tmax")).unionByName(earlier)).persist()
+        over = _scalar(ticks.filter(F.col("tick") == -1).agg(F.max("_tmax").alias("m")), "m")
+        self.output.write(self._sums(merged.filter(self._closed(over))), epoch)
+        self.open_state.write(merged.filter(~self._closed(over)), epoch)
+        self.tick_state.write(ticks, epoch)
+        for d in (ticks, merged, good, parsed, msgs):
+            d.unpersist()
+
+    def _closed(self, largest: int | None) -> Column:
+        """Whether the watermark after records up to ``largest`` closes a window."""
+        return watermarks.late_flag(F.col("window_start"), self.window_ms, minus(F.lit(largest).cast("long"), self.delay_ms))
+
+    def _sums(self, windows: DataFrame) -> DataFrame:
+        return windows.select(
             from_epoch_ms(F.col("window_start")).alias("window_start"),
-            from_epoch_ms(F.col("window_start") + self.window_ms).alias("window_end"),
+            from_epoch_ms(F.try_add("window_start", F.lit(self.window_ms))).alias("window_end"),
             "sum_id", wrap_int32(F.col("sum_id")).alias("printed_sum"),
             F.col("first.name").alias("first_name"), F.col("first.ts").alias("first_ts"),
         )
-        self.output.write(emitted, epoch)
-        self.open_state.write(merged.filter(~closed), epoch)
-        ticks = good.withColumn("tick", watermarks.exact_div(epoch_ms(F.col("broker_time")), self.period_ms))
-        ticks = ticks.groupBy("tick").agg(F.max("ts").alias("_tmax")).unionByName(earlier)
-        self.tick_state.write(_compact_ticks(ticks), epoch)
-        self.total_state.write(spark.createDataFrame([(top,)], self.TOTALS), epoch)
-        for d in (merged, good, parsed):
-            d.unpersist()
 
-    def results(self, spark: SparkSession) -> DataFrame:
+    def results(self, spark: SparkSession, at_close: bool = True) -> DataFrame:
+        """Sums of closed windows; without ``at_close`` only those that a running job has emitted."""
+        largest = _scalar(self.tick_state.latest(spark).agg(F.max("_tmax").alias("m")), "m")
+        rest = self._sums(self.open_state.latest(spark).filter(self._closed(largest) if at_close else F.lit(False)))
         out = self.output.read(spark)
-        if out is None:
-            return spark.createDataFrame([], "window_start timestamp, window_end timestamp, sum_id long, printed_sum int, first_name string, first_ts long")
-        return out.select("window_start", "window_end", "sum_id", "printed_sum", "first_name", "first_ts")
+        return rest if out is None else out.select(*rest.columns).unionByName(rest)
 
 
 def _compact_ticks(ticks: DataFrame) -> DataFrame:
@@ -256,7 +260,9 @@ class ConfigBroadcastJob:
 class BatchedSinkJob:
     """Deliver messages to a sink in batches of exactly ``size`` per shard, in arrival order.
 
-    A guard quarantines bodies containing ``needle`` before the sink. Numbering continues across
+    A guard looks for ``needle`` in the bodies before the sink and quarantines those messages, or
+    fails the run with ``on_match="fail"``. A message that an earlier micro-batch delivered already
+    is known from the table of received messages and left out. Numbering continues across
     micro-batches from per-shard counters; rows of an unfinished batch wait in state (and so
     survive a restart) until their batch fills, or until :meth:`close` flushes them. The sink is
     keyed by ``(shard, batch_no, pos)``: a replayed or re-flushed batch overwrites itself.
@@ -271,11 +277,13 @@ class BatchedSinkJob:
     SINK_KEY = ["shard", "batch_no", "pos"]
     CLOSE_EPOCH_BASE = 10**12
 
-    def __init__(self, work_dir: str, size: int = 10, shards: int = 1, needle: str | None = "55"):
+    def __init__(self, work_dir: str, size: int = 10, shards: int = 1, needle: str | None = "55",
+                 on_match: str = "quarantine"):
         if size < 1 or shards < 1:
             raise ValueError("batch size and shard count must be positive")
         self.work_dir = work_dir.rstrip("/")
-        self.size, self.shards, self.needle = size, shards, needle
+        self.size, self.shards, self.needle, self.on_match = size, shards, needle, on_match
+        self.received = EpochTable(f"{self.work_dir}/received")
         self.sink = EpochTable(f"{self.work_dir}/sink")
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
         self.counts = SnapshotState(f"{self.work_dir}/state/counts", self.COUNTS)
@@ -286,11 +294,11 @@ class BatchedSinkJob:
         spark = batch.sparkSession
         msgs = unique_messages(batch.select(*MESSAGE_KEY, "broker_time", "msg_value")).select(
             "topic", "partition_id", "offset_no", "broker_time", utf8_text("msg_value").alias("value")
-        ).persist()
+        )
+        kept = msgs = not_yet_in(msgs, self.received, epoch, MESSAGE_KEY).persist()
         if self.needle is not None:
-            flagged = record_guard(msgs, self.needle)
-            self.quarantine.write(msgs.filter(flagged).withColumn("reason", F.lit("guard")), epoch)
-            msgs = msgs.filter(~flagged)
+            msgs, flagged = apply_guard(msgs, self.needle, self.on_match)
+            self.quarantine.write(flagged.withColumn("reason", F.lit("guard")), epoch)
         start = self.counts.previous(spark, epoch).select("shard", F.col("next_n").alias("start_n"))
         numbered = batching.number_batches(msgs.drop("topic"), self.size, self.shards, start=start)
         rows = numbered.select(*self.PENDING.fieldNames()).unionByName(self.pending.previous(spark, epoch)).persist()
@@ -304,8 +312,9 @@ class BatchedSinkJob:
         self.sink.write(delivered.select(*self.SINK_COLUMNS), epoch)
         self.pending.write(j.filter(~ready).select(*self.PENDING.fieldNames()), epoch)
         self.counts.write(counts, epoch)
+        self.received.write(kept.select(*MESSAGE_KEY, "broker_time"), epoch)
         self.last_epoch = epoch
-        for d in (counts, rows, msgs):
+        for d in (counts, rows, kept):
             d.unpersist()
 
     def close(self, spark: SparkSession) -> None:

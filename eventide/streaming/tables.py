@@ -52,6 +52,21 @@ class EpochTable:
         return df.withColumn("_latest", latest).filter(F.col("epoch") == F.col("_latest")).drop("_latest").dropDuplicates(list(key))
 
 
+def not_yet_in(batch: DataFrame, table: EpochTable, epoch: int, key: Sequence[str]) -> DataFrame:
+    """Messages of a micro-batch that no earlier one has put into ``table``.
+
+    Copies of a message share its broker time, so only the part of the table that lies in the
+    batch's own span of broker time is read, however long the history. Both have ``key`` and
+    broker_time.
+    """
+    landed = table.read(batch.sparkSession, before_epoch=epoch)
+    first, last = batch.agg(F.min("broker_time"), F.max("broker_time")).first()
+    if landed is None or first is None:
+        return batch
+    near = landed.filter(F.col("broker_time").between(F.lit(first), F.lit(last)))
+    return batch.join(near.select(*key), list(key), "left_anti")
+
+
 class SnapshotState:
     """Small state rewritten whole once per batch, versioned by batch id."""
 

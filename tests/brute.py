@@ -10,6 +10,18 @@ DIGITS = re.compile(r"-?[0-9]+")
 DATE = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})")
 
 
+class Written(float):
+    """A JSON fraction that remembers its text."""
+
+    def __new__(cls, text):
+        value = super().__new__(cls, text)
+        value.text = text
+        return value
+
+    def __str__(self):
+        return self.text
+
+
 class Repeated(ValueError):
     pass
 
@@ -33,7 +45,7 @@ def text(b):
 
 def load_object(t):
     try:
-        obj = json.loads(t, object_pairs_hook=_pairs, parse_constant=_reject_constant)
+        obj = json.loads(t, object_pairs_hook=_pairs, parse_constant=_reject_constant, parse_float=Written)
     except (ValueError, RecursionError):
         return None
     return obj if isinstance(obj, dict) else None
