@@ -46,10 +46,14 @@ def kind(value: Column) -> Column:
 def field_parts(obj: Column, text: Column, name: str) -> dict[str, Column]:
     """The field's VARIANT value, its type name and, of a number, its digits as written.
 
-    They are to be computed once per row.
+    They are to be computed once per row. Quotes inside JSON strings are escaped, so the field's name
+    in plain quotes before a number is a real field; one of equal value is the top-level one or reads
+    the same.
     """
     v = field(obj, name)
-    written = F.from_json(text, f"{name} STRING").getField(name)
+    numbers = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda x: x.try_cast("double") == F.variant_get(v, "$", "double"))
+    written = F.coalesce(F.get(same, F.lit(0)), F.variant_get(v, "$", "string"))
     return {f"_{name}_v": v, f"_{name}_k": kind(v), f"_{name}_t": F.when(kind(v).rlike(_NUMBER_KINDS_PREFIX), written)}
 
 
