@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.functions.text import byte_length, utf8_text
 from eventide.operators.cumulative import running
-from eventide.operators.watermarks import DEFAULT_BLOCK_MS, arrival_block
+from eventide.operators.watermarks import BLOCKS_TOGETHER, DEFAULT_BLOCK_MS, arrival_block
 from eventide.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY, arrival, unique_messages
 
 
@@ -30,7 +30,7 @@ def number_batches(messages: DataFrame, size: int = 10, shards: int = 1, start:
     if size < 1 or shards < 1:
         raise ValueError("batch size and shard count must be positive")
     d = messages.withColumn("shard", shard_of("partition_id", shards))
-    d = running(d, F.lit(1), "sum", ARRIVAL_ORDER, arrival_block(block_ms), "n", partition=["shard"])
+    d = running(d, F.lit(1), "sum", ARRIVAL_ORDER, arrival_block(block_ms), "n", partition=["shard"], coarse=BLOCKS_TOGETHER)
     if start is not None:
         d = d.join(start, "shard", "left").withColumn("n", F.col("n") + F.coalesce(F.col("start_n"), F.lit(0))).drop("start_n")
     return d.withColumn("batch_no", (F.col("n") / F.lit(size)).cast("long")).withColumn(
@@ -38,18 +38,15 @@ def number_batches(messages: DataFrame, size: int = 10, shards: int = 1, start:
     )
 
 
-def count_batches(messages: DataFrame, size: int = 10, shards: int = 1) -> DataFrame:
+def count_batches(messages: DataFrame, size: int = 10, shards: int = 1, with_text: bool = True) -> DataFrame:
     """Every message of a captured topic numbered into batches (no guard, nothing parsed).
 
-    Returns ``shard, batch_no, pos, partition_id, offset_no, value`` plus ``broker_time`` and
-    ``bytes`` for manifests.
+    Returns ``shard, batch_no, pos, partition_id, offset_no, broker_time``, and the body as
+    ``value``, or without ``with_text`` only its length as ``bytes``, which spares reports from
+    moving the bodies.
     """
-    d = unique_messages(messages.select(*MESSAGE_KEY, "broker_time", "msg_value"))
-    d = d.select(
-        "partition_id", "offset_no", "broker_time", utf8_text("msg_value").alias("value"),
-        byte_length("msg_value").alias("bytes"),
-    )
-    return number_batches(d, size, shards)
+    body = utf8_text("msg_value").alias("value") if with_text else byte_length("msg_value").alias("bytes")
+    return number_batches(unique_messages(messages.select(*MESSAGE_KEY, "broker_time", body)).drop("topic"), size, shards)
 
 
 def batch_manifest(batches: DataFrame, size: int = 10) -> DataFrame:

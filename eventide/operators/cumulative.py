@@ -39,12 +39,14 @@ def running(
     partition: Sequence[str] = (),
     exclusive: bool = True,
     descending: bool = False,
+    coarse: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = ``fn`` (max, min or sum) of ``value`` over the rows before each row.
 
     Rows are ordered by ``order`` within each ``partition`` group; ``exclusive`` leaves the
     row itself out. ``descending`` runs the order backwards (a suffix aggregate). ``block`` must
-    never decrease along ``order``. For ``max`` and ``min`` the result is null when no row
+    never decrease along ``order``. With ``coarse``, the carry itself is computed in two levels, from
+    groups of so many consecutive blocks, so that blocks can be small. For ``max`` and ``min`` the result is null when no row
     precedes; for ``sum`` it is 0. ``value`` may be a struct, compared field by field.
     """
     if fn not in _AGG:
@@ -62,11 +64,21 @@ def running(
     d = base.withColumn("_in", agg("_val").over(inside))
 
     blocks = base.groupBy(*part, "_blk").agg(agg("_val").alias("_bv"))
+    if coarse:
+        carry = running(
+            blocks.withColumnRenamed("_blk", "_key"), "_bv", fn, ["_key"], F.floor(F.col("_key") / coarse), "_earlier",
+            partition=part, descending=descending,
+        ).select(*part, F.col("_key").alias("_blk"), F.col("_earlier").alias("_carry"))
+        return _with_carry(d, carry, part, fn, out)
     across = Window.partitionBy(*part).orderBy(F.col("_blk").desc() if descending else F.col("_blk").asc())
     carry = blocks.select(
         *part, "_blk", agg("_bv").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
     )
-    joined = d.join(carry, [*part, "_blk"], "left")
+    return _with_carry(d, carry, part, fn, out)
+
+
+def _with_carry(inside: DataFrame, carry: DataFrame, part: list[str], fn: str, out: str) -> DataFrame:
+    joined = inside.join(carry, [*part, "_blk"], "left")
     result = _combine(fn, F.col("_in"), F.col("_carry"))
     return joined.withColumn(out, result).drop("_blk", "_val", "_in", "_carry")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventide.functions.timefmt import HOUR_MS, epoch_ms, floor_ms, from_epoch_ms
 from eventide.operators.cumulative import running
-from eventide.operators.watermarks import DEFAULT_BLOCK_MS, arrival_block
+from eventide.operators.watermarks import BLOCKS_TOGETHER, DEFAULT_BLOCK_MS, arrival_block
 from eventide.sources.topics import ARRIVAL_ORDER
 
 
@@ -50,7 +50,7 @@ def upload_delay_per_name(items: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 def out_of_orderness_quantiles(items: DataFrame, accuracy: int = 100_000, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
     """Per arrival hour: how far records fall behind the largest earlier event time."""
-    d = running(items, "ts", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before")
+    d = running(items, "ts", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before", coarse=BLOCKS_TOGETHER)
     behind = F.coalesce(F.greatest(F.try_subtract("_before", "ts"), F.lit(0)), F.lit(0))
     hour = floor_ms(epoch_ms(F.col("broker_time")), HOUR_MS)
     agg = d.withColumn("_behind", behind).groupBy(hour.alias("_h")).agg(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.functions.text import byte_length, utf8_text
-from eventide.functions.timefmt import MINUTE_MS, epoch_ms, floor_ms, from_epoch_ms
+from eventide.functions.timefmt import HOUR_MS, MINUTE_MS, epoch_ms, floor_ms, from_epoch_ms
 from eventide.operators.cumulative import running
-from eventide.operators.watermarks import exact_div
+from eventide.operators.watermarks import arrival_block, exact_div
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
 
 OFFSET_BLOCK = 65_536
@@ -41,16 +41,17 @@ def producer_retries(messages: DataFrame, window_ms: int = 5000) -> DataFrame:
     Along the offsets of a partition broker time never falls, so the nearest earlier message
     with the same key and body is also the latest one; if it is too old, so is every other.
     The previous such message is a running maximum in blocks of offsets, so a key and body
-    repeated on a large share of a partition is not ordered by one task.
+    repeated on a large share of a partition is not ordered by one task. Keys and bodies are
+    compared by their 256-bit digests, which are all that is shuffled.
     """
     d = unique_messages(
         messages.filter(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()).select(
-            *MESSAGE_KEY, "broker_time", "msg_key", "msg_value"
+            *MESSAGE_KEY, "broker_time", F.unhex(F.sha2("msg_key", 256)).alias("key"), F.unhex(F.sha2("msg_value", 256)).alias("body")
         )
     )
     prev = F.struct(F.col("offset_no").alias("o"), F.col("broker_time").alias("t"))
     d = running(d, prev, "max", ["offset_no"], exact_div(F.col("offset_no"), OFFSET_BLOCK), "_prev",
-                partition=["topic", "partition_id", "msg_key", "msg_value"])
+                partition=["topic", "partition_id", "key", "body"])
     delay = epoch_ms(F.col("broker_time")) - epoch_ms(F.col("_prev.t"))
     out = d.filter(F.col("_prev").isNotNull() & (delay <= window_ms))
     return out.select(*MESSAGE_KEY, "broker_time", F.col("_prev.o").alias("original_offset"), delay.alias("delay_ms"))
@@ -58,9 +59,9 @@ def producer_retries(messages: DataFrame, window_ms: int = 5000) -> DataFrame:
 
 def partition_skew(messages: DataFrame) -> DataFrame:
     """Per partition: load, bytes, key spread, the dominant key and the share of the topic."""
-    d = unique_messages(messages.select(*MESSAGE_KEY, "msg_key", "msg_value")).select(
-        "topic", "partition_id", utf8_text("msg_key").alias("key"), byte_length("msg_value").alias("_bytes")
-    )
+    d = unique_messages(messages.select(
+        *MESSAGE_KEY, utf8_text("msg_key").alias("key"), byte_length("msg_value").alias("_bytes")
+    ))
     per_key = d.groupBy("topic", "partition_id", "key").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_bytes").alias("_bytes")
     )
@@ -84,12 +85,28 @@ def partition_skew(messages: DataFrame) -> DataFrame:
 
 def arrival_rate(messages: DataFrame) -> DataFrame:
     """Messages and bytes per topic and broker-time minute."""
-    d = unique_messages(messages.select(*MESSAGE_KEY, "broker_time", "msg_value"))
+    d = unique_messages(messages.select(*MESSAGE_KEY, "broker_time", F.when(F.col("msg_value").isNotNull(), byte_length("msg_value")).alias("_bytes")))
     m = floor_ms(epoch_ms(F.col("broker_time")), MINUTE_MS)
     agg = d.groupBy("topic", m.alias("_m")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(byte_length("msg_value")).cast("long").alias("bytes"),
-        F.count(F.when(F.col("msg_value").isNull(), F.lit(1))).alias("null_values"),
-        F.max(byte_length("msg_value")).cast("long").alias("max_value_bytes"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("bytes"),
+        F.count(F.when(F.col("_bytes").isNull(), F.lit(1))).alias("null_values"),
+        F.coalesce(F.max("_bytes"), F.lit(0)).cast("long").alias("max_value_bytes"),
     )
     return agg.select("topic", from_epoch_ms(F.col("_m")).alias("minute"), "messages", "bytes", "null_values", "max_value_bytes")
+
+
+def silences(records: DataFrame, feed_end: Column, min_silence_ms: int = HOUR_MS) -> DataFrame:
+    """Stretches longer than ``min_silence_ms`` in which a name sent nothing, by broker time.
+
+    ``records`` has name and broker_time; ``feed_end`` is when the whole feed ends, up to which a
+    name can be silent still (``silent_to`` is null then). The record before each one is a running
+    maximum in hourly blocks, so a name with much of the feed is not ordered by one task.
+    """
+    times = records.filter(F.col("name").isNotNull()).select("name", "broker_time").distinct()
+    known = running(times, "broker_time", "max", ["broker_time"], arrival_block(HOUR_MS), "silent_from", partition=["name"])
+    between = known.select("name", "silent_from", F.col("broker_time").alias("silent_to"), F.col("broker_time").alias("_until"))
+    still = times.groupBy("name").agg(F.max("broker_time").alias("silent_from")).select(
+        "name", "silent_from", F.lit(None).cast("timestamp").alias("silent_to"), feed_end.alias("_until"))
+    length = epoch_ms(F.col("_until")) - epoch_ms(F.col("silent_from"))
+    return between.unionByName(still).withColumn("silent_ms", length).filter(F.col("silent_ms") > min_silence_ms).drop("_until")

@@ -20,8 +20,10 @@ from eventide.functions.timefmt import HOUR_MS, epoch_ms, floor_ms, from_epoch_m
 from eventide.operators.cumulative import running
 from eventide.sources.topics import ARRIVAL_ORDER
 
-# Arrival-time block width for in-block running maxima: bounds the rows one window task sorts.
-DEFAULT_BLOCK_MS = 1000
+# Arrival-time block width for in-block running aggregates: bounds the rows one window task sorts.
+DEFAULT_BLOCK_MS = 50
+# Consecutive blocks that are carried on together.
+BLOCKS_TOGETHER = 4096
 
 
 def _check_delay(delay_ms: int) -> None:
@@ -79,7 +81,7 @@ def punctuated_trace(
     ``max(0, largest earlier ts - delay_ms)``.
     """
     _check_delay(delay_ms)
-    d = running(items, "ts", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before")
+    d = running(items, "ts", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before", coarse=BLOCKS_TOGETHER)
     wm = F.when(F.col("_before").isNotNull(), F.greatest(minus(F.col("_before"), delay_ms), F.lit(0)))
     ws = floor_ms(F.col("ts"), window_ms)
     return (
@@ -98,7 +100,7 @@ def rounded_trace(dated: DataFrame, block_ms: int = DEFAULT_BLOCK_MS, carry_ms:
     arrived before ``dated`` (earlier micro-batches of a stream).
     """
     d = dated.withColumn("_r", epoch_ms(F.col("rounded_time")))
-    d = running(d, "_r", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before")
+    d = running(d, "_r", "max", ARRIVAL_ORDER, arrival_block(block_ms), "_before", coarse=BLOCKS_TOGETHER)
     if carry_ms is not None:
         d = d.withColumn("_before", F.greatest(F.col("_before"), F.lit(int(carry_ms)).cast("long")))
     ws = floor_ms(F.col("_r"), HOUR_MS)

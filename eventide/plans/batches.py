@@ -11,13 +11,13 @@ from eventide.session import load_table
 BATCH_COLUMNS = ["shard", "batch_no", "pos", "partition_id", "offset_no", "value"]
 
 
-def _batches(spark: SparkSession, tables_dir: str, size: int, shards: int, table: str) -> DataFrame:
-    return batching.count_batches(load_table(spark, tables_dir, table), size, shards)
+def _batches(spark: SparkSession, tables_dir: str, size: int, shards: int, table: str, with_text: bool = False) -> DataFrame:
+    return batching.count_batches(load_table(spark, tables_dir, table), size, shards, with_text)
 
 
 def count_batches(spark: SparkSession, tables_dir: str, size: int = 10, shards: int = 1, table: str = ITEM_TABLE) -> DataFrame:
     """Every message numbered into consecutive batches of ``size`` per shard, in arrival order."""
-    return _batches(spark, tables_dir, size, shards, table).select(*BATCH_COLUMNS)
+    return _batches(spark, tables_dir, size, shards, table, with_text=True).select(*BATCH_COLUMNS)
 
 
 def final_partial_batches(spark: SparkSession, tables_dir: str, size: int = 10, shards: int = 1,

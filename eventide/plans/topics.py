@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from eventide.functions.timefmt import HOUR_MS
 from eventide.operators import topic_health
-from eventide.plans.common import ITEM_TABLE, OFFSETS_TABLE, all_stream_tables
+from eventide.plans.common import ITEM_TABLE, OFFSETS_TABLE, all_stream_tables, good_items, items_table
 from eventide.session import load_table
 from eventide.sources import offsets, topics
 
@@ -63,6 +64,13 @@ def arrival_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.arrival_rate(all_stream_tables(spark, tables_dir, MESSAGE_COLUMNS))
 
 
+def silent_devices(spark: SparkSession, tables_dir: str, min_silence_ms: int = HOUR_MS) -> DataFrame:
+    """Device names that sent nothing for longer than ``min_silence_ms``, and those silent still."""
+    items = items_table(spark, tables_dir)
+    end = items.agg(F.unix_micros(F.max("broker_time"))).first()[0]
+    return topic_health.silences(good_items(items), F.timestamp_micros(F.lit(end).cast("long")), min_silence_ms)
+
+
 # Reference SQL (DuckDB dialect) for the reports above, over the captured tables as views.
 REPLAYED_MESSAGES_SQL = """
 SELECT topic, partition_id, offset_no, min(broker_time) AS broker_time, count(*) AS copies

@@ -96,6 +96,39 @@ class FirstWinsConfigTable:
         return self.state.latest(spark)
 
 
+class ConfigHistory:
+    """Every setting that a config key has had, with the period in which it stood.
+
+    Good records are landed once per message. A micro-batch closes the standing version of the keys
+    that it touches and adds their new ones by writing those keys' history anew, so that the
+    outcome does not depend on how the feed was cut into micro-batches. Readers take the latest
+    history of each key.
+    """
+
+    COLUMNS = ["config_id", "version", "config_name", "valid_from", "valid_to", "records"]
+
+    def __init__(self, work_dir: str):
+        self.work_dir = work_dir.rstrip("/")
+        self.records = EpochTable(f"{self.work_dir}/records")
+        self.history = EpochTable(f"{self.work_dir}/history")
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        parsed = parse_config(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"))
+        good = unique_messages(parsed.filter(F.col("good")).select("topic", *CONFIG_COLUMNS))
+        self.records.write(not_yet_in(good, self.records, epoch, MESSAGE_KEY), epoch)
+        landed = self.records.read(batch.sparkSession, before_epoch=epoch + 1)
+        if landed is not None:
+            touched = landed.filter(F.col("epoch") == epoch).select("config_id").distinct()
+            self.history.write(cfg.versions(landed.join(touched, "config_id", "left_semi")), epoch)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        rows = self.history.read(spark)
+        if rows is None:
+            return spark.createDataFrame([], "config_id string, version long, config_name string, valid_from timestamp, valid_to timestamp, records long")
+        latest = rows.groupBy("config_id").agg(F.max("epoch").alias("epoch"))
+        return rows.join(latest, ["config_id", "epoch"]).select(*self.COLUMNS)
+
+
 class HourlyMaxResults:
     """Hourly maxima per (name, window_start) kept current after every micro-batch, no lateness.
 

@@ -104,6 +104,14 @@ def merge_config_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.results(spark)
 
 
+def config_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every setting of each config key with the period in which it stood, kept from the config stream."""
+    work = new_work_dir(spark, "config-history")
+    job = ingest.ConfigHistory(work)
+    run_to_end(job, topic_stream(spark, tables_dir, CONFIG_TABLE), work)
+    return job.results(spark)
+
+
 def merge_hourly_max_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly-maximum results table upserted after every micro-batch."""
     work = new_work_dir(spark, "merge-hourly-max")

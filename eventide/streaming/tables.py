@@ -60,10 +60,10 @@ def not_yet_in(batch: DataFrame, table: EpochTable, epoch: int, key: Sequence[st
     broker_time.
     """
     landed = table.read(batch.sparkSession, before_epoch=epoch)
-    first, last = batch.agg(F.min("broker_time"), F.max("broker_time")).first()
+    first, last = batch.agg(F.unix_micros(F.min("broker_time")), F.unix_micros(F.max("broker_time"))).first()
     if landed is None or first is None:
         return batch
-    near = landed.filter(F.col("broker_time").between(F.lit(first), F.lit(last)))
+    near = landed.filter(F.col("broker_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
     return batch.join(near.select(*key), list(key), "left_anti")
 
 
