@@ -1,4 +1,4 @@
-"""The four streaming jobs, with the reference watermark rules kept exact across micro-batches.
+"""The four streaming jobs, with exact watermark rules across micro-batches.
 
 Each job is a ``foreachBatch`` function over a stream of topic messages. Inside a micro-batch
 the work is ordinary parallel DataFrame code (the same operators as the table forms); between

@@ -1,6 +1,6 @@
 """Streams that use Spark's own event-time watermark instead of the reproduced rules.
 
-These trade row-for-row agreement with the reference rules for the engine's built-in state
+These trade row-for-row agreement with the exact rules for the engine's built-in state
 management: Spark closes a window when its watermark reaches the window end (not end - 1),
 and drops stragglers one micro-batch later than a per-record watermark would.
 """

@@ -1,6 +1,6 @@
 """Printing sinks: show a stream's rows as they arrive, alongside the job that consumes them.
 
-The original jobs print every result, and one of them also prints every raw message it reads
+A job can print every result, and can also print every raw message it reads
 before parsing it. On Spark both are a second ``writeStream`` over the same stream with its own
 checkpoint; the format is a parameter so the same code prints to the console in a live job and
 writes to a memory or Parquet sink where the rows must be checked.
