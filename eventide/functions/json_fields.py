@@ -22,15 +22,16 @@ _DIGITS = r"^-?[0-9]+\z"
 def json_object(text: Column) -> Column:
     """The body as a VARIANT object, or null when it is not exactly one JSON object.
 
-    ``try_parse_json`` ignores what follows a value. Wrapping the text makes trailing content a
-    syntax error; brackets alone would accept a text that closes them itself, and so would braces,
-    but no text closes both. Repeated keys already make ``try_parse_json`` return null.
+    ``try_parse_json`` ignores what follows a value. Wrapping the text in brackets makes trailing
+    content a syntax error, unless the text closes them itself; a text with a closing bracket must
+    also parse inside braces, as none closes both. Repeated keys already make ``try_parse_json``
+    return null.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     braced = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(F.schema_of_variant(first).startswith("OBJECT<") & single & braced.isNotNull(), first)
+    single = F.variant_get(wrapped, "$[1]", "variant").isNull() & (~text.contains("]") | braced.isNotNull())
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.when(is_object, F.when(single, F.variant_get(wrapped, "$[0]", "variant")))
 
 
 def field(obj: Column, name: str) -> Column:
@@ -43,18 +44,15 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def field_parts(obj: Column, text: Column, name: str) -> dict[str, Column]:
-    """The field's VARIANT value, its type name and, of a number, its digits as written.
+def number_as_written(value: Column, k: Column, text: Column, name: str) -> Column:
+    """The digits of a top-level number as the body ``text`` has them; null for other types.
 
-    They are to be computed once per row. Quotes inside JSON strings are escaped, so the field's name
-    in plain quotes before a number is a real field; one of equal value is the top-level one or reads
-    the same.
+    Quotes inside JSON strings are escaped, so the field's name in plain quotes before a number is a
+    real field; one of equal value is the top-level one or reads the same.
     """
-    v = field(obj, name)
     numbers = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(numbers, lambda x: x.try_cast("double") == F.variant_get(v, "$", "double"))
-    written = F.coalesce(F.get(same, F.lit(0)), F.variant_get(v, "$", "string"))
-    return {f"_{name}_v": v, f"_{name}_k": kind(v), f"_{name}_t": F.when(kind(v).rlike(_NUMBER_KINDS_PREFIX), written)}
+    same = F.filter(numbers, lambda x: x.try_cast("double") == F.variant_get(value, "$", "double"))
+    return F.when(k.rlike(_NUMBER_KINDS_PREFIX), F.coalesce(F.get(same, F.lit(0)), F.variant_get(value, "$", "string")))
 
 
 def is_absent_or_null(value: Column, k: Column) -> Column:

@@ -43,13 +43,16 @@ def _reason(raw: Column, checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def _fields(df: DataFrame, value_col: str, names: list[str]) -> DataFrame:
-    text = utf8_text(value_col)
-    d = once(df, {"value": text, "_obj": J.json_object(text)})
-    parts: dict[str, Column] = {}
-    for n in names:
-        parts.update(J.field_parts(F.col("_obj"), F.col("value"), n))
-    return once(d, parts)
+def _fields(df: DataFrame, value_col: str, names: list[str], texts: list[str]) -> DataFrame:
+    """Add each field's VARIANT value and type name and, for ``texts``, its number as written.
+
+    Each step reads what the one before it computed, so nothing is parsed or looked up twice.
+    """
+    d = once(df, {"value": utf8_text(value_col)})
+    d = once(d, {"_obj": J.json_object(F.col("value"))})
+    d = once(d, {f"_{n}_v": J.field(F.col("_obj"), n) for n in names})
+    d = once(d, {f"_{n}_k": J.kind(F.col(f"_{n}_v")) for n in names})
+    return once(d, {f"_{n}_t": J.number_as_written(*_v(n), F.col("value"), n) for n in texts})
 
 
 def _v(name: str) -> tuple[Column, Column]:
@@ -64,7 +67,7 @@ def _finish(df: DataFrame, source: DataFrame, value_col: str, checks, outputs: d
 
 def parse_items(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``id INT, name STRING, ts BIGINT, event_time TIMESTAMP, reason, good`` and ``value`` text."""
-    d = _fields(df, value_col, ["id", "ts", "name"])
+    d = _fields(df, value_col, ["id", "ts", "name"], ["name"])
     (idv, idk), (tsv, tsk), (nv, nk) = _v("id"), _v("ts"), _v("name")
     d = once(d, {
         "_id": J.integer_field(idv, idk, J.INT_MIN, J.INT_MAX),
@@ -95,7 +98,7 @@ def parse_dated_items(df: DataFrame, value_col: str = "msg_value", clock: str =
     ``rounded_time`` moves a time with a minute above 0 to the next whole hour and leaves a time
     in minute 0 unchanged (10:00:45 stays, 10:01:00 becomes 11:00:00).
     """
-    d = _fields(df, value_col, ["id", "date", "name"])
+    d = _fields(df, value_col, ["id", "date", "name"], ["name"])
     (idv, idk), (dv, dk), (nv, nk) = _v("id"), _v("date"), _v("name")
     d = once(d, {"_date_text": F.when(dk == "STRING", F.variant_get(dv, "$", "string"))})
     d = once(d, {"_date_parts": date_parts(F.col("_date_text"))})
@@ -128,7 +131,7 @@ def parse_config(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     A string key is kept exactly (spaces and leading zeros included); an integer key becomes
     its decimal text, so ``7`` and ``"7"`` are one key.
     """
-    d = _fields(df, value_col, ["id", "name"])
+    d = _fields(df, value_col, ["id", "name"], ["id", "name"])
     (idv, idk), (nv, nk) = _v("id"), _v("name")
     d = once(d, {
         "_key": J.key_field(idv, idk, F.col("_id_t")),

@@ -1,8 +1,9 @@
 """Loading and cleaning the captured feeds, shared by the named queries.
 
-Each loader parses, keeps good records, selects only the columns the queries use and then
-removes capture copies, so the de-duplicating shuffle carries narrow typed rows rather than raw
-message bodies.
+Each loader removes capture copies, parses, keeps good records and selects only the columns the
+queries use. Bodies are flat records about as long as the typed rows they become, so the one shuffle
+that removes copies moves about as much before parsing as after it. Coming first, it saves parsing
+copies and deals the parsing out evenly, however few row groups a capture has.
 """
 
 from __future__ import annotations
@@ -25,22 +26,27 @@ DATED_COLUMNS = ["partition_id", "offset_no", "broker_time", "id", "name", "even
 CONFIG_COLUMNS = ["partition_id", "offset_no", "broker_time", "config_id", "config_name"]
 
 
+def messages(raw: DataFrame) -> DataFrame:
+    """One row per message with its body, as the parse functions take it."""
+    return unique_messages(raw.select(*MESSAGE_KEY, "broker_time", "msg_value"))
+
+
 def good_items(items_raw: DataFrame) -> DataFrame:
     """One row per good item-feed message: topic, partition_id, offset_no, broker_time, id, name, ts."""
-    p = parse_items(items_raw.select(*MESSAGE_KEY, "broker_time", "msg_value"))
-    return unique_messages(p.filter(F.col("good")).select("topic", *ITEM_COLUMNS))
+    p = parse_items(messages(items_raw))
+    return p.filter(F.col("good")).select("topic", *ITEM_COLUMNS)
 
 
 def good_dated(dated_raw: DataFrame, clock: str = "24h") -> DataFrame:
     """One row per good hourly-feed message, with event_time and rounded_time."""
-    p = parse_dated_items(dated_raw.select(*MESSAGE_KEY, "broker_time", "msg_value"), clock=clock)
-    return unique_messages(p.filter(F.col("good")).select("topic", *DATED_COLUMNS))
+    p = parse_dated_items(messages(dated_raw), clock=clock)
+    return p.filter(F.col("good")).select("topic", *DATED_COLUMNS)
 
 
 def good_config(config_raw: DataFrame) -> DataFrame:
     """One row per good config-feed message: config_id and config_name as text."""
-    p = parse_config(config_raw.select(*MESSAGE_KEY, "broker_time", "msg_value"))
-    return unique_messages(p.filter(F.col("good")).select("topic", *CONFIG_COLUMNS))
+    p = parse_config(messages(config_raw))
+    return p.filter(F.col("good")).select("topic", *CONFIG_COLUMNS)
 
 
 def parsed_once(df: DataFrame) -> DataFrame:

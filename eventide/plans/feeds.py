@@ -9,7 +9,7 @@ from eventide.operators import quality
 from eventide.operators.parsing import parse_config, parse_dated_items, parse_items
 from eventide.plans.common import (
     CONFIG_COLUMNS, CONFIG_TABLE, DATED_TABLE, ITEM_TABLE, config_table, dated_table, good_dated,
-    good_items, items_table,
+    good_items, items_table, messages,
 )
 from eventide.session import load_table
 from eventide.sources.topics import MESSAGE_KEY, decode_topic_records as _decode, unique_messages
@@ -22,33 +22,32 @@ def decode_topic_records(spark: SparkSession, tables_dir: str, table: str = ITEM
 
 def parse_item_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item-feed messages as typed (id, name, ts, event_time) records, with a good flag."""
-    p = parse_items(items_table(spark, tables_dir).select(*MESSAGE_KEY, "broker_time", "msg_value"))
+    p = parse_items(messages(items_table(spark, tables_dir)))
     cols = ["partition_id", "offset_no", "broker_time", "id", "name", "ts", "event_time", "good"]
-    return unique_messages(p.select("topic", *cols)).select(*cols)
+    return p.select(*cols)
 
 
 def parse_dated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly-feed messages as typed records with event_time and rounded_time, with a good flag."""
-    p = parse_dated_items(dated_table(spark, tables_dir).select(*MESSAGE_KEY, "broker_time", "msg_value"))
+    p = parse_dated_items(messages(dated_table(spark, tables_dir)))
     cols = ["partition_id", "offset_no", "broker_time", "id", "name", "event_time", "rounded_time", "good"]
-    return unique_messages(p.select("topic", *cols)).select(*cols)
+    return p.select(*cols)
 
 
 def parse_config_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Config-feed messages as (config_id, config_name) text entries, with a good flag."""
-    p = parse_config(config_table(spark, tables_dir).select(*MESSAGE_KEY, "broker_time", "msg_value"))
+    p = parse_config(messages(config_table(spark, tables_dir)))
     cols = [*CONFIG_COLUMNS, "good"]
-    return unique_messages(p.select("topic", *cols)).select(*cols)
+    return p.select(*cols)
 
 
 def _bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsers = [(ITEM_TABLE, parse_items), (DATED_TABLE, parse_dated_items), (CONFIG_TABLE, parse_config)]
     out = None
     for table, parse in parsers:
-        raw = load_table(spark, tables_dir, table).select(*MESSAGE_KEY, "broker_time", "msg_value")
-        bad = parse(raw).filter(~F.col("good")).select(*MESSAGE_KEY, "broker_time", "reason", "value")
+        bad = parse(messages(load_table(spark, tables_dir, table))).filter(~F.col("good")).select(*MESSAGE_KEY, "broker_time", "reason", "value")
         out = bad if out is None else out.unionByName(bad)
-    return unique_messages(out)
+    return out
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
