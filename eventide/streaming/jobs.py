@@ -24,7 +24,7 @@ from eventide.functions.timefmt import HOUR_MS, epoch_ms, from_epoch_ms, minus,
 from eventide.operators import batching, config as cfg, lateness, watermarks
 from eventide.operators.parsing import parse_config, parse_dated_items, parse_items
 from eventide.operators.quality import apply_guard
-from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS
+from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS, messages
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
 from eventide.streaming.tables import EpochTable, SnapshotState, not_yet_in
 
@@ -74,9 +74,9 @@ class HourlyMaxJob:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_dated_items(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), clock=self.clock).persist()
+        parsed = parse_dated_items(messages(batch), clock=self.clock).persist()
         self.quarantine.write(_quarantine(parsed), epoch)
-        good = unique_messages(parsed.filter(F.col("good")).select("topic", *DATED_COLUMNS))
+        good = parsed.filter(F.col("good")).select("topic", *DATED_COLUMNS)
         carry = _scalar(self.wm_state.previous(spark, epoch), "wm")
         trace = watermarks.rounded_trace(good, carry_ms=carry)
         kept = trace.filter(~F.col("late")).groupBy("name", "window_start").agg(
@@ -141,15 +141,14 @@ class OutOfOrderSumJob:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        msgs = unique_messages(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"))
-        msgs = not_yet_in(msgs, self.raw, epoch, MESSAGE_KEY).persist()
+        msgs = not_yet_in(messages(batch), self.raw, epoch, MESSAGE_KEY).persist()
         self.raw.write(msgs.select(*MESSAGE_KEY, "broker_time", utf8_text("msg_value").alias("value")), epoch)
         if self.launch_time is not None:
             parsed = parse_items(msgs.filter(F.col("broker_time") >= utc_instant(self.launch_time))).persist()
         else:
             parsed = parse_items(msgs).persist()
         self.quarantine.write(_quarantine(parsed), epoch)
-        good = unique_messages(parsed.filter(F.col("good")).select("topic", *ITEM_COLUMNS)).persist()
+        good = parsed.filter(F.col("good")).select("topic", *ITEM_COLUMNS).persist()
         earlier = self.tick_state.previous(spark, epoch)
         trace = watermarks.periodic_trace(good, self.delay_ms, self.period_ms, self.window_ms, earlier_ticks=earlier)
         kept = ~F.col("late")
