@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,23 +70,24 @@ def running_total(df: DataFrame, group: str, part: str, order: Sequence[str], va
 def schedule(df: DataFrame, sources: list[Source], block: int, most_repeats: int) -> DataFrame:
     """(slot, source_no, block_no): which block each slot of the mix takes.
 
-    A slot that would repeat a source more than ``most_repeats`` times stays empty.
+    A source gets as many slots as its blocks, of their mean size, need to reach its target, so one
+    smaller than a block gets its share too. A slot that would repeat a source more than
+    ``most_repeats`` times stays empty.
     """
-    total = sum(s.target for s in sources)
-    bounds, seen = [], 0.0
-    for s in sources[:-1]:
-        seen += s.target / total if total else 0
-        bounds.append(seen)
+    n_blocks = [-(-s.size // block) for s in sources]
+    wanted = [s.target * n / s.size if s.size else 0.0 for s, n in zip(sources, n_blocks, strict=True)]
+    total = sum(wanted)
+    bounds = [x / total for x in accumulate(wanted[:-1])] if total else []
     # i * GOLDEN loses digits for large i, so its high and low bits are taken apart
     high, low = F.shiftright("id", 20), F.col("id").bitwiseAND(F.lit(2**20 - 1))
     point = (high * (2**20 * GOLDEN % 1) + low * GOLDEN) % 1
-    n_slots = round(total / block)
+    n_slots = round(total)
     stretch = F.floor(F.col("id") / max(1, isqrt(n_slots)))
     slots = (df.sparkSession.range(n_slots)
              .select(F.col("id").alias("slot"), point.alias("point"), stretch.alias("stretch"), F.lit(1).alias("one"))
              .withColumn("source_no", F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<double>"), lambda b: b <= F.col("point")))))
     ranked = running_total(slots, "source_no", "stretch", ["slot"], "one", "rank")
-    blocks = F.get(F.array(*[F.lit(-(-s.size // block)) for s in sources]), F.col("source_no"))
+    blocks = F.get(F.array(*map(F.lit, n_blocks)), F.col("source_no"))
     return (ranked.where(F.col("rank") < most_repeats * blocks)
             .select("slot", "source_no", (F.col("rank") % blocks).alias("block_no")))
 

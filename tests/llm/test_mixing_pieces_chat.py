@@ -35,6 +35,12 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted(map(tuple, found)) == sorted(map(tuple, mix_sources(documents(spark, rows), word_count("text")).collect()))
 
 
+def test_mix_uses_a_source_smaller_than_a_block(spark):
+    rows = [(i, "word " * 1_000, "large") for i in range(1_000)] + [(-1, "word " * 9, "small")]
+    mixed = mix_sources(documents(spark, rows), word_count("text"))
+    assert 9 <= mixed.where("doc_id = -1").first().taken <= 27
+
+
 def test_mix_of_odd_rows(spark):
     assert mix_sources(documents(spark), word_count("text")).count() == 11
     assert mix_sources(empty(spark), word_count("text")).count() == 0
