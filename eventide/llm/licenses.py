@@ -105,9 +105,11 @@ def scan_text(text: bytes, automaton: ahocorasick.Automaton, permitted: frozense
     words = plain_words(text)
     spaced = f" {b' '.join(words).decode('utf-8', 'replace')} "
     places, further, tagged = [], set(), False
+    at = words_read = 0
     for end, phrase in automaton.iter(spaced):
+        words_read, at = words_read + spaced.count(" ", at, end), end
         if phrase in NOTICES:
-            places.append((spaced.count(" ", 0, end - len(phrase) - 1), NOTICES[phrase]))
+            places.append((words_read - len(phrase.split()), NOTICES[phrase]))
         elif phrase == TAG:
             tagged = True
         else:
