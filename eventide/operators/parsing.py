@@ -24,6 +24,8 @@ from eventide.functions.timefmt import date_from_parts, date_parts, epoch_ms, fr
 REASONS = ["null_body", "not_json", "missing_id", "bad_id", "missing_time", "bad_time", "bad_name"]
 LONG_MIN = -9223372036854775808
 LONG_MAX = 9223372036854775807
+# Date text with a T, a fraction of a second, or UTC spelled out; groups 1 and 2 are date and time.
+OTHER_DATE_FORMS = r"^([0-9-]+)[ T]([0-9:]+)(?:\.[0-9]+)?(?:Z| UTC)?\z"
 
 
 def once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
@@ -92,15 +94,19 @@ def parse_items(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     })
 
 
-def parse_dated_items(df: DataFrame, value_col: str = "msg_value", clock: str = "24h") -> DataFrame:
+def parse_dated_items(df: DataFrame, value_col: str = "msg_value", clock: str = "24h", other_forms: bool = False) -> DataFrame:
     """Add ``id, name, event_time, rounded_time, reason, good`` and ``value`` text.
 
     ``rounded_time`` moves a time with a minute above 0 to the next whole hour and leaves a time
-    in minute 0 unchanged (10:00:45 stays, 10:01:00 becomes 11:00:00).
+    in minute 0 unchanged (10:00:45 stays, 10:01:00 becomes 11:00:00). With ``other_forms``, dates
+    may also have a T between date and time, a fraction of a second, which is dropped, and Z or
+    UTC at their end; ``original_date`` then holds the date as received.
     """
     d = _fields(df, value_col, ["id", "date", "name"], ["name"])
     (idv, idk), (dv, dk), (nv, nk) = _v("id"), _v("date"), _v("name")
-    d = once(d, {"_date_text": F.when(dk == "STRING", F.variant_get(dv, "$", "string"))})
+    d = once(d, {"_date_written": F.when(dk == "STRING", F.variant_get(dv, "$", "string"))})
+    plain = F.regexp_replace("_date_written", OTHER_DATE_FORMS, "$1 $2") if other_forms else F.col("_date_written")
+    d = once(d, {"_date_text": plain})
     d = once(d, {"_date_parts": date_parts(F.col("_date_text"))})
     d = once(d, {
         "_id": J.integer_field(idv, idk, J.INT_MIN, J.INT_MAX),
@@ -122,6 +128,7 @@ def parse_dated_items(df: DataFrame, value_col: str = "msg_value", clock: str =
         "name": F.col("_name"),
         "event_time": F.col("_time"),
         "rounded_time": from_epoch_ms(round_up_to_hour_ms(epoch_ms(F.col("_time")))),
+        **({"original_date": F.col("_date_written")} if other_forms else {}),
     })
 
 

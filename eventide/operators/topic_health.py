@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from eventide.functions.text import byte_length, utf8_text
 from eventide.functions.timefmt import HOUR_MS, MINUTE_MS, epoch_ms, floor_ms, from_epoch_ms
@@ -110,3 +114,47 @@ def silences(records: DataFrame, feed_end: Column, min_silence_ms: int = HOUR_MS
         "name", "silent_from", F.lit(None).cast("timestamp").alias("silent_to"), feed_end.alias("_until"))
     length = epoch_ms(F.col("_until")) - epoch_ms(F.col("silent_from"))
     return between.unionByName(still).withColumn("silent_ms", length).filter(F.col("silent_ms") > min_silence_ms).drop("_until")
+
+
+#: JSON types by what the parser below returns for them; an object comes as a tuple of its fields.
+JSON_TYPES = {type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", tuple: "object", list: "array"}
+
+
+def fields_of(text: str) -> list[tuple[str, str]] | None:
+    """Distinct (name, type) pairs of a JSON object's own fields, repeated ones included; else null."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON")
+
+    try:
+        value = json.loads(text, object_pairs_hook=tuple, parse_constant=refuse, parse_int=lambda _: 0)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(value, tuple):
+        return None
+    whole = lambda name: name.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    return sorted({(whole(name), JSON_TYPES[type(v)]) for name, v in value})
+
+
+@F.arrow_udf(T.ArrayType(T.StructType().add("field", "string").add("json_type", "string")))
+def json_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    kind = pa.list_(pa.struct([("field", pa.string()), ("json_type", pa.string())]))
+    for texts in batches:
+        found = (fields_of(t) for t in texts.to_pylist())
+        yield pa.array([None if x is None else [{"field": f, "json_type": k} for f, k in x] for x in found], kind)
+
+
+def topic_fields(messages: DataFrame) -> DataFrame:
+    """Per topic, the fields and value types of its JSON objects, how common they are and since when.
+
+    Messages with the same fields are added up first, so little is left to unfold.
+    """
+    bodies = messages.filter(F.ltrim(utf8_text("msg_value"), F.lit(" \t\r\n")).startswith("{"))
+    bodies = unique_messages(bodies.select(*MESSAGE_KEY, "broker_time", "msg_value"))
+    shapes = (bodies.select("topic", "broker_time", json_fields(utf8_text("msg_value")).alias("fields")).filter("fields IS NOT NULL")
+              .groupBy("topic", "fields").agg(F.count("*").alias("n"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last")))
+    objects = shapes.groupBy("topic").agg(F.sum("n").alias("objects"))
+    fields = shapes.select("topic", F.inline("fields"), "n", "first", "last").groupBy("topic", "field", "json_type").agg(
+        F.sum("n").alias("messages"), F.min("first").alias("first_time"), F.max("last").alias("last_time"))
+    return fields.join(objects, "topic").select(
+        "topic", "field", "json_type", "messages", (F.col("messages") / F.col("objects")).alias("share"), "first_time", "last_time")

@@ -71,6 +71,11 @@ def silent_devices(spark: SparkSession, tables_dir: str, min_silence_ms: int = H
     return topic_health.silences(good_items(items), F.timestamp_micros(F.lit(end).cast("long")), min_silence_ms)
 
 
+def topic_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON fields and value types that producers really send on each topic, to notice schema changes."""
+    return topic_health.topic_fields(all_stream_tables(spark, tables_dir, MESSAGE_COLUMNS))
+
+
 # Reference SQL (DuckDB dialect) for the reports above, over the captured tables as views.
 REPLAYED_MESSAGES_SQL = """
 SELECT topic, partition_id, offset_no, min(broker_time) AS broker_time, count(*) AS copies

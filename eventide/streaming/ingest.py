@@ -19,12 +19,14 @@ from eventide.operators import config as cfg
 from eventide.operators.parsing import parse_config, parse_dated_items, parse_items
 from eventide.operators.watermarks import exact_div
 from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS
+from eventide.session import checkpointed
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
 from eventide.streaming.jobs import QUARANTINE_COLUMNS
 from eventide.streaming.tables import EpochTable, SnapshotState, not_yet_in
 
 ITEM_TABLE_COLUMNS = ["partition_id", "offset_no", "broker_time", "id", "name", "ts", "event_time", "event_date"]
 DATED_TABLE_COLUMNS = ["partition_id", "offset_no", "broker_time", "id", "name", "event_time", "rounded_time", "event_date"]
+REPAIRED_COLUMNS = ["partition_id", "offset_no", "broker_time", "id", "name", "event_time", "rounded_time", "original_date"]
 
 
 class IngestJob:
@@ -42,14 +44,17 @@ class IngestJob:
         self.kind = kind
         self.table = EpochTable(f"{self.work_dir}/table", partition_by=["event_date"])
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
+        self.repaired = EpochTable(f"{self.work_dir}/repaired")
 
-    def _typed(self, batch: DataFrame) -> DataFrame:
-        msgs = batch.select(*MESSAGE_KEY, "broker_time", "msg_value")
-        parsed = parse_items(msgs) if self.kind == "items" else parse_dated_items(msgs)
+    def _with_date(self, parsed: DataFrame) -> DataFrame:
         day = exact_div(epoch_ms(F.col("event_time")), 86_400_000)
         in_calendar = day.between(-719_162, 2_932_896)  # years 1 to 9999, which any reader of dates knows
         return parsed.withColumn("event_date", F.when(in_calendar, F.date_from_unix_date(day.cast("int"))))
 
+    def _typed(self, batch: DataFrame) -> DataFrame:
+        msgs = batch.select(*MESSAGE_KEY, "broker_time", "msg_value")
+        return self._with_date(parse_items(msgs) if self.kind == "items" else parse_dated_items(msgs))
+
     def process(self, batch: DataFrame, epoch: int) -> None:
         parsed = self._typed(batch).persist()
         cols = ITEM_TABLE_COLUMNS if self.kind == "items" else DATED_TABLE_COLUMNS
@@ -61,6 +66,33 @@ class IngestJob:
         self.quarantine.write(bad, epoch)
         parsed.unpersist()
 
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """Bad records that have not been repaired."""
+        bad, repaired = self.quarantine.read(spark), self.repaired.read(spark)
+        if bad is None:
+            return spark.createDataFrame([], "topic string, partition_id long, offset_no long, broker_time timestamp, reason string, value string")
+        bad = bad.select(*QUARANTINE_COLUMNS)
+        return bad if repaired is None else bad.join(repaired.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+
+    def repair_dates(self, spark: SparkSession) -> DataFrame:
+        """Move quarantined records with a sound date in another form to the typed table.
+
+        Returns all records repaired so far. Repairs are numbered downwards from -1, apart from the
+        micro-batches. One that stopped before it was noted in the table of repaired records is done
+        again under its number and replaces what it had written.
+        """
+        if self.kind != "dated":
+            raise ValueError("only the hourly feed has dates to repair")
+        before = self.repaired.read(spark)
+        number = -1 if before is None else (before.agg(F.min("epoch")).first()[0] or 0) - 1
+        bodies = self.quarantined(spark).filter("reason = 'bad_time'").select(*MESSAGE_KEY, "broker_time", F.col("value").cast("binary").alias("msg_value"))
+        sound = checkpointed(self._with_date(parse_dated_items(bodies, other_forms=True).filter("good"))
+                             .select("topic", *DATED_TABLE_COLUMNS, "original_date"))
+        self.table.write(sound.select(*DATED_TABLE_COLUMNS), number)
+        self.repaired.write(sound, number)
+        repaired = self.repaired.read(spark)
+        return (sound if repaired is None else repaired).select(*REPAIRED_COLUMNS)
+
     def results(self, spark: SparkSession) -> DataFrame:
         cols = ITEM_TABLE_COLUMNS if self.kind == "items" else DATED_TABLE_COLUMNS
         out = self.table.read(spark)

@@ -42,12 +42,12 @@ def run(stream: DataFrame, process, checkpoint: str, trigger: dict | None = None
     return w.start()
 
 
-def _scalar(df: DataFrame, col: str):
+def scalar(df: DataFrame, col: str):
     row = df.first()
     return None if row is None else row[col]
 
 
-def _quarantine(parsed: DataFrame) -> DataFrame:
+def bad_records(parsed: DataFrame) -> DataFrame:
     return unique_messages(parsed.filter(~F.col("good")).select(*QUARANTINE_COLUMNS))
 
 
@@ -75,9 +75,9 @@ class HourlyMaxJob:
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         parsed = parse_dated_items(messages(batch), clock=self.clock).persist()
-        self.quarantine.write(_quarantine(parsed), epoch)
+        self.quarantine.write(bad_records(parsed), epoch)
         good = parsed.filter(F.col("good")).select("topic", *DATED_COLUMNS)
-        carry = _scalar(self.wm_state.previous(spark, epoch), "wm")
+        carry = scalar(self.wm_state.previous(spark, epoch), "wm")
         trace = watermarks.rounded_trace(good, carry_ms=carry)
         kept = trace.filter(~F.col("late")).groupBy("name", "window_start").agg(
             F.max("id").cast("long").alias("kept_max")
@@ -85,7 +85,7 @@ class HourlyMaxJob:
         merged = self.open_state.previous(spark, epoch).unionByName(kept).groupBy("name", "window_start").agg(
             F.max("kept_max").alias("kept_max")
         ).persist()
-        batch_max = _scalar(good.agg(F.max(epoch_ms(F.col("rounded_time"))).alias("m")), "m")
+        batch_max = scalar(good.agg(F.max(epoch_ms(F.col("rounded_time"))).alias("m")), "m")
         wm = max([v for v in (carry, batch_max) if v is not None], default=None)
         closed = F.lit(False) if wm is None else epoch_ms(F.col("window_start")) + F.lit(HOUR_MS - 1) <= F.lit(wm)
         end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
@@ -147,7 +147,7 @@ class OutOfOrderSumJob:
             parsed = parse_items(msgs.filter(F.col("broker_time") >= utc_instant(self.launch_time))).persist()
         else:
             parsed = parse_items(msgs).persist()
-        self.quarantine.write(_quarantine(parsed), epoch)
+        self.quarantine.write(bad_records(parsed), epoch)
         good = parsed.filter(F.col("good")).select("topic", *ITEM_COLUMNS).persist()
         earlier = self.tick_state.previous(spark, epoch)
         trace = watermarks.periodic_trace(good, self.delay_ms, self.period_ms, self.window_ms, earlier_ticks=earlier)
@@ -160,8 +160,8 @@ class OutOfOrderSumJob:
             F.sum("kept").alias("kept"), F.sum("sum_id").alias("sum_id"), F.min("first").alias("first")
         ).persist()
         ticks = good.withColumn("tick", watermarks.exact_div(epoch_ms(F.col("broker_time")), self.period_ms))
-        ticks = _compact_ticks(ticks.groupBy("tick").agg(F.max("ts").alias("_tmax")).unionByName(earlier)).persist()
-        over = _scalar(ticks.filter(F.col("tick") == -1).agg(F.max("_tmax").alias("m")), "m")
+        ticks = compact_ticks(ticks.groupBy("tick").agg(F.max("ts").alias("_tmax")).unionByName(earlier)).persist()
+        over = scalar(ticks.filter(F.col("tick") == -1).agg(F.max("_tmax").alias("m")), "m")
         self.output.write(self._sums(merged.filter(self._closed(over))), epoch)
         self.open_state.write(merged.filter(~self._closed(over)), epoch)
         self.tick_state.write(ticks, epoch)
@@ -182,20 +182,20 @@ class OutOfOrderSumJob:
 
     def results(self, spark: SparkSession, at_close: bool = True) -> DataFrame:
         """Sums of closed windows; without ``at_close`` only those that a running job has emitted."""
-        largest = _scalar(self.tick_state.latest(spark).agg(F.max("_tmax").alias("m")), "m")
+        largest = scalar(self.tick_state.latest(spark).agg(F.max("_tmax").alias("m")), "m")
         rest = self._sums(self.open_state.latest(spark).filter(self._closed(largest) if at_close else F.lit(False)))
         out = self.output.read(spark)
         return rest if out is None else out.select(*rest.columns).unionByName(rest)
 
 
-def _compact_ticks(ticks: DataFrame) -> DataFrame:
+def compact_ticks(ticks: DataFrame) -> DataFrame:
     """Keep the last tick as it is and fold every earlier tick into one row (tick -1).
 
     Later micro-batches only need the largest ts before their own ticks, plus the last tick's
     maximum in case that tick continues.
     """
     per = ticks.groupBy("tick").agg(F.max("_tmax").alias("_tmax"))
-    last = _scalar(per.agg(F.max("tick").alias("t")), "t")
+    last = scalar(per.agg(F.max("tick").alias("t")), "t")
     if last is None:
         return per
     folded = per.withColumn("tick", F.when(F.col("tick") == F.lit(last), F.col("tick")).otherwise(F.lit(-1).cast("long")))
@@ -231,7 +231,7 @@ class ConfigBroadcastJob:
         conf = msgs.filter(F.col("feed") == "config").drop("feed")
         self.raw.write(unique_messages(conf).select(*MESSAGE_KEY, "broker_time", utf8_text("msg_value").alias("value")), epoch)
         parsed = parse_config(conf).persist()
-        self.quarantine.write(_quarantine(parsed), epoch)
+        self.quarantine.write(bad_records(parsed), epoch)
         good = unique_messages(parsed.filter(F.col("good")).select("topic", *CONFIG_COLUMNS))
         previous = self.entries.previous(spark, epoch)
         fresh = cfg.first_wins(good).join(previous.select("config_id"), "config_id", "left_anti")

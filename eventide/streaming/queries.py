@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.timefmt import HOUR_MS
-from eventide.plans.common import ACTION_TABLE, CONFIG_TABLE, DATED_TABLE, ITEM_TABLE
-from eventide.session import new_work_dir
+from eventide.plans.common import ACTION_TABLE, CONFIG_TABLE, DATED_TABLE, ITEM_TABLE, OFFSETS_TABLE, all_stream_tables
+from eventide.session import load_table, new_work_dir
 from eventide.sources.topics import read_topic_files_stream
 from eventide.streaming import ingest, jobs, native
+from eventide.streaming.consumers import ConsumerGroupJob
+from eventide.streaming.ordering import EventTimeOrderJob
+from eventide.streaming.sessions import UserSessionsJob
 
 BACKFILL_FROM = "2026-02-03 00:00:00"
 BACKFILL_TO = "2026-02-03 12:00:00"
@@ -112,6 +115,36 @@ def config_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.results(spark)
 
 
+def event_time_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item records released in event-time order as the periodic watermark passes them, late ones set aside."""
+    work = new_work_dir(spark, "event-time-order")
+    job = EventTimeOrderJob(work)
+    run_to_end(job, topic_stream(spark, tables_dir, ITEM_TABLE), work)
+    return job.results(spark)
+
+
+def user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each user, parted by at least 30 minutes without an action."""
+    work = new_work_dir(spark, "user-sessions")
+    job = UserSessionsJob(work)
+    run_to_end(job, topic_stream(spark, tables_dir, ACTION_TABLE), work)
+    return job.results(spark)
+
+
+def repair_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly-feed records whose date is sound but written in another form, moved to the typed table."""
+    work = new_work_dir(spark, "repair-quarantine")
+    job = ingest.IngestJob(work, "dated")
+    run_to_end(job, topic_stream(spark, tables_dir, DATED_TABLE), work)
+    return job.repair_dates(spark)
+
+
+def consumer_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every consumer group reads from its committed positions to the end of its topics."""
+    job = ConsumerGroupJob(new_work_dir(spark, "consumer-groups"), load_table(spark, tables_dir, OFFSETS_TABLE))
+    return job.run(all_stream_tables(spark, tables_dir, ["topic", "partition_id", "offset_no", "broker_time", "msg_key", "msg_value"]))
+
+
 def merge_hourly_max_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly-maximum results table upserted after every micro-batch."""
     work = new_work_dir(spark, "merge-hourly-max")

@@ -70,7 +70,7 @@ def not_yet_in(batch: DataFrame, table: EpochTable, epoch: int, key: Sequence[st
 class SnapshotState:
     """Small state rewritten whole once per batch, versioned by batch id."""
 
-    def __init__(self, path: str, schema: StructType):
+    def __init__(self, path: str, schema: StructType | str):
         self.path = path.rstrip("/")
         self.schema = schema
 
