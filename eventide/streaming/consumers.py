@@ -50,8 +50,8 @@ class ConsumerGroupJob:
         unread = for_each_group(unique_messages(messages)).filter("position IS NULL OR offset_no >= position").drop("position")
         self.landed.write(unread, number)
         landed = self.landed.read(spark)
-        new = unread if landed is None else landed.filter(F.col("epoch") == number)  # no table: nothing was read
-        read = new.groupBy(*POSITION_KEY).agg(
+        now = unread if landed is None else landed.filter(F.col("epoch") == number)  # no table: nothing was read
+        read = now.groupBy(*POSITION_KEY).agg(
             F.min("offset_no").alias("start_offset"), F.count("*").alias("messages"), (F.max("offset_no") + 1).alias("end"))
         outcome = checkpointed(for_each_group(messages.select("topic", "partition_id").distinct()).join(read, POSITION_KEY, "left").select(
             *POSITION_KEY, "start_offset", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
