@@ -39,7 +39,7 @@ RULES = (
     Rule("maps_key", r"AIza[0-9A-Za-z_-]{35}"),
     Rule("payment", r"sk_live_[0-9A-Za-z]{16,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    Rule("url_login", r"://[^\s/:@]*:[^\s/@]+@"),
 )
 SPANS = "array<struct<start: bigint, kind_no: int, end: bigint>>"
 
