@@ -35,7 +35,7 @@ FURTHER_NOTICES = {
     "redistribution and use in source and binary forms": "bsd",
 }
 TAG = "spdx license identifier"
-TAG_LINE = re.compile(r"SPDX-License-Identifier[^\w\n]*([^\n]*)", re.IGNORECASE)
+TAG_LINE = re.compile(r"SPDX-License-Identifier[^\w\n(]*([^\n]*)", re.IGNORECASE)
 TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
 BINDS = {"OR": 1, "AND": 2, "WITH": 3}
 #: Licenses whose terms allow use with attribution alone.
