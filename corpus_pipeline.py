@@ -29,11 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document. A row without a doc_id stays, as no group can
-    name it.
+    Rows that repeat a doc_id and its text count as one document, different texts under one doc_id
+    as several. A row without a doc_id stays, as no group can name it.
     """
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").select(docs.columns).dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    key = ["doc_id", "_text_hash"]
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    named = hashed.select(F.when(F.col("doc_id").isNotNull(), F.struct(*key)).alias("doc_id"), "text")
+    first = near_duplicates(named).where("doc_id = component_id").select("doc_id.*").distinct()
+    return hashed.join(first, key).dropDuplicates(key).select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,6 +104,13 @@ def test_chat_attachments(spark):
     assert [row.formatted[m.start:m.end] for m in row.loss_mask] == ["Nice"]
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    one, other = "the quick brown fox jumps over the lazy dog", "completely different words stand in this second text"
+    docs = documents(spark, [(5, one, "a"), (5, other, "a"), (5, other, "b"), (7, one, "a"), (8, other, "a"), (5, one.upper(), "a")])
+    kept = [(r.doc_id, r.text.lower()) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept) == [(5, other), (5, one)]
+
+
 def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     labels = spark.createDataFrame([(4, 1, 0)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
