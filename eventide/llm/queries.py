@@ -16,7 +16,6 @@ from eventide.llm.mixing import mix_sources
 from eventide.llm.pieces import encode_pieces
 from eventide.llm.quality import fit_quality, passes_base_rules, quality_rules
 from eventide.llm.resampling import importance_sample
-from eventide.llm.samples import labelled_sample
 from eventide.llm.secret_scan import RULES, secret_spans, span_list
 from eventide.llm.simhash import near_duplicates
 from eventide.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
@@ -38,13 +37,10 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
-def resampled_documents(spark: SparkSession, tables_dir: str, fraction: float = 0.85, target_rows: int = 10_000) -> DataFrame:
-    """Importance sample of the documents towards those labelled as good quality.
-
-    The target model is counted over up to ``target_rows`` good documents.
-    """
+def resampled_documents(spark: SparkSession, tables_dir: str, fraction: float = 0.85) -> DataFrame:
+    """Importance sample of the documents towards all those labelled as good quality."""
     docs, labels = load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels")
-    good = labelled_sample(docs, labels.where("quality = 1"), "quality", target_rows)
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
     return importance_sample(docs, good, fraction)
 
 

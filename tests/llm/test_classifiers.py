@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.llm import queries
 from eventide.llm.quality import fit_quality, passes_base_rules, quality_rules
 from eventide.llm.queries import held_out
 from eventide.llm.resampling import importance_sample, kth_largest
@@ -69,6 +70,14 @@ def test_importance_sample_prefers_the_target(spark):
     assert importance_sample(documents(spark), empty(spark), 1.0).count() == 11
 
 
+def test_resampling_counts_all_good_documents(spark, tmp_path, monkeypatch):
+    spark.range(15_000).selectExpr("id AS doc_id", "'word' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(15_000).selectExpr("id AS doc_id", "int(id < 12000) AS quality")
+    labels.union(labels.where("doc_id < 10")).write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(queries, "importance_sample", lambda docs, target, fraction: target)
+    assert queries.resampled_documents(spark, str(tmp_path)).count() == 12_000
+
+
 def test_kth_largest(spark):
     values = [5, -3, 5, 10**12, 0, -(10**12), 7]
     frame = spark.createDataFrame([(v,) for v in values], "v long")
