@@ -88,7 +88,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     ``PART_SCHEMA`` structs that takes the place of the text where it is not null. Turns go by
     turn number, those without one last, equal numbers by role and text; repeated rows stay. Null
     roles and texts are empty. ``loss_mask`` holds the character ranges of ``formatted`` that
-    ``learned_role`` says. All turns without a conv_id form one conversation.
+    ``learned_role`` says. Each turn without a conv_id is a conversation of its own.
     """
     parts = F.col("parts") if "parts" in turns.columns else F.lit(None).cast(T.ArrayType(T.StructType.fromDDL(PART_SCHEMA)))
     row = F.struct(F.col("turn").isNull().alias("unplaced"), "turn", "role", "text", parts.alias("parts"))
@@ -99,8 +99,9 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
         for rows in batches:
             yield pa.array([format_turns(turns, learned_role) for turns in rows.to_pylist()], kind)
 
-    return (turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
-            .select("conv_id", render("turns").alias("x")).select("conv_id", "x.*"))
+    gathered = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+    alone = turns.where("conv_id IS NULL").select("conv_id", F.array(row).alias("turns"))
+    return gathered.union(alone).select("conv_id", render("turns").alias("x")).select("conv_id", "x.*")
 
 
 def read_back(formatted: str | Column, loss_mask: str | Column) -> Column:

@@ -92,6 +92,14 @@ def test_chat_texts_come_back_as_they_were(spark):
     assert [(t.role, t.text) for t in back[2].turns] == [("<turn a>", "y"), ("", "x")]
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, 1, "assistant", "b"), (3, 0, "user", "c")]
+    found = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, r.formatted) for r in found) == [
+        (0, "<turn assistant>b</turn>\n"), (0, "<turn assistant>b</turn>\n"), (0, "<turn user>a</turn>\n"), (3, "<turn user>c</turn>\n")]
+
+
 def test_chat_attachments(spark):
     part = lambda kind, **x: tuple({"kind": kind, **x}.get(f.split()[0]) for f in PART_SCHEMA.split(", "))
     parts = [part("text", text="See <this>: "), part("image", ref="a.png", width=57, height=28), part("audio", ref="b.wav", seconds=2.0),
