@@ -1,7 +1,7 @@
 """Queries that apply the operators of this package to whole tables.
 
 Each takes a session and a folder of Parquet tables: ``documents`` (doc_id, text, lang, source,
-n_chars) and ``labels`` (doc_id, quality, toxic).
+n_chars), ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.infilling import fill_in_middle, without_infilling
 from eventide.llm.licenses import license_scan
 from eventide.llm.mixing import mix_sources
+from eventide.llm.neighbours import nearest_neighbours
 from eventide.llm.pieces import encode_pieces
 from eventide.llm.quality import fit_quality, passes_base_rules, quality_rules
 from eventide.llm.resampling import importance_sample
 from eventide.llm.secret_scan import RULES, secret_spans, span_list
 from eventide.llm.simhash import near_duplicates
+from eventide.llm.spelling import spelling_variants, word_counts
 from eventide.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from eventide.session import load_table
 
@@ -106,3 +109,23 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes of every document."""
     return mix_sources(load_table(spark, tables_dir, "documents"), word_count("text"))
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents, a share of them misspelt on purpose, with the common spelling that each belongs to."""
+    counts = word_counts(load_table(spark, tables_dir, "documents"), misspell=31)
+    return spelling_variants(counts.where("n >= 2"))
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut and reordered for infilling, with digests of the result and of the text restored from it."""
+    found = load_table(spark, tables_dir, "documents").select("doc_id", fill_in_middle("text", F.col("doc_id").cast("string")).alias("x"))
+    return found.select("doc_id", F.col("x.n_units").alias("n"), "x.form", "x.prefix_chars", "x.middle_chars",
+                        F.sha2("x.output", 256).alias("output_sha256"),
+                        F.sha2(without_infilling("x.output", "x.form"), 256).alias("restored_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
+    """The 20 nearest embeddings of each one whose vec_id is divisible by ``every``."""
+    vectors = load_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0))
