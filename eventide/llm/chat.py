@@ -47,7 +47,7 @@ class PartVisitor:
     def visit(self, part: dict) -> str:
         kind = part["kind"] or "text"
         if kind not in ("text", "image", "audio", "document"):
-            raise ValueError(f"unknown kind of content part: {kind}")
+            kind = "document" if part["text"] is None else "text"
         return getattr(self, kind)(part)
 
     def text(self, part: dict) -> str:
@@ -55,17 +55,17 @@ class PartVisitor:
 
     def image(self, part: dict) -> str:
         across, down = (ceil((part[x] or 0) / self.patch) for x in ("width", "height"))
-        return self._attach(part, across * down)
+        return self._attach(part, "image", across * down)
 
     def audio(self, part: dict) -> str:
-        return self._attach(part, ceil((part["seconds"] or 0) * self.sound_rate))
+        return self._attach(part, "audio", ceil((part["seconds"] or 0) * self.sound_rate))
 
     def document(self, part: dict) -> str:
-        return self._attach(part, (part["pages"] or 0) * self.page_tokens)
+        return self._attach(part, "document", (part["pages"] or 0) * self.page_tokens)
 
-    def _attach(self, part: dict, tokens: int) -> str:
+    def _attach(self, part: dict, placeholder: str, tokens: int) -> str:
         self.attachments.append({"turn_no": self.turn_no, "kind": part["kind"], "ref": part["ref"], "tokens": max(tokens, 1)})
-        return f"<{part['kind']}>"
+        return f"<{placeholder}>"
 
 
 def format_turns(turns: list[dict], learned_role: str) -> dict:
@@ -87,7 +87,8 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     ``turns`` has conv_id, turn, role and text, and may have ``parts``, an array of
     ``PART_SCHEMA`` structs that takes the place of the text where it is not null. Turns go by
     turn number, those without one last, equal numbers by role and text; repeated rows stay. Null
-    roles and texts are empty. ``loss_mask`` holds the character ranges of ``formatted`` that
+    roles and texts are empty. A part of a kind not named here counts as text if it has any, else as
+    a document, under its own kind in ``attachments``. ``loss_mask`` holds the character ranges of ``formatted`` that
     ``learned_role`` says. Each turn without a conv_id is a conversation of its own.
     """
     parts = F.col("parts") if "parts" in turns.columns else F.lit(None).cast(T.ArrayType(T.StructType.fromDDL(PART_SCHEMA)))

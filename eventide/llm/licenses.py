@@ -36,7 +36,8 @@ FURTHER_NOTICES = {
 }
 TAG = "spdx license identifier"
 TAG_LINE = re.compile(r"SPDX-License-Identifier[^\w\n(]*([^\n]*)", re.IGNORECASE)
-TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
+#: A parenthesis, or a name: it ends in a letter, a digit or a plus, so that punctuation after it stays out.
+TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
 BINDS = {"OR": 1, "AND": 2, "WITH": 3}
 #: Licenses whose terms allow use with attribution alone.
 PERMISSIVE = frozenset({"mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "cc-by-4.0", "unlicense", "zlib"})

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from sentencepiece import sentencepiece_model_pb2
 from eventide.llm.text import utf8_texts
 
 SPACE = "▁".encode()
-PIECES = pa.struct([(x, pa.list_(pa.int32())) for x in ("ids", "begins", "ends")] + [("decoded", pa.string())])
-PIECES_SCHEMA = "ids array<int>, begins array<int>, ends array<int>, decoded string"
+#: What an encoding can return.
+FIELDS = {x: pa.list_(pa.int32()) for x in ("ids", "begins", "ends")} | {"decoded": pa.string(), "spans_sha256": pa.string()}
 
 
 class CharacterMap:
@@ -118,28 +119,30 @@ class PieceCodec:
         return self.library.decode(ids.tolist()) if len(ids) else ""
 
 
-def encode_pieces(text: str | Column, model: bytes) -> Column:
-    """Encode whole texts with a SentencePiece ``model`` (the bytes of its file), as a struct.
+def encode_pieces(text: str | Column, model: bytes, fields: tuple[str, ...] = ("ids", "begins", "ends")) -> Column:
+    """Encode whole texts with a SentencePiece ``model`` (the bytes of its file), as a struct of ``fields``.
 
     ``ids`` are the piece ids without begin or end marks, ``begins`` and ``ends`` the UTF-8 byte
-    spans of the original text that they cover, and ``decoded`` the text that the ids decode to. A
-    null text counts as empty and has no pieces.
+    spans of the original text that they cover. On request, ``decoded`` is the text that the ids
+    decode to, and ``spans_sha256`` the hex digest of all begins and then all ends as little-endian
+    32-bit integers. A null text counts as empty and has no pieces.
     """
 
-    @F.arrow_udf(PIECES_SCHEMA)
+    @F.arrow_udf(", ".join(f"{f} {'string' if FIELDS[f] == pa.string() else 'array<int>'}" for f in fields))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)
         for array in batches:
-            parts = []
-            for at in range(0, len(array), 64):
+            for at in range(0, len(array), 64):  # results go on in small parts, as they take several times the text
                 texts = list(utf8_texts(array[at:at + 64]))
                 ids = codec.encode(texts)
                 spans = [codec.spans(t, i) for t, i in zip(texts, ids, strict=True)]
                 starts = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-                lists = [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(x), pa.int32()))
-                         for x in (ids, [b for b, _ in spans], [e for _, e in spans])]
-                decoded = pa.array([codec.decode(i) for i in ids], pa.string())
-                parts.append(pa.StructArray.from_arrays([*lists, decoded], ["ids", "begins", "ends", "decoded"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], PIECES)
+                columns = {
+                    "ids": lambda: ids, "begins": lambda: [b for b, _ in spans], "ends": lambda: [e for _, e in spans],
+                    "decoded": lambda: [codec.decode(i) for i in ids],
+                    "spans_sha256": lambda: [sha256(np.concatenate(x).astype("<i4").tobytes()).hexdigest() for x in spans]}
+                found = [pa.array(columns[f](), pa.string()) if FIELDS[f] == pa.string()
+                         else pa.ListArray.from_arrays(starts, pa.array(np.concatenate(columns[f]()), pa.int32())) for f in fields]
+                yield pa.StructArray.from_arrays(found, fields)
 
     return encode(text)

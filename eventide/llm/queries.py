@@ -41,9 +41,12 @@ def word_count(text: str) -> Column:
 
 
 def resampled_documents(spark: SparkSession, tables_dir: str, fraction: float = 0.85) -> DataFrame:
-    """Importance sample of the documents towards all those labelled as good quality."""
+    """Importance sample of the documents towards all those labelled as good quality.
+
+    Labels grow with the documents, so both are always shuffled by id, also where few labels would fit a broadcast.
+    """
     docs, labels = load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels")
-    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    good = docs.join(labels.where("quality = 1").hint("shuffle_hash"), "doc_id", "left_semi")
     return importance_sample(docs, good, fraction)
 
 
@@ -84,17 +87,17 @@ def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """Digests of every document's SentencePiece ids and of the text that they decode to.
+    """Digests of every document's SentencePiece ids, of the text that they decode to and of the bytes behind each piece.
 
     ``model_file`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names; it is
     read here and sent along, so executors need no copy.
     """
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    found = load_table(spark, tables_dir, "documents").select("doc_id", encode_pieces("text", model).alias("x"))
+    found = load_table(spark, tables_dir, "documents").select("doc_id", encode_pieces("text", model, ("ids", "decoded", "spans_sha256")).alias("x"))
     return found.select("doc_id", F.size("x.ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("x.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2("x.decoded", 256).alias("decoded_sha256"))
+                        F.sha2("x.decoded", 256).alias("decoded_sha256"), "x.spans_sha256")
 
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

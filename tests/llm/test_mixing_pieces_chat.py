@@ -1,7 +1,11 @@
 """Source mixes, SentencePiece spans and chat formatting."""
 
+import hashlib
+import itertools
 import os
 import random
+import struct
+import unicodedata
 
 import numpy as np
 import pytest
@@ -54,11 +58,13 @@ def model():
 
 def test_pieces_cover_the_text_and_decode_to_it(spark, model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    for r in documents(spark).select("text", encode_pieces("text", model).alias("x")).collect():
+    fields = ("ids", "begins", "ends", "decoded", "spans_sha256")
+    for r in documents(spark).select("text", encode_pieces("text", model, fields).alias("x")).collect():
         text = r.text or ""
         assert r.x.ids == library.encode(text) and r.x.decoded == text
         covered = b"".join(text.encode()[b:e] for b, e in zip(r.x.begins, r.x.ends, strict=True))
         assert covered == text.encode()
+        assert r.x.spans_sha256 == hashlib.sha256(struct.pack(f"<{2 * len(r.x.ids)}i", *r.x.begins, *r.x.ends)).hexdigest()
     assert empty(spark).select(encode_pieces("text", model)).count() == 0
 
 
@@ -70,6 +76,29 @@ def test_piece_spans_are_the_pieces_own_bytes(model):
             assert text[begin:end].decode().strip() == codec.library.id_to_piece(piece).strip("▁")
 
 
+def test_spans_through_a_compiled_character_map(spark, model):
+    """Each normalised character is traced by normalising ever longer beginnings of the text."""
+    changed = sentencepiece_model_pb2.ModelProto.FromString(model)
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nfkc").serialized_model_proto()
+    changed.normalizer_spec.CopyFrom(sentencepiece_model_pb2.ModelProto.FromString(rules).normalizer_spec)
+    changed = changed.SerializeToString()
+    library = sentencepiece.SentencePieceProcessor(model_proto=changed)
+    texts = ["ﬁne ½ ㌔ Ａbc", "no change here", "㌔㌔ ﬁﬁ", "x" * 50_000 + "ﬁ"]
+    for r in documents(spark, [(i, t, "s") for i, t in enumerate(texts)]).select("text", encode_pieces("text", changed).alias("x")).collect():
+        pieces = library.encode(r.text, out_type=str)
+        assert r.x.ids == library.encode(r.text)
+        source = [(c, i) for i, x in enumerate(r.text) for c in unicodedata.normalize("NFKC", x)]  # no character here combines with the next
+        at = [0, *itertools.accumulate(len(x.encode()) for x in r.text)]
+        begins, ends, done = [], [], 0
+        for i, piece in enumerate(pieces):
+            size = len(piece) - (i == 0)  # the text begins with an added space
+            own = source[done:done + size] or [source[done]]
+            begins.append(at[own[0][1]])
+            ends.append(at[own[-1][1] + 1] if size else begins[-1])
+            done += size
+        assert (r.x.begins, r.x.ends) == (begins, ends)
+
+
 def test_normalisation_through_a_compiled_character_map():
     library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     normalize = Normalizer(sentencepiece_model_pb2.ModelProto.FromString(library.serialized_model_proto()).normalizer_spec)
@@ -103,12 +132,12 @@ def test_turns_without_a_conversation_stand_alone(spark):
 def test_chat_attachments(spark):
     part = lambda kind, **x: tuple({"kind": kind, **x}.get(f.split()[0]) for f in PART_SCHEMA.split(", "))
     parts = [part("text", text="See <this>: "), part("image", ref="a.png", width=57, height=28), part("audio", ref="b.wav", seconds=2.0),
-             part("document", ref="c.pdf", pages=2)]
+             part("document", ref="c.pdf", pages=2), part("video", ref="d.mp4"), part("note", text=" <end>")]
     frame = spark.createDataFrame([(1, 0, "user", None, parts), (1, 1, "assistant", "Nice", None)],
                                   f"conv_id long, turn long, role string, text string, parts array<struct<{PART_SCHEMA.replace(' ', ': ').replace(',: ', ', ')}>>")
     row = format_conversations(frame).first()
-    assert row.formatted == "<turn user>See \\<this\\>: <image><audio><document></turn>\n<turn assistant>Nice</turn>\n"
-    assert [(a.turn_no, a.kind, a.ref, a.tokens) for a in row.attachments] == [(0, "image", "a.png", 3), (0, "audio", "b.wav", 50), (0, "document", "c.pdf", 2048)]
+    assert row.formatted == "<turn user>See \\<this\\>: <image><audio><document><document> \\<end\\></turn>\n<turn assistant>Nice</turn>\n"
+    assert [(a.turn_no, a.kind, a.ref, a.tokens) for a in row.attachments] == [(0, "image", "a.png", 3), (0, "audio", "b.wav", 50), (0, "document", "c.pdf", 2048), (0, "video", "d.mp4", 1)]
     assert [row.formatted[m.start:m.end] for m in row.loss_mask] == ["Nice"]
 
 
