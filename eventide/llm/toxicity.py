@@ -45,30 +45,31 @@ def word_terms(word: bytes) -> list[int]:
     return [(xxhash.xxh32_intdigest(p.encode()) & 0xFFFFFFFC) | k for p, k in zip(parts, kinds)]
 
 
-def voter_gains(votes: np.ndarray, prior: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Log-odds that each voter adds to the hidden label 1 when it speaks up.
-
-    ``votes`` holds 1 where a voter (column) speaks up on a document (row), ``prior`` the log-odds
-    of label 1 before any vote. Expectation-maximisation estimates the accuracy of each voter and
-    the correlations between voters among documents of one label; a voter's log-odds are divided
-    by how much it overlaps with the others, so that echoes don't count twice.
+def label_posterior(votes: np.ndarray, labels: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """Probability of a hidden true label 1 for each document.
+
+    ``votes`` holds 1 where a voter (column) speaks up on a document (row), ``labels`` what the
+    annotators said (0 or 1). Expectation-maximisation estimates how often each voter speaks up on
+    documents of either true label, how often the annotators are right, and the correlations between voters
+    among documents of one label; a voter's log-odds are divided by how much it overlaps with the
+    others, so that echoes don't count twice. It starts from mild trust in the annotators.
     """
-    n, k = votes.shape
-    gains, belief = np.zeros(k), sigmoid(prior)
-    for _ in range(rounds if n else 0):
-        share = belief.mean()
-        rate1 = (belief @ votes + share) / (belief.sum() + 1)
-        rate0 = ((1 - belief) @ votes + 1 - share) / ((1 - belief).sum() + 1)
+    belief = np.where(labels == 1, 0.9, 0.1)
+    for _ in range(rounds if len(labels) else 0):
+        share, of1, of0 = belief.mean(), belief.sum() + 1, (1 - belief).sum() + 1
+        rate1, rate0 = (belief @ votes + 0.5) / of1, ((1 - belief) @ votes + 0.5) / of0
         d1, d0 = votes - rate1, votes - rate0
-        spread = ((d1 * belief[:, None]).T @ d1 + (d0 * (1 - belief)[:, None]).T @ d0) / n
+        spread = ((d1 * belief[:, None]).T @ d1 + (d0 * (1 - belief)[:, None]).T @ d0) / len(votes)
         scale = np.sqrt(np.diag(spread)) + 1e-9
         overlap = np.clip(spread / np.outer(scale, scale), 0, 1)
         np.fill_diagonal(overlap, 1)
-        gains, before = np.log(rate1 / rate0) / overlap.sum(axis=1), belief
-        belief = sigmoid(prior + votes @ gains)
+        said1, said0 = (belief @ labels + 0.5) / of1, ((1 - belief) @ labels + 0.5) / of0
+        annotators = np.where(labels == 1, np.log(said1 / said0), np.log((1 - said1) / (1 - said0)))
+        speaks, silent = (np.log(x) / overlap.sum(axis=1) for x in (rate1 / rate0, (1 - rate1) / (1 - rate0)))
+        before, belief = belief, sigmoid(np.log(share / (1 - share)) + annotators + votes @ speaks + (1 - votes) @ silent)
         if np.abs(belief - before).max() < 1e-4:
             break
-    return gains
+    return belief
 
 
 @dataclass
@@ -112,12 +113,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 8_000) ->
 
 def fit_terms(truth: np.ndarray, found: list[np.ndarray], patterns: list[list[int]],
               voters_per_kind: int = 4, least_documents: int = 3,
-              least_surprise: float = 2.0,
-              annotator_accuracy: float = 0.995) -> ToxicityModel:
-    """Fit a model to documents given by their terms and the patterns they match.
+              least_surprise: float = 2.0, voting_surprise: float = 7.0) -> ToxicityModel:
+    """Fit a model to documents given by their labels, their terms and the patterns they match.
 
-    A term enters a lexicon if at least ``least_documents`` toxic documents use it and that is
-    ``least_surprise`` standard deviations more than its use by all documents lets expect. ``annotator_accuracy`` is how often the labels themselves are right.
+    The classifier uses terms that at least ``least_documents`` documents labelled toxic hold, if that is
+    ``least_surprise`` standard deviations more than their use by all documents lets expect. Only
+    terms with a surprise of ``voting_surprise`` enter the lexicons, whose votes should seldom be wrong.
     """
     counts = [np.unique(x, return_counts=True) for x in found]
     every = np.concatenate([x for x, _ in counts] + [np.array([], np.uint32)])
@@ -125,24 +126,22 @@ def fit_terms(truth: np.ndarray, found: list[np.ndarray], patterns: list[list[in
     terms, at, uses = np.unique(every, return_inverse=True, return_counts=True)
     toxic_uses = np.bincount(at[toxic], minlength=len(terms))
     expected = uses * truth.mean() if len(truth) else uses
-    telling = (toxic_uses >= least_documents) & (toxic_uses - expected >= least_surprise * np.sqrt(expected))
-    terms = terms[telling]
+    surprise = (toxic_uses - expected) / np.sqrt(expected + 1e-9)
+    telling = (toxic_uses >= least_documents) & (surprise >= least_surprise)
+    terms, votes_too = terms[telling], surprise[telling] >= voting_surprise
 
     kept = [np.isin(x, terms) for x, _ in counts]
     entries = SparseRows.of([np.searchsorted(terms, x[k]) for (x, _), k in zip(counts, kept)],
                             [c[k] for (_, c), k in zip(counts, kept)])
     n_lexicons = (1 + len(STEMS)) * voters_per_kind
     lexicon = (terms & 3) * voters_per_kind + (terms >> 2) % voters_per_kind
-    votes = np.zeros((len(truth), n_lexicons + len(PATTERNS) + 1))
-    votes[np.repeat(np.arange(len(truth)), np.diff(entries.starts)), lexicon[entries.features]] = 1
-    votes[:, -1] = votes[:, :n_lexicons].sum(axis=1) == 0  # no lexicon speaks up
+    votes = np.zeros((len(truth), n_lexicons + len(PATTERNS)))
+    loud = votes_too[entries.features]
+    votes[np.repeat(np.arange(len(truth)), np.diff(entries.starts))[loud], lexicon[entries.features[loud]]] = 1
     for i, matched in enumerate(patterns):
         votes[i, [n_lexicons + p for p in matched]] = 1
 
-    trust = np.log(annotator_accuracy / (1 - annotator_accuracy))
-    prior = np.where(truth == 1, trust, -trust)
-    posterior = sigmoid(prior + votes @ voter_gains(votes, prior))
-    weights, bias = fit_logistic(entries, posterior, len(terms), penalty=1e-3, prior=0.1)
+    weights, bias = fit_logistic(entries, label_posterior(votes, truth), len(terms), penalty=1e-3, prior=0.1)
     return ToxicityModel({int(t): float(w) for t, w in zip(terms, weights)}, bias)
 
 

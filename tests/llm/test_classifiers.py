@@ -2,10 +2,11 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import queries
+from eventide.llm import queries, toxicity
 from eventide.llm.quality import fit_quality, passes_base_rules, quality_rules
 from eventide.llm.queries import held_out
 from eventide.llm.resampling import importance_sample, kth_largest
@@ -29,6 +30,34 @@ def test_toxicity_of_held_out_documents(labelled):
     assert n.get((0, True), 0) / n[0, False] < 0.02
 
 
+def average_precision(labels, scores):
+    hits = np.asarray(labels)[np.argsort(-np.asarray(scores), kind="stable")] == 1
+    return (np.cumsum(hits) / np.arange(1, len(hits) + 1))[hits].mean()
+
+
+def test_label_model_outweighs_wrong_labels(labelled, monkeypatch):
+    """With one label in five flipped for the test, the label model beats a fit on the labels themselves."""
+    docs, labels = labelled
+    flipped = F.when(F.xxhash64("doc_id") % 5 == 0, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    wrong = labels.where(~held_out("doc_id")).withColumn("toxic", flipped.cast("int"))
+    with_label_model = fit_toxicity(docs, wrong)
+    monkeypatch.setattr(toxicity, "label_posterior", lambda votes, truth: truth)
+    on_labels = fit_toxicity(docs, wrong)
+    rows = (docs.where(held_out("doc_id")).join(labels, "doc_id")
+            .select("toxic", toxicity_score("text", with_label_model).alias("a"), toxicity_score("text", on_labels).alias("b")).collect())
+    truth = [r.toxic for r in rows]
+    assert average_precision(truth, [r.a for r in rows]) > average_precision(truth, [r.b for r in rows])
+
+
+def test_label_posterior_finds_the_wrong_labels():
+    draw = np.random.default_rng(4)
+    truth = draw.random(4000) < 0.3
+    votes = np.stack([np.where(truth, draw.random(4000) < 0.7, draw.random(4000) < 0.02) for _ in range(4)], axis=1).astype(float)
+    votes = np.column_stack([votes, votes[:, 0]])  # the last voter echoes the first
+    labels = np.where(draw.random(4000) < 0.2, ~truth, truth).astype(float)
+    assert ((toxicity.label_posterior(votes, labels) >= 0.5) == truth).mean() > 0.97
+
+
 def test_quality_of_held_out_documents(labelled):
     docs, labels = labelled
     model = fit_quality(docs, labels.where(~held_out("doc_id")), 2_000)
