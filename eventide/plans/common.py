@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators.parsing import parse_config, parse_dated_items, parse_items
-from eventide.session import load_table
+from eventide.session import checkpointed, load_table
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
 
 ITEM_TABLE = "item_stream"
@@ -57,7 +57,7 @@ def parsed_once(df: DataFrame) -> DataFrame:
     are written once to the shared checkpoint folder (``spark.checkpoint.dir``) and every
     branch reads them from there, which also survives the loss of an executor.
     """
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def materialized(df: DataFrame) -> DataFrame:
     Without the cut each branch recomputes the running aggregates behind it, shuffles
     included. The rows go to the shared checkpoint folder once and every branch reads them.
     """
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def items_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS
 from eventide.session import checkpointed
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
 from eventide.streaming.jobs import QUARANTINE_COLUMNS
-from eventide.streaming.tables import EpochTable, SnapshotState, not_yet_in
+from eventide.streaming.tables import EpochTable, ReceivedOffsets, SnapshotState
 
 ITEM_TABLE_COLUMNS = ["partition_id", "offset_no", "broker_time", "id", "name", "ts", "event_time", "event_date"]
 DATED_TABLE_COLUMNS = ["partition_id", "offset_no", "broker_time", "id", "name", "event_time", "rounded_time", "event_date"]
@@ -32,9 +32,8 @@ REPAIRED_COLUMNS = ["partition_id", "offset_no", "broker_time", "id", "name", "e
 class IngestJob:
     """Typed landing of one feed (``kind`` = ``"items"`` or ``"dated"``), exactly once per message.
 
-    A message already landed by an earlier micro-batch (a capture copy delivered again, or a
-    replay after restart) is skipped; only landed messages of the batch's own span of broker time
-    are looked at. The event date is that of the UTC day.
+    A message already received, in this or an earlier micro-batch (a capture copy delivered again), is
+    skipped before it is parsed. The event date is that of the UTC day.
     """
 
     def __init__(self, work_dir: str, kind: str = "items"):
@@ -42,6 +41,7 @@ class IngestJob:
             raise ValueError("kind must be 'items' or 'dated'")
         self.work_dir = work_dir.rstrip("/")
         self.kind = kind
+        self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
         self.table = EpochTable(f"{self.work_dir}/table", partition_by=["event_date"])
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
         self.repaired = EpochTable(f"{self.work_dir}/repaired")
@@ -51,20 +51,13 @@ class IngestJob:
         in_calendar = day.between(-719_162, 2_932_896)  # years 1 to 9999, which any reader of dates knows
         return parsed.withColumn("event_date", F.when(in_calendar, F.date_from_unix_date(day.cast("int"))))
 
-    def _typed(self, batch: DataFrame) -> DataFrame:
-        msgs = batch.select(*MESSAGE_KEY, "broker_time", "msg_value")
-        return self._with_date(parse_items(msgs) if self.kind == "items" else parse_dated_items(msgs))
-
     def process(self, batch: DataFrame, epoch: int) -> None:
-        parsed = self._typed(batch).persist()
-        cols = ITEM_TABLE_COLUMNS if self.kind == "items" else DATED_TABLE_COLUMNS
-        good = unique_messages(parsed.filter(F.col("good")).select("topic", *cols))
-        bad = unique_messages(parsed.filter(~F.col("good")).select(*QUARANTINE_COLUMNS))
-        good = not_yet_in(good, self.table, epoch, ["partition_id", "offset_no"])
-        bad = not_yet_in(bad, self.quarantine, epoch, MESSAGE_KEY)
-        self.table.write(good.drop("topic"), epoch)
-        self.quarantine.write(bad, epoch)
-        parsed.unpersist()
+        fresh = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), epoch)
+        parsed = self._with_date(parse_items(fresh) if self.kind == "items" else parse_dated_items(fresh)).persist()
+        self.table.write(parsed.filter("good").select(*(ITEM_TABLE_COLUMNS if self.kind == "items" else DATED_TABLE_COLUMNS)), epoch)
+        self.quarantine.write(parsed.filter("NOT good").select(*QUARANTINE_COLUMNS), epoch)
+        for d in (parsed, fresh):
+            d.unpersist()
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         """Bad records that have not been repaired."""
@@ -141,13 +134,14 @@ class ConfigHistory:
 
     def __init__(self, work_dir: str):
         self.work_dir = work_dir.rstrip("/")
+        self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
         self.records = EpochTable(f"{self.work_dir}/records")
         self.history = EpochTable(f"{self.work_dir}/history")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        parsed = parse_config(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"))
-        good = unique_messages(parsed.filter(F.col("good")).select("topic", *CONFIG_COLUMNS))
-        self.records.write(not_yet_in(good, self.records, epoch, MESSAGE_KEY), epoch)
+        fresh = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), epoch)
+        self.records.write(parse_config(fresh).filter("good").select("topic", *CONFIG_COLUMNS), epoch)
+        fresh.unpersist()
         landed = self.records.read(batch.sparkSession, before_epoch=epoch + 1)
         if landed is not None:
             touched = landed.filter(F.col("epoch") == epoch).select("config_id").distinct()

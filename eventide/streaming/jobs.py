@@ -26,7 +26,7 @@ from eventide.operators.parsing import parse_config, parse_dated_items, parse_it
 from eventide.operators.quality import apply_guard
 from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS, messages
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
-from eventide.streaming.tables import EpochTable, SnapshotState, not_yet_in
+from eventide.streaming.tables import EpochTable, ReceivedOffsets, SnapshotState
 
 QUARANTINE_COLUMNS = [*MESSAGE_KEY, "broker_time", "reason", "value"]
 
@@ -111,8 +111,8 @@ class OutOfOrderSumJob:
     """5-second sums over all keys under a 2 s periodic (600 ms) watermark, late records dropped.
 
     Messages that arrived before ``launch_time`` are skipped (start from the latest position).
-    Every raw body is echoed to a raw table, which also tells copies of messages that come again
-    in a later micro-batch; bad records are quarantined. Each window is appended once, when the
+    Copies of a message count once, also if they come in a later micro-batch. Every raw body is
+    echoed to a raw table; bad records are quarantined. Each window is appended once, when the
     watermark reaches its end - 1. A tick of the watermark counts once a later tick has begun, so it
     does not matter where a micro-batch ends; :meth:`results` adds the windows that the last tick
     closes when the job ends.
@@ -133,6 +133,7 @@ class OutOfOrderSumJob:
         self.work_dir = work_dir.rstrip("/")
         self.launch_time = launch_time
         self.delay_ms, self.period_ms, self.window_ms = delay_ms, period_ms, window_ms
+        self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
         self.raw = EpochTable(f"{self.work_dir}/raw")
         self.output = EpochTable(f"{self.work_dir}/output")
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
@@ -141,7 +142,7 @@ class OutOfOrderSumJob:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        msgs = not_yet_in(messages(batch), self.raw, epoch, MESSAGE_KEY).persist()
+        msgs = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), epoch)
         self.raw.write(msgs.select(*MESSAGE_KEY, "broker_time", utf8_text("msg_value").alias("value")), epoch)
         if self.launch_time is not None:
             parsed = parse_items(msgs.filter(F.col("broker_time") >= utc_instant(self.launch_time))).persist()
@@ -260,8 +261,8 @@ class BatchedSinkJob:
     """Deliver messages to a sink in batches of exactly ``size`` per shard, in arrival order.
 
     A guard looks for ``needle`` in the bodies before the sink and quarantines those messages, or
-    fails the run with ``on_match="fail"``. A message that an earlier micro-batch delivered already
-    is known from the table of received messages and left out. Numbering continues across
+    fails the run with ``on_match="fail"``. Copies of a message, also of one that an earlier
+    micro-batch delivered, are left out. Numbering continues across
     micro-batches from per-shard counters; rows of an unfinished batch wait in state (and so
     survive a restart) until their batch fills, or until :meth:`close` flushes them. The sink is
     keyed by ``(shard, batch_no, pos)``: a replayed or re-flushed batch overwrites itself.
@@ -282,7 +283,7 @@ class BatchedSinkJob:
             raise ValueError("batch size and shard count must be positive")
         self.work_dir = work_dir.rstrip("/")
         self.size, self.shards, self.needle, self.on_match = size, shards, needle, on_match
-        self.received = EpochTable(f"{self.work_dir}/received")
+        self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
         self.sink = EpochTable(f"{self.work_dir}/sink")
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
         self.counts = SnapshotState(f"{self.work_dir}/state/counts", self.COUNTS)
@@ -291,10 +292,8 @@ class BatchedSinkJob:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        msgs = unique_messages(batch.select(*MESSAGE_KEY, "broker_time", "msg_value")).select(
-            "topic", "partition_id", "offset_no", "broker_time", utf8_text("msg_value").alias("value")
-        )
-        kept = msgs = not_yet_in(msgs, self.received, epoch, MESSAGE_KEY).persist()
+        fresh = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), epoch)
+        msgs = fresh.select(*MESSAGE_KEY, "broker_time", utf8_text("msg_value").alias("value"))
         if self.needle is not None:
             msgs, flagged = apply_guard(msgs, self.needle, self.on_match)
             self.quarantine.write(flagged.withColumn("reason", F.lit("guard")), epoch)
@@ -311,9 +310,8 @@ class BatchedSinkJob:
         self.sink.write(delivered.select(*self.SINK_COLUMNS), epoch)
         self.pending.write(j.filter(~ready).select(*self.PENDING.fieldNames()), epoch)
         self.counts.write(counts, epoch)
-        self.received.write(kept.select(*MESSAGE_KEY, "broker_time"), epoch)
         self.last_epoch = epoch
-        for d in (counts, rows, kept):
+        for d in (counts, rows, fresh):
             d.unpersist()
 
     def close(self, spark: SparkSession) -> None:

@@ -8,10 +8,10 @@ from eventide.functions.timefmt import epoch_ms, minus
 from eventide.operators.cumulative import running
 from eventide.operators.parsing import parse_items
 from eventide.operators.watermarks import BLOCKS_TOGETHER, DEFAULT_BLOCK_MS, exact_div, periodic_trace
-from eventide.plans.common import ITEM_COLUMNS, messages
+from eventide.plans.common import ITEM_COLUMNS
 from eventide.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY
 from eventide.streaming.jobs import OutOfOrderSumJob, bad_records, compact_ticks, scalar
-from eventide.streaming.tables import EpochTable, SnapshotState, not_yet_in
+from eventide.streaming.tables import EpochTable, ReceivedOffsets, SnapshotState
 
 HELD = "partition_id long, offset_no long, broker_time timestamp, id int, name string, ts long"
 
@@ -30,7 +30,7 @@ class EventTimeOrderJob:
             raise ValueError("a watermark delay cannot be negative")
         self.work_dir = work_dir.rstrip("/")
         self.delay_ms, self.period_ms = delay_ms, period_ms
-        self.received = EpochTable(f"{self.work_dir}/received")
+        self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
         self.output = EpochTable(f"{self.work_dir}/output")
         self.late = EpochTable(f"{self.work_dir}/late")
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
@@ -40,9 +40,8 @@ class EventTimeOrderJob:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        fresh = not_yet_in(messages(batch), self.received, epoch, MESSAGE_KEY)
+        fresh = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), epoch)
         parsed = parse_items(fresh).persist()
-        self.received.write(parsed.select(*MESSAGE_KEY, "broker_time"), epoch)
         self.quarantine.write(bad_records(parsed), epoch)
 
         good, earlier = parsed.filter("good").select(*ITEM_COLUMNS), self.ticks.previous(spark, epoch)
@@ -62,7 +61,7 @@ class EventTimeOrderJob:
         self.held.write(waiting.filter(~passed), epoch)
         self.released.write(waiting.agg((F.count_if(passed) + before).alias("released")), epoch)
         self.ticks.write(ticks, epoch)
-        for d in (waiting, ticks, trace, parsed):
+        for d in (waiting, ticks, trace, parsed, fresh):
             d.unpersist()
 
     @staticmethod

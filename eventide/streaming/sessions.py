@@ -10,8 +10,8 @@ from eventide.functions.timefmt import HOUR_MS, MINUTE_MS, epoch_ms
 from eventide.operators.cumulative import running
 from eventide.operators.parsing import once
 from eventide.operators.watermarks import arrival_block
-from eventide.sources.topics import MESSAGE_KEY, unique_messages
-from eventide.streaming.tables import EpochTable, SnapshotState, not_yet_in
+from eventide.sources.topics import MESSAGE_KEY
+from eventide.streaming.tables import EpochTable, ReceivedOffsets, SnapshotState
 
 SESSION = "user_id string, session_start timestamp, session_end timestamp, actions long"
 #: ``uid=`` in any case at the start of a text or after white space, up to the next white space.
@@ -60,15 +60,13 @@ class UserSessionsJob:
         if gap_ms <= 0:
             raise ValueError("the gap between sessions must be positive")
         self.work_dir, self.gap_ms = work_dir.rstrip("/"), gap_ms
-        self.received = EpochTable(f"{self.work_dir}/received")
+        self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
         self.output = EpochTable(f"{self.work_dir}/output")
         self.open = SnapshotState(f"{self.work_dir}/state/open", SESSION)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        named = with_user(batch.select(*MESSAGE_KEY, "broker_time", "msg_key", "msg_value"))
-        actions = unique_messages(named.select(*MESSAGE_KEY, "broker_time", "user_id"))
-        actions = not_yet_in(actions, self.received, epoch, MESSAGE_KEY).persist()
-        self.received.write(actions.drop("user_id"), epoch)
+        fresh = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_key", "msg_value"), epoch)
+        actions = with_user(fresh).select("broker_time", "user_id").persist()
         single = actions.filter("user_id IS NOT NULL").select(
             "user_id", F.col("broker_time").alias("session_start"), F.col("broker_time").alias("session_end"), F.lit(1).cast("long").alias("actions"))
         sessions = join_sessions(single.unionByName(self.open.previous(batch.sparkSession, epoch)), self.gap_ms).persist()
@@ -76,7 +74,7 @@ class UserSessionsJob:
         over = F.coalesce(epoch_ms("session_end") + self.gap_ms <= F.lit(now).cast("long"), F.lit(False))
         self.output.write(sessions.filter(over), epoch)
         self.open.write(sessions.filter(~over), epoch)
-        for d in (sessions, actions):
+        for d in (sessions, actions, fresh):
             d.unpersist()
 
     def results(self, spark: SparkSession, at_close: bool = True) -> DataFrame:

@@ -1,7 +1,7 @@
 """Restart-safe tables written from ``foreachBatch``.
 
 Structured Streaming replays a micro-batch with the same batch id after a failure, and runs
-batch ``k`` only after batch ``k - 1`` has committed. Two table shapes build on that:
+batch ``k`` only after batch ``k - 1`` has committed. Three shapes of state build on that:
 
 * :class:`EpochTable` - a large output appended per batch into its own ``epoch=<k>`` folder,
   overwritten when the batch is replayed, so a replay never duplicates rows. Reading can
@@ -9,6 +9,7 @@ batch ``k`` only after batch ``k - 1`` has committed. Two table shapes build on
 * :class:`SnapshotState` - small job state (watermarks, open windows, config entries, pending
   rows). Batch ``k`` reads version ``k - 1`` and writes version ``k`` whole, so a replayed
   batch recomputes the same version from the same input.
+* :class:`ReceivedOffsets` - which messages earlier batches have had, to leave out copies.
 
 Folders live below the job's work folder, which must be on shared storage.
 """
@@ -17,9 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
+from eventide.operators.cumulative import running
 from eventide.streaming.files import path_exists
 
 
@@ -52,21 +54,6 @@ class EpochTable:
         return df.withColumn("_latest", latest).filter(F.col("epoch") == F.col("_latest")).drop("_latest").dropDuplicates(list(key))
 
 
-def not_yet_in(batch: DataFrame, table: EpochTable, epoch: int, key: Sequence[str]) -> DataFrame:
-    """Messages of a micro-batch that no earlier one has put into ``table``.
-
-    Copies of a message share its broker time, so only the part of the table that lies in the
-    batch's own span of broker time is read, however long the history. Both have ``key`` and
-    broker_time.
-    """
-    landed = table.read(batch.sparkSession, before_epoch=epoch)
-    first, last = batch.agg(F.unix_micros(F.min("broker_time")), F.unix_micros(F.max("broker_time"))).first()
-    if landed is None or first is None:
-        return batch
-    near = landed.filter(F.col("broker_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
-    return batch.join(near.select(*key), list(key), "left_anti")
-
-
 class SnapshotState:
     """Small state rewritten whole once per batch, versioned by batch id."""
 
@@ -96,3 +83,48 @@ class SnapshotState:
         if top is None:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(self._version(int(top)))
+
+
+class ReceivedOffsets:
+    """The offsets received so far, as one range for each stretch without a gap.
+
+    A message that comes again, in the same micro-batch or any later one, is told by its offset
+    alone, so nothing that was landed is read. The state grows with the gaps in the topics and
+    not with their messages.
+    """
+
+    RANGES = "topic string, partition_id long, first_offset long, last_offset long"
+    PARTITION = ["topic", "partition_id"]
+    #: Offsets are compared in blocks of so many, so that a partition spreads over tasks.
+    BLOCK = 4096
+
+    def __init__(self, path: str):
+        self.ranges = SnapshotState(path, self.RANGES)
+
+    def take(self, messages: DataFrame, epoch: int) -> DataFrame:
+        """The messages of a micro-batch that come for the first time, persisted; they now count as received.
+
+        ``messages`` has topic, partition_id, offset_no and any further columns.
+        """
+        before = self.ranges.previous(messages.sparkSession, epoch)
+        received = before.select(*self.PARTITION, F.col("first_offset").alias("offset_no"), F.col("last_offset").alias("_last"), F.lit(False).alias("_message"))
+        rows = messages.withColumn("_last", F.col("offset_no")).withColumn("_message", F.lit(True)).unionByName(received, allowMissingColumns=True)
+        rows = running(rows, "_last", "max", ["offset_no", "_message"], self._block("offset_no"), "_reached", partition=self.PARTITION)
+        fresh = rows.filter("_message AND (_reached IS NULL OR _reached < offset_no)").select(*messages.columns).persist()
+
+        in_block = Window.partitionBy(*self.PARTITION, "_block").orderBy("offset_no")
+        keys = fresh.select(*self.PARTITION, "offset_no", self._block("offset_no").alias("_block"))
+        runs = keys.withColumn("_run", F.col("offset_no") - F.row_number().over(in_block)).groupBy(*self.PARTITION, "_block", "_run").agg(
+            F.min("offset_no").alias("first_offset"), F.max("offset_no").alias("last_offset")).drop("_block", "_run")
+        self.ranges.write(self._joined(runs.unionByName(before)), epoch)
+        return fresh
+
+    def _block(self, offset: str) -> Column:
+        return F.floor(F.col(offset) / self.BLOCK)
+
+    def _joined(self, ranges: DataFrame) -> DataFrame:
+        """Ranges that follow each other without a gap become one."""
+        d = running(ranges, "last_offset", "max", ["first_offset"], self._block("first_offset"), "_before", partition=self.PARTITION)
+        begins = F.when(F.coalesce(F.col("first_offset") > F.col("_before") + 1, F.lit(True)), F.col("first_offset"))
+        d = running(d, begins, "max", ["first_offset"], self._block("first_offset"), "_first", partition=self.PARTITION, exclusive=False)
+        return d.groupBy(*self.PARTITION, F.col("_first").alias("first_offset")).agg(F.max("last_offset").alias("last_offset"))
