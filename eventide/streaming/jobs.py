@@ -288,7 +288,6 @@ class BatchedSinkJob:
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
         self.counts = SnapshotState(f"{self.work_dir}/state/counts", self.COUNTS)
         self.pending = SnapshotState(f"{self.work_dir}/state/pending", self.PENDING)
-        self.last_epoch: int | None = None
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -307,21 +306,25 @@ class BatchedSinkJob:
         j = rows.withColumn("batch_no", (F.col("n") / F.lit(self.size)).cast("long")).join(F.broadcast(full_upto), "shard")
         ready = F.col("batch_no") < F.col("_full")
         delivered = j.filter(ready).withColumn("pos", F.pmod(F.col("n"), F.lit(self.size)).cast("int"))
-        self.sink.write(delivered.select(*self.SINK_COLUMNS), epoch)
+        self.deliver(delivered.select(*self.SINK_COLUMNS), epoch)
         self.pending.write(j.filter(~ready).select(*self.PENDING.fieldNames()), epoch)
         self.counts.write(counts, epoch)
-        self.last_epoch = epoch
         for d in (counts, rows, fresh):
             d.unpersist()
 
+    def deliver(self, rows: DataFrame, epoch: int, closing: bool = False) -> None:
+        """Write messages of whole batches, or when ``closing`` those of the last partial ones."""
+        self.sink.write(rows, self.CLOSE_EPOCH_BASE + epoch if closing else epoch)
+
     def close(self, spark: SparkSession) -> None:
         """Flush the last partial batch of every shard to the sink (state is kept)."""
-        pending = self.pending.latest(spark)
-        out = pending.withColumn("batch_no", (F.col("n") / F.lit(self.size)).cast("long")).withColumn(
+        last_epoch = self.pending.last_epoch(spark)
+        if last_epoch is None:  # no micro-batch has run
+            return
+        out = self.pending.latest(spark).withColumn("batch_no", (F.col("n") / F.lit(self.size)).cast("long")).withColumn(
             "pos", F.pmod(F.col("n"), F.lit(self.size)).cast("int")
         )
-        marker = self.CLOSE_EPOCH_BASE + (self.last_epoch if self.last_epoch is not None else 0)
-        self.sink.write(out.select(*self.SINK_COLUMNS), marker)
+        self.deliver(out.select(*self.SINK_COLUMNS), last_epoch, closing=True)
 
     def results(self, spark: SparkSession) -> DataFrame:
         cur = self.sink.current(spark, self.SINK_KEY)

@@ -16,6 +16,7 @@ from eventide.session import load_table, new_work_dir
 from eventide.sources.topics import read_topic_files_stream
 from eventide.streaming import ingest, jobs, native
 from eventide.streaming.consumers import ConsumerGroupJob
+from eventide.streaming.handoff import BATCH_COLUMNS, BatchWriter, FolderWriter, TransactionalSinkJob
 from eventide.streaming.ordering import EventTimeOrderJob
 from eventide.streaming.sessions import UserSessionsJob
 
@@ -83,6 +84,21 @@ def batched_sink_job(spark: SparkSession, tables_dir: str, size: int = 10, shard
     return job.results(spark)
 
 
+def two_phase_sink_job(spark: SparkSession, tables_dir: str, size: int = 10, shards: int = 1,
+                       writer: BatchWriter | None = None) -> DataFrame:
+    """Sink job that hands each batch to a writer, which shows it to readers once its transaction commits.
+
+    ``writer`` defaults to one that writes to a folder of its own. Returns what a reader of that folder
+    sees at the end, or nothing with a writer that has no ``read``.
+    """
+    work = new_work_dir(spark, "two-phase-sink-job")
+    writer = writer or FolderWriter(f"{work}/target")
+    job = TransactionalSinkJob(work, writer, size=size, shards=shards)
+    run_to_end(job, topic_stream(spark, tables_dir, ITEM_TABLE), work)
+    job.close(spark)
+    return writer.read(spark) if hasattr(writer, "read") else spark.createDataFrame([], BATCH_COLUMNS)
+
+
 def ingest_items_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item feed landed into a typed table partitioned by event date, once per message."""
     work = new_work_dir(spark, "ingest-items")

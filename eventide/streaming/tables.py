@@ -75,14 +75,14 @@ class SnapshotState:
     def write(self, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(self._version(epoch))
 
+    def last_epoch(self, spark: SparkSession) -> int | None:
+        """The batch that wrote the newest version."""
+        return spark.read.parquet(self.path).agg(F.max("v")).first()[0] if path_exists(spark, self.path) else None
+
     def latest(self, spark: SparkSession) -> DataFrame:
         """The newest version, for reading after the stream has stopped."""
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        top = spark.read.parquet(self.path).agg(F.max("v").alias("v")).first()["v"]
-        if top is None:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self._version(int(top)))
+        top = self.last_epoch(spark)
+        return spark.createDataFrame([], self.schema) if top is None else spark.read.schema(self.schema).parquet(self._version(int(top)))
 
 
 class ReceivedOffsets:

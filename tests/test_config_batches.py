@@ -139,3 +139,20 @@ def test_key_variants_on_built_rows(spark):
         "7": (3, 4, [(" 7 ", "a"), ("007", "b"), ("7", "a")], True),
         "0": (3, 3, [("0", None), ("0 ", "y"), ("000", None)], True),
     }
+
+
+def test_entries_of_several_config_topics(spark):
+    from datetime import datetime
+
+    from eventide.operators import config as cfg
+
+    at = lambda second: datetime(2026, 2, 3, 0, 0, second)
+    # Made-up entries of two topics, and actions before, between and after them.
+    entries = spark.createDataFrame([("a", "x", 0, at(5), 0, "t1", 0), ("b", "y", 0, at(7), 0, "t2", 0), ("c", None, 1, at(9), 0, "t2", 0)],
+                                    "config_id string, config_name string, first_offset long, first_time timestamp, first_partition long, topic string, ignored long")
+    actions = spark.createDataFrame([("act", 0, i, at(s), f"v{i}") for i, s in enumerate((1, 6, 7, 30))],
+                                    "topic string, partition_id long, offset_no long, broker_time timestamp, action_value string")
+    seen = {r.offset_no: r.config for r in cfg.events_with_config_map(actions, entries).collect()}
+    assert seen == {0: {}, 1: {"a": "x"}, 2: {"a": "x"}, 3: {"a": "x", "b": "y", "c": None}}
+    assert cfg.events_with_config_pairs(actions, entries).count() == 1 + 1 + 1 + 3
+    assert cfg.events_with_config_pairs(actions, entries.where("false")).count() == 4
