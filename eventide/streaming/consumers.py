@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from eventide.functions.timefmt import utc_instant
 from eventide.session import checkpointed
 from eventide.sources.offsets import POSITION_KEY, latest_positions
 from eventide.sources.topics import unique_messages
@@ -57,7 +58,31 @@ class ConsumerGroupJob:
             *POSITION_KEY, "start_offset", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
             F.coalesce("end", "position").alias("committed_offset")))
 
+        self._commit(outcome.filter("messages > 0"), commits, number)
+        return outcome
+
+    def _commit(self, positions: DataFrame, commits: DataFrame, number: int) -> None:
+        """Add ``positions`` to the history, later than all earlier commits of their groups."""
         last = commits.groupBy("group_id").agg(F.max("commit_time").alias("last"))
         later = F.greatest(F.current_timestamp(), F.col("last") + F.expr("INTERVAL 1 MILLISECOND"))
-        self.commits.write(outcome.filter("messages > 0").join(last, "group_id").withColumn("commit_time", later).select(*COMMIT_COLUMNS), number)
+        self.commits.write(positions.join(last, "group_id").withColumn("commit_time", later).select(*COMMIT_COLUMNS), number)
+
+    def reset_to_time(self, messages: DataFrame, to_time) -> DataFrame:
+        """Set all groups to the first messages that arrived at ``to_time`` or later.
+
+        Returns group_id, topic, partition_id, old_offset, new_offset, and how many of ``messages``
+        will be read again or skipped, for each committed partition that holds a message. A
+        partition without later messages is set to its end. Positions that change are committed.
+        """
+        commits = checkpointed(self.all_commits())
+        own = self.commits.read(messages.sparkSession)
+        number = 0 if own is None else (own.agg(F.max("epoch")).first()[0] + 1)
+        arrived = unique_messages(messages.select("topic", "partition_id", "offset_no", "broker_time"))
+        starts = arrived.groupBy("topic", "partition_id").agg(F.coalesce(
+            F.min(F.when(F.col("broker_time") >= utc_instant(to_time), F.col("offset_no"))), F.max("offset_no") + 1).alias("new_offset"))
+        moves = latest_positions(commits).select(*POSITION_KEY, F.col("committed_offset").alias("old_offset")).join(starts, ["topic", "partition_id"])
+        passed = lambda begin, end: F.count_if((F.col("offset_no") >= F.col(begin)) & (F.col("offset_no") < F.col(end)))
+        outcome = checkpointed(arrived.join(moves, ["topic", "partition_id"]).groupBy(*POSITION_KEY, "old_offset", "new_offset").agg(
+            passed("new_offset", "old_offset").alias("reread"), passed("old_offset", "new_offset").alias("skipped")))
+        self._commit(outcome.filter("old_offset != new_offset").withColumnRenamed("new_offset", "committed_offset"), commits, number)
         return outcome

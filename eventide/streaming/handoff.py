@@ -74,7 +74,8 @@ def hand_over(batches: DataFrame, writer: BatchWriter, transaction: int) -> None
         def writer(self, schema: Any, overwrite: bool) -> DataSourceWriter:
             return TransactionWriter()
 
-    batches.sparkSession.dataSource.register(BatchTarget)
+    for session in (batches.sparkSession, SparkSession.active()):  # after a stream has run, they can differ
+        session.dataSource.register(BatchTarget)
     ordered = batches.select("shard", "batch_no", "values").repartitionByRange("shard", "batch_no").sortWithinPartitions("shard", "batch_no")
     ordered.write.format(BatchTarget.name()).mode("append").save()
 

@@ -24,7 +24,7 @@ from eventide.functions.timefmt import HOUR_MS, epoch_ms, from_epoch_ms, minus,
 from eventide.operators import batching, config as cfg, lateness, watermarks
 from eventide.operators.parsing import parse_config, parse_dated_items, parse_items
 from eventide.operators.quality import apply_guard
-from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS, messages
+from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
 from eventide.streaming.tables import EpochTable, ReceivedOffsets, SnapshotState
 
@@ -55,18 +55,20 @@ class HourlyMaxJob:
     """Hourly maximum per name over rounded times, zero-delay watermark, late records dropped.
 
     Output rows: ``name, window_start, window_end, max_id, line``, appended once per window
-    when the watermark closes it. Bad records go to a quarantine table with body and reason.
+    when the watermark closes it. Windows that no later record has closed wait in state, where
+    :meth:`unclosed` shows them. Bad records go to a quarantine table with body and reason.
     """
 
     WATERMARK = StructType([StructField("wm", LongType())])
     OPEN = StructType([
         StructField("name", StringType()), StructField("window_start", TimestampType()),
-        StructField("kept_max", LongType()),
+        StructField("kept_max", LongType()), StructField("records", LongType()),
     ])
 
     def __init__(self, work_dir: str, clock: str = "24h"):
         self.work_dir = work_dir.rstrip("/")
         self.clock = clock
+        self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
         self.output = EpochTable(f"{self.work_dir}/output")
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
         self.wm_state = SnapshotState(f"{self.work_dir}/state/watermark", self.WATERMARK)
@@ -74,16 +76,17 @@ class HourlyMaxJob:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_dated_items(messages(batch), clock=self.clock).persist()
-        self.quarantine.write(bad_records(parsed), epoch)
+        fresh = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), epoch)
+        parsed = parse_dated_items(fresh, clock=self.clock).persist()
+        self.quarantine.write(parsed.filter("NOT good").select(*QUARANTINE_COLUMNS), epoch)
         good = parsed.filter(F.col("good")).select("topic", *DATED_COLUMNS)
         carry = scalar(self.wm_state.previous(spark, epoch), "wm")
         trace = watermarks.rounded_trace(good, carry_ms=carry)
         kept = trace.filter(~F.col("late")).groupBy("name", "window_start").agg(
-            F.max("id").cast("long").alias("kept_max")
+            F.max("id").cast("long").alias("kept_max"), F.count("*").alias("records")
         )
         merged = self.open_state.previous(spark, epoch).unionByName(kept).groupBy("name", "window_start").agg(
-            F.max("kept_max").alias("kept_max")
+            F.max("kept_max").alias("kept_max"), F.sum("records").alias("records")
         ).persist()
         batch_max = scalar(good.agg(F.max(epoch_ms(F.col("rounded_time"))).alias("m")), "m")
         wm = max([v for v in (carry, batch_max) if v is not None], default=None)
@@ -96,8 +99,13 @@ class HourlyMaxJob:
         self.output.write(emitted, epoch)
         self.open_state.write(merged.filter(~closed), epoch)
         self.wm_state.write(spark.createDataFrame([(wm,)], self.WATERMARK), epoch)
-        merged.unpersist()
-        parsed.unpersist()
+        for d in (merged, parsed, fresh):
+            d.unpersist()
+
+    def unclosed(self, spark: SparkSession) -> DataFrame:
+        """Windows that the job still holds: name, window_start, window_end, max_id and records. Nothing changes by reading."""
+        return self.open_state.latest(spark).select(
+            "name", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), F.col("kept_max").alias("max_id"), "records")
 
     def results(self, spark: SparkSession) -> DataFrame:
         out = self.output.read(spark)

@@ -7,7 +7,8 @@ and drops stragglers one micro-batch later than a per-record watermark would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.text import utf8_text
 from eventide.operators import config as cfg
@@ -17,13 +18,16 @@ from eventide.sources.topics import MESSAGE_KEY, unique_messages
 from eventide.streaming.tables import EpochTable, SnapshotState
 
 
-def native_window_sums(messages: DataFrame, delay: str = "2 seconds", window: str = "5 seconds") -> DataFrame:
+def native_window_sums(messages: DataFrame, delay: str = "2 seconds", window: str = "5 seconds", observed: str | None = None) -> DataFrame:
     """Streaming 5-second sums with the engine watermark, for ``outputMode("append")``.
 
-    Capture copies are dropped within the watermark (they share event time and position).
+    Capture copies are dropped within the watermark (they share event time and position). With a
+    name in ``observed``, the stream's progress reports good and bad records under it.
     """
-    good = parse_items(messages.select(*MESSAGE_KEY, "broker_time", "msg_value")).filter(F.col("good"))
-    good = good.select(*MESSAGE_KEY, "id", "event_time").withWatermark("event_time", delay)
+    parsed = parse_items(messages.select(*MESSAGE_KEY, "broker_time", "msg_value"))
+    if observed:
+        parsed = parsed.observe(observed, F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    good = parsed.filter(F.col("good")).select(*MESSAGE_KEY, "id", "event_time").withWatermark("event_time", delay)
     good = good.dropDuplicatesWithinWatermark(MESSAGE_KEY)
     agg = good.groupBy(F.window("event_time", window)).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("id").cast("long")).alias("sum_id")
@@ -33,6 +37,24 @@ def native_window_sums(messages: DataFrame, delay: str = "2 seconds", window: st
     )
 
 
+def batch_metrics(query: StreamingQuery, observed: str) -> DataFrame:
+    """One row per micro-batch that a query over ``native_window_sums`` has reported lately.
+
+    Returns batch_id, started, input_rows, good, bad, copies (dropped as such), late (dropped by the
+    watermark, in the removal of copies or in the sums), windows_open and watermark. Spark keeps the latest
+    ``spark.sql.streaming.numRecentProgressUpdates`` reports.
+    """
+    rows = []
+    for p in query.recentProgress:
+        seen, states = p.observedMetrics.get(observed), p.stateOperators
+        copies = sum(int(s.customMetrics.get("numDroppedDuplicateRows", 0)) for s in states)
+        sums = [s.numRowsTotal for s in states if s.operatorName == "stateStoreSave"]
+        rows.append((p.batchId, p.timestamp, p.numInputRows, seen.good if seen else 0, seen.bad if seen else 0, copies,
+                     sum(s.numRowsDroppedByWatermark for s in states), sum(sums), p.eventTime.get("watermark")))
+    found = SparkSession.active().createDataFrame(rows, "batch_id long, started string, input_rows long, good long, bad long, copies long, late long, windows_open long, watermark string")
+    return found.withColumn("started", F.to_timestamp("started")).withColumn("watermark", F.to_timestamp("watermark"))
+
+
 def native_hourly_max(messages: DataFrame) -> DataFrame:
     """Streaming hourly maxima over rounded times with a zero-delay engine watermark.
 

@@ -17,9 +17,12 @@ from eventide.sources.topics import read_topic_files_stream
 from eventide.streaming import ingest, jobs, native
 from eventide.streaming.consumers import ConsumerGroupJob
 from eventide.streaming.handoff import BATCH_COLUMNS, BatchWriter, FolderWriter, TransactionalSinkJob
+from eventide.streaming.lookup import DimensionLookupJob
 from eventide.streaming.ordering import EventTimeOrderJob
+from eventide.streaming.rollup import HourlyRollupJob
 from eventide.streaming.sessions import UserSessionsJob
 
+RESET_TO = "2026-02-04 00:00:00"
 BACKFILL_FROM = "2026-02-03 00:00:00"
 BACKFILL_TO = "2026-02-03 12:00:00"
 
@@ -59,6 +62,14 @@ def hourly_max_job_12h_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return hourly_max_job(spark, tables_dir, clock="12h")
 
 
+def unclosed_hour_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the hourly job still holds when it stops: maxima of hours that no later record has closed."""
+    work = new_work_dir(spark, "unclosed-hours")
+    job = jobs.HourlyMaxJob(work)
+    run_to_end(job, topic_stream(spark, tables_dir, DATED_TABLE), work)
+    return job.unclosed(spark)
+
+
 def out_of_order_sum_job(spark: SparkSession, tables_dir: str, launch_time=None) -> DataFrame:
     """Out-of-order job as a stream: closed 5-second sums under the periodic watermark."""
     work = new_work_dir(spark, "out-of-order-sum-job")
@@ -67,6 +78,14 @@ def out_of_order_sum_job(spark: SparkSession, tables_dir: str, launch_time=None)
     return job.results(spark)
 
 
+def hourly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and peak of the 5-second sums of each hour that is over, from the stream that computes the sums."""
+    work = new_work_dir(spark, "hourly-rollup-job")
+    job = HourlyRollupJob(work)
+    run_to_end(job, topic_stream(spark, tables_dir, ITEM_TABLE), work)
+    return job.hourly_results(spark)
+
+
 def config_broadcast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Config job as a stream over both feeds: each action with every entry visible to it."""
     work = new_work_dir(spark, "config-broadcast-job")
@@ -161,6 +180,20 @@ def consumer_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.run(all_stream_tables(spark, tables_dir, ["topic", "partition_id", "offset_no", "broker_time", "msg_key", "msg_value"]))
 
 
+def group_time_reset_job(spark: SparkSession, tables_dir: str, to_time: str = RESET_TO) -> DataFrame:
+    """All consumer groups set to a point in time, with what each will read again or skip."""
+    job = ConsumerGroupJob(new_work_dir(spark, "group-reset"), load_table(spark, tables_dir, OFFSETS_TABLE))
+    return job.reset_to_time(all_stream_tables(spark, tables_dir, ["topic", "partition_id", "offset_no", "broker_time"]), to_time)
+
+
+def dimension_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User actions with the segment, nation and region of the customer behind them."""
+    work = new_work_dir(spark, "dimension-lookup")
+    job = DimensionLookupJob(work, *(load_table(spark, tables_dir, t) for t in ("customer", "nation", "region")))
+    run_to_end(job, topic_stream(spark, tables_dir, ACTION_TABLE), work)
+    return job.results(spark)
+
+
 def merge_hourly_max_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly-maximum results table upserted after every micro-batch."""
     work = new_work_dir(spark, "merge-hourly-max")
@@ -187,6 +220,16 @@ def native_watermark_window_sums(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(f"{work}/output")
 
 
+def stream_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good, bad, repeated and late records of each micro-batch of the 5-second sums, to watch a running job."""
+    work = new_work_dir(spark, "batch-metrics")
+    sums = native.native_window_sums(topic_stream(spark, tables_dir, ITEM_TABLE), observed="records")
+    q = (sums.writeStream.outputMode("append").format("parquet").option("path", f"{work}/output")
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return native.batch_metrics(q, "records")
+
+
 def hourly_max_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly maxima in update mode with a zero-delay engine watermark; every update kept."""
     work = new_work_dir(spark, "hourly-max-updates")
