@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from eventide.functions.text import utf8_text
 from eventide.functions.timefmt import HOUR_MS, epoch_ms, from_epoch_ms, minus, result_line, utc_instant, wrap_int32
-from eventide.operators import batching, config as cfg, lateness, watermarks
+from eventide.operators import batching, config as cfg, watermarks
 from eventide.operators.parsing import parse_config, parse_dated_items, parse_items
 from eventide.operators.quality import apply_guard
 from eventide.plans.common import CONFIG_COLUMNS, DATED_COLUMNS, ITEM_COLUMNS

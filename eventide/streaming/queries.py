@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.functions.timefmt import HOUR_MS
 from eventide.plans.common import ACTION_TABLE, CONFIG_TABLE, DATED_TABLE, ITEM_TABLE, OFFSETS_TABLE, all_stream_tables
 from eventide.session import load_table, new_work_dir
 from eventide.sources.topics import read_topic_files_stream
