@@ -284,7 +284,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
         return pa.array(blocks.begins[cells] + part.astype(np.int64), pa.int32())
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    sent = queries.mapInArrow(_send_queries(index, blocks, dims, enough), f"block int, vec_id long, embedding {queries.schema['embedding'].dataType.simpleString()}, walk binary")
+    # A walk takes far longer than its few bytes suggest, so queries are dealt out by number.
+    sent = queries.repartition(queries.count() // 500 + 1).mapInArrow(_send_queries(index, blocks, dims, enough), f"block int, vec_id long, embedding {queries.schema['embedding'].dataType.simpleString()}, walk binary")
     held = vectors.select(block_of("embedding", "vec_id").alias("block"), "vec_id", "embedding", F.lit(None).cast("binary").alias("walk"))
     together = held.union(sent.withColumn("embedding", F.col("embedding").cast(kind))).withColumn("asks", F.col("walk").isNotNull())
     found = (together.repartitionById(blocks.count, "block").sortWithinPartitions("asks")
