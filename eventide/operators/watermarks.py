@@ -8,6 +8,8 @@ the arrival order is ``(broker_time, partition_id, offset_no)``. Three generator
 * punctuated: after every record, ``max(0, largest earlier ts - delay_ms)`` (null for the first);
 * zero delay: the largest earlier rounded time, across all keys (hourly feed).
 
+The periodic one can also follow the slowest of several partitions instead of the fastest.
+
 A record is late when its window is already closed: ``window_start + width - 1 <= watermark``.
 A record merely behind the watermark still counts while its window is open.
 """
@@ -72,6 +74,36 @@ def periodic_trace(
     )
 
 
+def slowest_partition_trace(
+    items: DataFrame, delay_ms: int = 2000, period_ms: int = 600, window_ms: int = 5000, idle_ms: int = 60_000
+) -> DataFrame:
+    """Per record: the periodic watermark that the slowest active partition sets, and whether it saves the record.
+
+    A partition's own time is its largest ``ts`` of earlier ticks. It is active until ``idle_ms`` have passed
+    since its last record, so that a silent partition doesn't hold the others back. The smallest own time of
+    the active partitions makes the watermark, which never falls. ``saved`` marks records that are late
+    when all partitions are taken as one (:func:`periodic_trace`), but not here.
+
+    Own times are laid out per tick and partition for the ticks in which the partition is active. That table is
+    bounded by the time span and the number of partitions, whatever the number of records.
+    """
+    partition = ["topic", "partition_id"]
+    d = periodic_trace(items, delay_ms, period_ms, window_ms).withColumnRenamed("late", "_late_as_one").drop("watermark_before")
+    cells = d.groupBy(*partition, "tick").agg(F.max("ts").alias("_tmax"), F.max(epoch_ms(F.col("broker_time"))).alias("_last"))
+    block = exact_div(F.col("tick"), 4096)
+    own = running(cells, "_tmax", "max", ["tick"], block, "_own", partition=partition, exclusive=False)
+    own = running(own, "tick", "min", ["tick"], block, "_next", partition=partition, descending=True)
+    until = F.least(F.col("_next"), exact_div(F.col("_last") + (idle_ms - 1), period_ms))
+    active = own.withColumn("_until", until).filter(F.col("_until") > F.col("tick")).select(
+        F.explode(F.sequence(F.col("tick") + 1, F.col("_until"))).alias("tick"), "_own")
+    # Ticks in which no partition is active keep the level reached before.
+    levels = active.unionByName(cells.select("tick", F.lit(None).cast("long").alias("_own"))).groupBy("tick").agg(F.min("_own").alias("_level"))
+    reached = running(levels, "_level", "max", ["tick"], block, "_reached", exclusive=False)
+    out = d.join(reached.select("tick", minus(F.col("_reached"), delay_ms).alias("watermark_before")), "tick", "left")
+    late = late_flag(F.col("window_start"), window_ms, F.col("watermark_before"))
+    return out.withColumn("late", late).withColumn("saved", F.col("_late_as_one") & ~F.col("late")).drop("_late_as_one")
+
+
 def punctuated_trace(
     items: DataFrame, delay_ms: int = 2000, window_ms: int = 5000, block_ms: int = DEFAULT_BLOCK_MS
 ) -> DataFrame:

@@ -29,6 +29,13 @@ def periodic_watermark_trace(spark: SparkSession, tables_dir: str, delay_ms: int
     return periodic_trace(spark, tables_dir, delay_ms, period_ms, window_ms).select(*TRACE_COLUMNS)
 
 
+def partition_watermark_trace(spark: SparkSession, tables_dir: str, delay_ms: int = 2000, period_ms: int = 600,
+                              window_ms: int = 5000, idle_ms: int = 60_000) -> DataFrame:
+    """Per item record: the watermark when the slowest active partition sets it, and whether that saves the record."""
+    t = watermarks.slowest_partition_trace(_items_after(spark, tables_dir), delay_ms, period_ms, window_ms, idle_ms)
+    return t.select("partition_id", "offset_no", "watermark_before", "window_start", "late", "saved")
+
+
 def punctuated_watermark_trace(spark: SparkSession, tables_dir: str, delay_ms: int = 2000, window_ms: int = 5000) -> DataFrame:
     """Per item record: the per-record watermark it meets, its window and lateness."""
     t = watermarks.punctuated_trace(parsed_once(good_items(items_table(spark, tables_dir))), delay_ms, window_ms)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 import brute
+from eventide.operators.watermarks import slowest_partition_trace
 from eventide.plans import watermarks as W, windows
 
 
@@ -32,6 +33,46 @@ def test_periodic_trace(spark, small_dir, items):
     assert got == want
 
 
+def slowest_partition(rows, idle_ms, delay_ms=2000, period_ms=600):
+    """Watermark per tick by going through every tick in turn."""
+    waiting, own, last = sorted(rows, key=lambda r: r["bt"]), {}, {}
+    reached, at, i = None, {}, 0
+    for k in range(waiting[0]["bt"] // period_ms, waiting[-1]["bt"] // period_ms + 1):
+        while i < len(waiting) and waiting[i]["bt"] // period_ms < k:
+            r = waiting[i]
+            p = r["partition_id"]
+            own[p] = max(own.get(p, r["ts"]), r["ts"])
+            last[p] = max(last.get(p, r["bt"]), r["bt"])
+            i += 1
+        active = [own[p] for p in own if last[p] > k * period_ms - idle_ms]
+        if active:
+            reached = max(min(active) - delay_ms, min(active) - delay_ms if reached is None else reached)
+        at[k] = reached
+    return at
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("idle_ms", [60_000, 500, 3_600_000])
+def test_slowest_partition_trace(spark, request, which, idle_ms):
+    folder = request.getfixturevalue(which)
+    rows = brute.periodic(brute.good_item_rows(folder))
+    at = slowest_partition(rows, idle_ms)
+    want = {}
+    for r in rows:
+        wm = at[r["bt"] // 600]
+        late = wm is not None and r["ws"] + 4999 <= wm
+        assert r["late"] or not late
+        want[r["partition_id"], r["offset_no"]] = (wm, r["ws"], late, r["late"] and not late)
+    got = {(r.partition_id, r.offset_no): (r.watermark_before, r.window_start, r.late, r.saved)
+           for r in W.partition_watermark_trace(spark, folder, idle_ms=idle_ms).collect()}
+    assert got == want
+
+
+def test_slowest_partition_of_no_records(spark):
+    none = spark.createDataFrame([], "topic string, partition_id long, offset_no long, broker_time timestamp, ts long")
+    assert slowest_partition_trace(none).count() == 0
+
+
 def test_punctuated_trace(spark, small_dir, items):
     want = {(r["partition_id"], r["offset_no"]): (r["wm"], r["ws"], r["late"]) for r in brute.punctuated(items)}
     got = {(r.partition_id, r.offset_no): (r.watermark_before, r.window_start, r.late)
