@@ -15,6 +15,7 @@ from eventide.session import load_table, new_work_dir
 from eventide.sources.topics import read_topic_files_stream
 from eventide.streaming import ingest, jobs, native
 from eventide.streaming.consumers import ConsumerGroupJob
+from eventide.streaming.funnel import PurchaseFunnelJob
 from eventide.streaming.handoff import BATCH_COLUMNS, BatchWriter, FolderWriter, TransactionalSinkJob
 from eventide.streaming.lookup import DimensionLookupJob
 from eventide.streaming.ordering import EventTimeOrderJob
@@ -165,6 +166,14 @@ def user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.results(spark)
 
 
+def purchase_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the visits that go on from viewing to the cart and to a purchase."""
+    work = new_work_dir(spark, "purchase-funnel")
+    job = PurchaseFunnelJob(work)
+    run_to_end(job, topic_stream(spark, tables_dir, ACTION_TABLE), work)
+    return job.funnel(spark)
+
+
 def repair_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly-feed records whose date is sound but written in another form, moved to the typed table."""
     work = new_work_dir(spark, "repair-quarantine")

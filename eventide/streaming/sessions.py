@@ -14,8 +14,9 @@ from eventide.sources.topics import MESSAGE_KEY
 from eventide.streaming.tables import EpochTable, ReceivedOffsets, SnapshotState
 
 SESSION = "user_id string, session_start timestamp, session_end timestamp, actions long"
-#: ``uid=`` in any case at the start of a text or after white space, up to the next white space.
+#: ``uid=`` or ``act=`` in any case at the start of a text or after white space, up to the next white space.
 UID_IN_TEXT = r"(?:^|\s)[uU][iI][dD]=(\S*)"
+ACT_IN_TEXT = r"(?:^|\s)[aA][cC][tT]=(\S*)"
 
 
 def _user_name(text: Column) -> Column:
@@ -27,10 +28,21 @@ def with_user(actions: DataFrame) -> DataFrame:
     """Add ``user_id``: the key of a message or, without one, the ``uid`` that its body names."""
     d = once(actions, {"_user": _user_name(utf8_text("msg_key")), "_body": utf8_text("msg_value")})
     d = once(d, {"_obj": F.when(F.col("_user").isNull(), J.json_object(F.col("_body")))})
-    uid = J.field(F.col("_obj"), "uid")
-    in_object = F.when(J.kind(uid) == "STRING", F.variant_get(uid, "$", "string"))
-    named = F.when(F.col("_obj").isNotNull(), in_object).otherwise(F.regexp_extract("_body", UID_IN_TEXT, 1))
-    return d.withColumn("user_id", F.coalesce("_user", _user_name(named))).drop("_user", "_body", "_obj")
+    return d.withColumn("user_id", F.coalesce("_user", _user_name(_named_in_body("uid", UID_IN_TEXT)))).drop("_user", "_body", "_obj")
+
+
+def with_act(actions: DataFrame) -> DataFrame:
+    """Add ``act``: what the user did, in lower case, as the body names it; null or empty if it doesn't."""
+    d = once(actions, {"_body": utf8_text("msg_value")})
+    d = once(d, {"_obj": J.json_object(F.col("_body"))})
+    return d.withColumn("act", F.lower(_named_in_body("act", ACT_IN_TEXT))).drop("_body", "_obj")
+
+
+def _named_in_body(name: str, in_text: str) -> Column:
+    """The text field ``name`` of a body that is a JSON object, or what ``in_text`` finds in any other."""
+    value = J.field(F.col("_obj"), name)
+    in_object = F.when(J.kind(value) == "STRING", F.variant_get(value, "$", "string"))
+    return F.when(F.col("_obj").isNotNull(), in_object).otherwise(F.regexp_extract("_body", in_text, 1))
 
 
 def join_sessions(parts: DataFrame, gap_ms: int) -> DataFrame:
@@ -66,7 +78,7 @@ class UserSessionsJob:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         fresh = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_key", "msg_value"), epoch)
-        actions = with_user(fresh).select("broker_time", "user_id").persist()
+        actions = self.read_actions(fresh).persist()
         single = actions.filter("user_id IS NOT NULL").select(
             "user_id", F.col("broker_time").alias("session_start"), F.col("broker_time").alias("session_end"), F.lit(1).cast("long").alias("actions"))
         sessions = join_sessions(single.unionByName(self.open.previous(batch.sparkSession, epoch)), self.gap_ms).persist()
@@ -74,9 +86,17 @@ class UserSessionsJob:
         over = F.coalesce(epoch_ms("session_end") + self.gap_ms <= F.lit(now).cast("long"), F.lit(False))
         self.output.write(sessions.filter(over), epoch)
         self.open.write(sessions.filter(~over), epoch)
+        self.follow(actions, sessions.withColumn("over", over), epoch)
         for d in (sessions, actions, fresh):
             d.unpersist()
 
+    def read_actions(self, messages: DataFrame) -> DataFrame:
+        """The columns of each action that the job uses, ``broker_time`` and ``user_id`` among them."""
+        return with_user(messages).select("broker_time", "user_id")
+
+    def follow(self, actions: DataFrame, sessions: DataFrame, epoch: int) -> None:
+        """For jobs that look into sessions: called with the actions of a micro-batch and all sessions that were open in it."""
+
     def results(self, spark: SparkSession, at_close: bool = True) -> DataFrame:
         """Finished sessions; ``at_close`` adds those that the end of the feed leaves open."""
         rest = self.open.latest(spark) if at_close else spark.createDataFrame([], SESSION)

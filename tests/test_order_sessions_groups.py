@@ -19,6 +19,7 @@ from eventide.session import load_table, new_work_dir
 from eventide.sources.topics import TOPIC_SCHEMA
 from eventide.streaming import ingest, queries
 from eventide.streaming.consumers import ConsumerGroupJob
+from eventide.streaming.funnel import PurchaseFunnelJob
 from eventide.streaming.ordering import EventTimeOrderJob
 from eventide.streaming.sessions import UserSessionsJob
 
@@ -84,6 +85,46 @@ def test_sessions(spark, request, which):
         assert sorted(map(tuple, got.select(*columns).collect())) == sorted(want)
 
 
+def act(body):
+    body = brute.text(body) or ""
+    obj = brute.load_object(body)
+    if obj is not None:
+        return obj["act"].lower() if isinstance(obj.get("act"), str) else None
+    found = re.search(r"(?:^|\s)act=(\S*)", body, re.IGNORECASE | re.ASCII)
+    return found and found[1].lower()
+
+
+class FunnelInOneCall(PurchaseFunnelJob):
+    def results(self, spark, at_close=True):
+        return self.funnel(spark)
+
+
+@both_folders
+def test_purchase_funnel(spark, request, which):
+    folder = request.getfixturevalue(which)
+    actions = defaultdict(list)
+    for r in brute.unique_rows(pd.read_parquet(f"{folder}/action_stream.parquet")).itertuples():
+        actions[user(r.msg_key, r.msg_value)].append((brute.ms(r.broker_time), r.partition_id, r.offset_no, act(r.msg_value)))
+    actions.pop(None, None)
+    days = defaultdict(lambda: [0, 0, 0, 0])
+    for of_user in actions.values():
+        before = None
+        for at, _, _, what in sorted(of_user, key=lambda a: a[:3]):
+            if before is None or at - before >= 1_800_000:
+                day, stage = dt.datetime.fromtimestamp(at / 1000, UTC).date(), 0
+                days[day][0] += 1
+            if stage < 3 and what == ("view", "cart", "purchase")[stage]:
+                stage += 1
+                days[day][stage] += 1
+            before = at
+    want = sorted((day, *n) for day, n in days.items())
+    assert all(n[3] > 0 for n in want)
+    assert sorted(map(tuple, queries.purchase_funnel_job(spark, folder).collect())) == want
+    if which == "small_dir":
+        work = new_work_dir(spark, "test-funnel")
+        assert sorted(map(tuple, in_parts(spark, load_table(spark, folder, "action_stream"), lambda: FunnelInOneCall(work)).collect())) == want
+
+
 @both_folders
 def test_consumer_groups(spark, request, which):
     folder = request.getfixturevalue(which)
