@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from eventide.functions.timefmt import HOUR_MS, epoch_ms, floor_ms, from_epoch_ms
+from eventide.functions.timefmt import HOUR_MS, MINUTE_MS, epoch_ms, floor_ms, from_epoch_ms
 from eventide.operators import config as cfg
 from eventide.operators.parsing import parse_config, parse_dated_items, parse_items
-from eventide.operators.watermarks import exact_div
+from eventide.operators.watermarks import arrival_block, exact_div
 from eventide.plans.common import CONFIG_COLUMNS
 from eventide.session import checkpointed
 from eventide.sources.topics import MESSAGE_KEY, unique_messages
@@ -124,10 +124,11 @@ class FirstWinsConfigTable:
 class ConfigHistory:
     """Every setting that a config key has had, with the period in which it stood.
 
-    Good records are landed once per message. A micro-batch closes the standing version of the keys
-    that it touches and adds their new ones by writing those keys' history anew, so that the
-    outcome does not depend on how the feed was cut into micro-batches. Readers take the latest
-    history of each key.
+    Good records are landed once per message, by the hour in which they arrived, and each key's records of
+    an hour are summed up as runs of the same name. A micro-batch sums up anew only the hours and keys that
+    it touches. From the runs of all hours it then closes the standing version of these keys and adds
+    their new ones. The outcome does not depend on how the feed was cut into micro-batches. Readers take the
+    latest history of each key.
     """
 
     COLUMNS = ["config_id", "version", "config_name", "valid_from", "valid_to", "records"]
@@ -135,24 +136,39 @@ class ConfigHistory:
     def __init__(self, work_dir: str):
         self.work_dir = work_dir.rstrip("/")
         self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
-        self.records = EpochTable(f"{self.work_dir}/records")
+        self.records = EpochTable(f"{self.work_dir}/records", partition_by=["hour"])
+        self.runs = EpochTable(f"{self.work_dir}/runs")
         self.history = EpochTable(f"{self.work_dir}/history")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
         fresh = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), epoch)
-        self.records.write(parse_config(fresh).filter("good").select("topic", *CONFIG_COLUMNS), epoch)
+        good = parse_config(fresh).filter("good").select("topic", *CONFIG_COLUMNS)
+        self.records.write(good.withColumn("hour", arrival_block(HOUR_MS)), epoch)
         fresh.unpersist()
-        landed = self.records.read(batch.sparkSession, before_epoch=epoch + 1)
-        if landed is not None:
-            touched = landed.filter(F.col("epoch") == epoch).select("config_id").distinct()
-            self.history.write(cfg.versions(landed.join(touched, "config_id", "left_semi")), epoch)
+        landed = self.records.read(spark, before_epoch=epoch + 1)
+        if landed is None:
+            return
+        touched = landed.filter(F.col("epoch") == epoch).select("config_id", "hour").distinct().persist()
+        hours = [r.hour for r in touched.select("hour").distinct().collect()]  # folders to read, no more than the feed has hours
+        again = landed.filter(F.col("hour").isin(hours)).join(touched, ["config_id", "hour"], "left_semi")
+        self.runs.write(cfg.runs(again.withColumn("records", F.lit(1)), ["config_id", "hour"], MINUTE_MS), epoch)
+        summed = self.runs.read(spark, before_epoch=epoch + 1)
+        if summed is not None:
+            keys = touched.select("config_id").distinct()
+            self.history.write(cfg.versions(self._latest(summed.join(keys, "config_id", "left_semi"), ["config_id", "hour"])), epoch)
+        touched.unpersist()
+
+    @staticmethod
+    def _latest(rows: DataFrame, key: list[str]) -> DataFrame:
+        """The rows that the latest epoch wrote for each key."""
+        return rows.join(rows.groupBy(*key).agg(F.max("epoch").alias("epoch")), [*key, "epoch"], "left_semi")
 
     def results(self, spark: SparkSession) -> DataFrame:
         rows = self.history.read(spark)
         if rows is None:
             return spark.createDataFrame([], "config_id string, version long, config_name string, valid_from timestamp, valid_to timestamp, records long")
-        latest = rows.groupBy("config_id").agg(F.max("epoch").alias("epoch"))
-        return rows.join(latest, ["config_id", "epoch"]).select(*self.COLUMNS)
+        return self._latest(rows, ["config_id"]).select(*self.COLUMNS)
 
 
 class HourlyMaxResults:
