@@ -8,9 +8,11 @@ holding its checkpoint, state and output tables, and returns the output table's
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.plans.common import ACTION_TABLE, CONFIG_TABLE, DATED_TABLE, ITEM_TABLE, OFFSETS_TABLE, all_stream_tables
+from eventide.plans.common import ACTION_TABLE, CONFIG_TABLE, DATED_TABLE, ITEM_TABLE, OFFSETS_TABLE, STREAM_TABLES, all_stream_tables
 from eventide.session import load_table, new_work_dir
 from eventide.sources.topics import read_topic_files_stream
 from eventide.streaming import ingest, jobs, native
@@ -32,6 +34,12 @@ def topic_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return read_topic_files_stream(spark, tables_dir, f"{table}.parquet")
 
 
+def all_topics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages of all captured topics as one stream."""
+    return reduce(DataFrame.unionByName, [topic_stream(spark, tables_dir, t) for t in STREAM_TABLES]).select(
+        "topic", "partition_id", "offset_no", "broker_time", "msg_key", "msg_value")
+
+
 def tagged_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     conf = topic_stream(spark, tables_dir, CONFIG_TABLE).withColumn("feed", F.lit("config"))
     acts = topic_stream(spark, tables_dir, ACTION_TABLE).withColumn("feed", F.lit("action"))
@@ -185,7 +193,7 @@ def repair_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumer_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every consumer group reads from its committed positions to the end of its topics."""
     job = ConsumerGroupJob(new_work_dir(spark, "consumer-groups"), load_table(spark, tables_dir, OFFSETS_TABLE))
-    return job.run(all_stream_tables(spark, tables_dir, ["topic", "partition_id", "offset_no", "broker_time", "msg_key", "msg_value"]))
+    return job.run(all_topics_stream(spark, tables_dir))
 
 
 def group_time_reset_job(spark: SparkSession, tables_dir: str, to_time: str = RESET_TO) -> DataFrame:

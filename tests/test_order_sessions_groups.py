@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.topic_health import fields_of, topic_fields
 from eventide.plans import topics
-from eventide.plans.common import STREAM_TABLES
+from eventide.plans.common import STREAM_TABLES, all_stream_tables
 from eventide.session import load_table, new_work_dir
 from eventide.sources.topics import TOPIC_SCHEMA
 from eventide.streaming import ingest, queries
@@ -143,15 +143,40 @@ def test_consumer_groups(spark, request, which):
                 read = [x for x in held if position is None or x >= position]
                 want.append((group, topic, partition, min(read, default=None), len(read), max(read) + 1 if read else position))
 
-    raw = spark.read.schema(TOPIC_SCHEMA).parquet(*[f"{folder}/{t}.parquet" for t in STREAM_TABLES])
-    job = ConsumerGroupJob(new_work_dir(spark, "test-groups"), load_table(spark, folder, "group_offsets"))
-    assert sorted(map(tuple, job.run(raw).collect()), key=str) == sorted(want, key=str)
+    work, history = new_work_dir(spark, "test-groups"), load_table(spark, folder, "group_offsets")
+    stream = queries.all_topics_stream(spark, folder)
+    job = ConsumerGroupJob(work, history)
+    assert sorted(map(tuple, job.run(stream).collect()), key=str) == sorted(want, key=str)
     assert job.landed.read(spark).count() == sum(w[4] for w in want)
-    again = job.run(raw).collect()
+    again = ConsumerGroupJob(work, history).run(stream).collect()  # a restarted job
     assert [r for r in again if r.messages or r.start_offset is not None] == []
     assert {tuple(r)[:3] + (r.committed_offset,) for r in again} == {w[:3] + (w[5],) for w in want}
 
 
+def test_consumer_groups_in_parts_and_after_a_reset(spark, small_dir):
+    history = load_table(spark, small_dir, "group_offsets")
+    raw = all_stream_tables(spark, small_dir, ["topic", "partition_id", "offset_no", "broker_time", "msg_key", "msg_value"]).persist()
+    source = new_work_dir(spark, "test-parts")
+    reader = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+    key = ["group_id", "topic", "partition_id", "offset_no"]
+    whole = ConsumerGroupJob(new_work_dir(spark, "test-whole"), history)
+    whole.process(raw, 0)
+    want = sorted(map(tuple, whole.landed.read(spark).select(*key).collect()))
+
+    job = ConsumerGroupJob(new_work_dir(spark, "test-groups"), history)
+    read = 0
+    for part in range(2):  # the parts overlap, and the first one has later messages than the second
+        raw.filter(f"offset_no % 5 {'>= 2' if part == 0 else '<= 2'}").coalesce(1).write.parquet(f"{source}/part-{part}")
+        read += sum(r.messages for r in job.run(reader.parquet(source)).collect())
+    assert sorted(map(tuple, job.landed.read(spark).select(*key).collect())) == want and read == len(want)
+
+    moved = {(r.group_id, r.topic, r.partition_id): r for r in job.reset_to_time(raw, "2026-02-04 00:00:00").collect()}
+    assert sum(r.reread for r in moved.values()) > 0
+    for r in job.run(reader.parquet(source)).collect():
+        if (reset := moved.get((r.group_id, r.topic, r.partition_id))) is not None:
+            assert r.messages == reset.reread and r.committed_offset == reset.old_offset
+
+
 OTHER_FORM = re.compile(r"([0-9-]+)[ T]([0-9:]+)(\.[0-9]+)?(Z| UTC)?", re.ASCII)
 
 
