@@ -29,8 +29,8 @@ class ConsumerGroupJob:
     def __init__(self, work_dir: str, history: DataFrame):
         self.work_dir = work_dir.rstrip("/")
         self.history = history.select(*COMMIT_COLUMNS)
-        self.landed = EpochTable(f"{self.work_dir}/landed", partition_by=["resets"])
-        self.progress = EpochTable(f"{self.work_dir}/progress", partition_by=["resets"])
+        self.landed = EpochTable(f"{self.work_dir}/landed", partition_by=["resets"], merge_every=None)
+        self.progress = EpochTable(f"{self.work_dir}/progress", partition_by=["resets"], merge_every=None)
         self.resets = EpochTable(f"{self.work_dir}/resets")
 
     def all_commits(self, own: Column | None = None) -> DataFrame:

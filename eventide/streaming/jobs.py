@@ -283,7 +283,6 @@ class BatchedSinkJob:
     ])
     SINK_COLUMNS = ["shard", "batch_no", "pos", "partition_id", "offset_no", "value"]
     SINK_KEY = ["shard", "batch_no", "pos"]
-    CLOSE_EPOCH_BASE = 10**12
 
     def __init__(self, work_dir: str, size: int = 10, shards: int = 1, needle: str | None = "55",
                  on_match: str = "quarantine"):
@@ -322,7 +321,7 @@ class BatchedSinkJob:
 
     def deliver(self, rows: DataFrame, epoch: int, closing: bool = False) -> None:
         """Write messages of whole batches, or when ``closing`` those of the last partial ones."""
-        self.sink.write(rows, self.CLOSE_EPOCH_BASE + epoch if closing else epoch)
+        self.sink.write(rows, -1 - epoch if closing else epoch)
 
     def close(self, spark: SparkSession) -> None:
         """Flush the last partial batch of every shard to the sink (state is kept)."""

@@ -4,7 +4,7 @@ Structured Streaming replays a micro-batch with the same batch id after a failur
 batch ``k`` only after batch ``k - 1`` has committed. Three shapes of state build on that:
 
 * :class:`EpochTable` - a large output appended per batch into its own ``epoch=<k>`` folder,
-  overwritten when the batch is replayed, so a replay never duplicates rows. Reading can
+  overwritten when the batch is replayed, so a replay never duplicates rows. Old folders are merged. Reading can
   collapse rows to one per key (the latest epoch wins), which makes the table an upsert sink.
 * :class:`SnapshotState` - small job state (watermarks, open windows, config entries, pending
   rows). Batch ``k`` reads version ``k - 1`` and writes version ``k`` whole, so a replayed
@@ -26,22 +26,60 @@ from eventide.streaming.files import path_exists
 
 
 class EpochTable:
-    """An append-per-batch table with idempotent replays and optional upsert-on-read."""
+    """An append-per-batch table with idempotent replays and optional upsert-on-read.
 
-    def __init__(self, path: str, partition_by: Sequence[str] = ()):
+    A micro-batch adds a folder, so a long-running job would leave ever more of them for readers to list.
+    Once as many as ``merge_every`` are behind it, their rows are written together into few files, and the
+    folders are emptied if this object wrote all of them. Numbers must not start anew in a table that is
+    merged; ``None`` leaves all folders as they are. Rows of negative numbers stay apart too.
+    A reader that started before a merge may have to read again.
+    """
+
+    def __init__(self, path: str, partition_by: Sequence[str] = (), merge_every: int | None = 256):
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self.merge_every = merge_every
+        self._own_spans: dict[int, bool] = {}
+
+    def _span(self, number: int) -> str:
+        return f"{self.path}/batches/span={number}"
 
     def write(self, df: DataFrame, epoch: int) -> None:
+        span = int(epoch) // self.merge_every if self.merge_every else 0
+        if span not in self._own_spans:
+            self._own_spans[span] = not path_exists(df.sparkSession, self._span(span))
         out = df.withColumn("epoch", F.lit(int(epoch)).cast("long"))
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by, "epoch").parquet(self.path)
-
-    def read(self, spark: SparkSession, schema: StructType | None = None, before_epoch: int | None = None) -> DataFrame | None:
-        if not path_exists(spark, self.path):
-            return None
-        df = spark.read.parquet(self.path)
-        if before_epoch is not None:
+        writer.partitionBy(*self.partition_by, "epoch").parquet(self._span(span))
+        if self.merge_every and epoch % self.merge_every == 0 and span > 1:
+            self._merge(df.sparkSession, span - 2)  # one span of micro-batches stays in between, as the latest can be repeated
+
+    def _merged_up_to(self, spark: SparkSession) -> int:
+        """The last span whose rows are in the merged files, or -1."""
+        done = f"{self.path}/merges"
+        return spark.read.parquet(done).agg(F.max("up_to")).first()[0] if path_exists(spark, done) else -1
+
+    def _merge(self, spark: SparkSession, last: int) -> None:
+        before = self._merged_up_to(spark)
+        if before < last and path_exists(spark, f"{self.path}/batches"):
+            rows = spark.read.parquet(f"{self.path}/batches").filter(F.col("span").between(before + 1, last)).drop("span")
+            rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self.path}/merged/up_to={last}")
+            # Readers turn to the merged rows with this one file, which comes after all of them.
+            spark.createDataFrame([(last,)], "up_to long").coalesce(1).write.mode("overwrite").parquet(f"{self.path}/merges/at={last}")
+        for span in [n for n in self._own_spans if 0 <= n <= last]:
+            if self._own_spans.pop(span):
+                nothing = spark.createDataFrame([], "nothing int, epoch long")
+                nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("epoch").parquet(self._span(span))
+
+    def read(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame | None:
+        """All rows with the number of their micro-batch in ``epoch``; None if nothing was ever written."""
+        merged, df = self._merged_up_to(spark), None
+        if path_exists(spark, f"{self.path}/batches"):
+            df = spark.read.parquet(f"{self.path}/batches").filter((F.col("span") < 0) | (F.col("span") > merged)).drop("span")
+        if merged >= 0:
+            together = spark.read.parquet(f"{self.path}/merged").filter(F.col("up_to") <= merged).drop("up_to")
+            df = together if df is None else df.unionByName(together)
+        if df is not None and before_epoch is not None:
             df = df.filter(F.col("epoch") < F.lit(int(before_epoch)))
         return df
 
