@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.functions.timefmt import HOUR_MS, MINUTE_MS, epoch_ms
 from eventide.operators.cumulative import running
 from eventide.operators.watermarks import arrival_block, exact_div
+from eventide.session import checkpointed
 from eventide.streaming.sessions import UserSessionsJob, with_act, with_user
 from eventide.streaming.tables import EpochTable, SnapshotState
 
@@ -25,7 +26,8 @@ def steps_in_sessions(steps: DataFrame, sessions: DataFrame) -> DataFrame:
     # A start comes before the steps of its own millisecond.
     rows = running(rows.withColumnRenamed("session_start", "_begins"), "_begins", "max", ["broker_time", "_step"],
                    arrival_block(HOUR_MS), "session_start", partition=["user_id"], exclusive=False)
-    return rows.filter("_step = 1 AND session_start IS NOT NULL").drop("_begins", "_step")
+    # Kept once, as the search for the telling steps reads it in several branches.
+    return checkpointed(rows.filter("_step = 1 AND session_start IS NOT NULL").drop("_begins", "_step"))
 
 
 def telling_steps(steps: DataFrame) -> DataFrame:
@@ -60,6 +62,7 @@ class PurchaseFunnelJob(UserSessionsJob):
 
     def follow(self, actions: DataFrame, sessions: DataFrame, epoch: int) -> None:
         new = actions.filter("user_id IS NOT NULL AND act IN ('view', 'cart', 'purchase')")
+        sessions = checkpointed(sessions)
         steps = steps_in_sessions(new.unionByName(self.steps.previous(actions.sparkSession, epoch)), sessions)
         told = sessions.join(telling_steps(steps), ["user_id", "session_start"], "left").persist()
         self.reached.write(self._reached(told.filter("over")), epoch)

@@ -151,12 +151,13 @@ class ConfigHistory:
             return
         touched = landed.filter(F.col("epoch") == epoch).select("config_id", "hour").distinct().persist()
         hours = [r.hour for r in touched.select("hour").distinct().collect()]  # folders to read, no more than the feed has hours
-        again = landed.filter(F.col("hour").isin(hours)).join(touched, ["config_id", "hour"], "left_semi")
+        again = checkpointed(landed.filter(F.col("hour").isin(hours)).join(touched, ["config_id", "hour"], "left_semi"))
         self.runs.write(cfg.runs(again.withColumn("records", F.lit(1)), ["config_id", "hour"], MINUTE_MS), epoch)
         summed = self.runs.read(spark, before_epoch=epoch + 1)
         if summed is not None:
             keys = touched.select("config_id").distinct()
-            self.history.write(cfg.versions(self._latest(summed.join(keys, "config_id", "left_semi"), ["config_id", "hour"])), epoch)
+            latest = checkpointed(self._latest(summed.join(keys, "config_id", "left_semi"), ["config_id", "hour"]))
+            self.history.write(cfg.versions(latest), epoch)
         touched.unpersist()
 
     @staticmethod
