@@ -31,11 +31,15 @@ def arrival(prefix: str = "") -> Column:
 def read_topic_files_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Captured topic files as a stream: every new file in ``folder`` is a new set of messages."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_glob)
+    """Captured topic files as a stream: every new file in ``folder`` is a new set of messages.
+
+    What matches ``file_glob`` may be a file or, as Spark writes tables, a folder of files.
+    """
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark takes a path without a pattern for a folder; the braces make a single name a pattern too.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def topic_source_options(bootstrap_servers: str, topics: str, starting_offsets: str = "earliest") -> dict[str, str]:

@@ -99,6 +99,8 @@ class LiveConfigJoin:
         self.entries.write(entries, epoch)
         entries.unpersist()
 
-    def results(self, spark):
+    def results(self, spark: SparkSession) -> DataFrame:
         out = self.output.read(spark)
-        return None if out is None else out.withColumnRenamed("epoch", "batch_id")
+        if out is None:
+            return spark.createDataFrame([], "partition_id long, offset_no long, action_time timestamp, action_value string, config map<string,string>, entries int, batch_id long")
+        return out.withColumnRenamed("epoch", "batch_id")
