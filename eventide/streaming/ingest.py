@@ -90,7 +90,8 @@ class IngestJob:
         cols = ITEM_TABLE_COLUMNS if self.kind == "items" else DATED_TABLE_COLUMNS
         out = self.table.read(spark)
         if out is None:
-            return spark.createDataFrame([], StructType([]))
+            types = {"partition_id": "long", "offset_no": "long", "id": "int", "name": "string", "ts": "long", "event_date": "date"}
+            return spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'timestamp')}" for c in cols))
         return out.select(*cols)
 
 

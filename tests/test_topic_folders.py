@@ -6,6 +6,7 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from eventide.streaming import queries
 
@@ -43,3 +44,18 @@ def test_live_config_join_without_messages(spark, tmp_path):
     capture(tmp_path, "config_stream")
     found = queries.config_join_live_stream(spark, capture(tmp_path, "action_stream"))
     assert found.count() == 0 and found.columns[:4] == ["partition_id", "offset_no", "action_time", "action_value"]
+
+
+def test_dated_records_land_from_all_files_of_a_topic(spark, tmp_path):
+    body = '{{"id": {0}, "name": "n", "date": "2026-02-03 10:0{0}:00"}}'.format
+    tables = capture(tmp_path, "dated_stream", [body(1)], [body(2), "broken"])
+    rows = queries.ingest_dated_to_table(spark, tables).orderBy("offset_no").collect()
+    assert [(r.offset_no, r.id, r.event_date) for r in rows] == [(0, 1, START.date()), (1, 2, START.date())]
+
+
+@pytest.mark.parametrize("files", [[], [["broken"]]])
+def test_dated_table_has_its_columns_without_good_records(spark, tmp_path, files):
+    found = queries.ingest_dated_to_table(spark, capture(tmp_path, "dated_stream", *files))
+    assert found.count() == 0
+    assert found.dtypes == [("partition_id", "bigint"), ("offset_no", "bigint"), ("broker_time", "timestamp"), ("id", "int"),
+                            ("name", "string"), ("event_time", "timestamp"), ("rounded_time", "timestamp"), ("event_date", "date")]
