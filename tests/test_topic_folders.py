@@ -59,3 +59,15 @@ def test_dated_table_has_its_columns_without_good_records(spark, tmp_path, files
     assert found.count() == 0
     assert found.dtypes == [("partition_id", "bigint"), ("offset_no", "bigint"), ("broker_time", "timestamp"), ("id", "int"),
                             ("name", "string"), ("event_time", "timestamp"), ("rounded_time", "timestamp"), ("event_date", "date")]
+
+
+def test_item_records_land_from_all_files_of_a_topic(spark, tmp_path):
+    rows = queries.ingest_items_to_table(spark, capture(tmp_path, "item_stream", items(1), items(2, 3))).collect()
+    assert sorted((r.offset_no, r.id) for r in rows) == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_item_table_has_its_columns_without_good_records(spark, tmp_path):
+    found = queries.ingest_items_to_table(spark, capture(tmp_path, "item_stream"))
+    assert found.count() == 0
+    assert found.dtypes == [("partition_id", "bigint"), ("offset_no", "bigint"), ("broker_time", "timestamp"), ("id", "int"),
+                            ("name", "string"), ("ts", "bigint"), ("event_time", "timestamp"), ("event_date", "date")]
