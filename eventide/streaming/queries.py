@@ -30,7 +30,7 @@ BACKFILL_TO = "2026-02-03 12:00:00"
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """A captured topic table as a stream (every new Parquet file in the folder is new input)."""
+    """A captured topic table as a stream; if it is a folder, every new file in it is new input."""
     return read_topic_files_stream(spark, tables_dir, f"{table}.parquet")
 
 
@@ -233,7 +233,7 @@ def native_watermark_window_sums(spark: SparkSession, tables_dir: str) -> DataFr
     q = (sums.writeStream.outputMode("append").format("parquet").option("path", f"{work}/output")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/output")
+    return spark.read.schema(sums.schema).parquet(f"{work}/output")
 
 
 def stream_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,11 @@ def test_item_table_has_its_columns_without_good_records(spark, tmp_path):
     assert found.count() == 0
     assert found.dtypes == [("partition_id", "bigint"), ("offset_no", "bigint"), ("broker_time", "timestamp"), ("id", "int"),
                             ("name", "string"), ("ts", "bigint"), ("event_time", "timestamp"), ("event_date", "date")]
+
+
+def test_native_window_sums_of_a_topic_in_files_and_of_an_empty_one(spark, tmp_path):
+    sums = queries.native_watermark_window_sums(spark, capture(tmp_path, "item_stream", items(1, 2), items(6, 20)))
+    assert sorted((r.records, r.sum_id) for r in sums.collect()) == [(1, 6), (2, 3)]
+    (tmp_path / "none").mkdir()
+    none = queries.native_watermark_window_sums(spark, capture(tmp_path / "none", "item_stream"))
+    assert none.count() == 0 and none.columns == sums.columns
