@@ -134,6 +134,8 @@ class FolderWriter(BatchWriter):
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All visible batches: shard, batch_no, size and values. A batch that was handed over again counts as it came last."""
+        if any(store.get_file_info(path).type == fs.FileType.NotFound for store, path in map(self._at, ("commits", "batches"))):
+            return spark.createDataFrame([], BATCH_COLUMNS)  # nothing was handed over yet
         commits = spark.read.schema("transaction long, file string").json(f"{self.folder}/commits")
         rows = spark.read.schema("shard int, batch_no long, values array<string>").parquet(f"{self.folder}/batches")
         seen = rows.withColumn("file", F.col("_metadata.file_name")).join(commits, "file")

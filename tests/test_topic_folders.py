@@ -79,3 +79,11 @@ def test_native_window_sums_of_a_topic_in_files_and_of_an_empty_one(spark, tmp_p
     (tmp_path / "none").mkdir()
     none = queries.native_watermark_window_sums(spark, capture(tmp_path / "none", "item_stream"))
     assert none.count() == 0 and none.columns == sums.columns
+
+
+def test_two_phase_sink_of_a_topic_in_files_and_of_an_empty_one(spark, tmp_path):
+    found = queries.two_phase_sink_job(spark, capture(tmp_path, "item_stream", ["a", "b"], ["c"]), size=2)
+    assert sorted((r.batch_no, r["values"]) for r in found.collect()) == [(0, ["a", "b"]), (1, ["c"])]
+    (tmp_path / "none").mkdir()
+    none = queries.two_phase_sink_job(spark, capture(tmp_path / "none", "item_stream"))
+    assert none.count() == 0 and none.columns == found.columns
