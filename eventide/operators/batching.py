@@ -21,16 +21,20 @@ def shard_of(partition_col: str, shards: int):
 
 
 def number_batches(messages: DataFrame, size: int = 10, shards: int = 1, start: DataFrame | None = None,
-                   block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+                   block_ms: int = DEFAULT_BLOCK_MS, copies: bool = False) -> DataFrame:
     """Add ``shard, n, batch_no, pos`` to text messages (``partition_id, offset_no, broker_time``).
 
     ``start`` optionally gives each shard's first number (``shard, start_n``), for numbering that
-    continues from earlier deliveries.
+    continues from earlier deliveries. With ``copies``, equal rows count once; as they arrived at the
+    same time, the shuffle that numbers the messages also brings them together.
     """
     if size < 1 or shards < 1:
         raise ValueError("batch size and shard count must be positive")
     d = messages.withColumn("shard", shard_of("partition_id", shards))
-    d = running(d, F.lit(1), "sum", ARRIVAL_ORDER, arrival_block(block_ms), "n", partition=["shard"], coarse=BLOCKS_TOGETHER)
+    d = d.withColumn("_arrived", arrival_block(block_ms))
+    if copies:
+        d = unique_messages(d.repartition("shard", "_arrived"))
+    d = running(d, F.lit(1), "sum", ARRIVAL_ORDER, F.col("_arrived"), "n", partition=["shard"], coarse=BLOCKS_TOGETHER).drop("_arrived")
     if start is not None:
         d = d.join(start, "shard", "left").withColumn("n", F.col("n") + F.coalesce(F.col("start_n"), F.lit(0))).drop("start_n")
     return d.withColumn("batch_no", (F.col("n") / F.lit(size)).cast("long")).withColumn(
@@ -46,7 +50,7 @@ def count_batches(messages: DataFrame, size: int = 10, shards: int = 1, with_tex
     moving the bodies.
     """
     body = utf8_text("msg_value").alias("value") if with_text else byte_length("msg_value").alias("bytes")
-    return number_batches(unique_messages(messages.select(*MESSAGE_KEY, "broker_time", body)).drop("topic"), size, shards)
+    return number_batches(messages.select(*MESSAGE_KEY, "broker_time", body), size, shards, copies=True).drop("topic")
 
 
 def batch_manifest(batches: DataFrame, size: int = 10) -> DataFrame:

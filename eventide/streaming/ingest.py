@@ -213,7 +213,7 @@ class UpsertSink:
         self.table = EpochTable(f"{self.work_dir}/sink")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        self.table.write(batch.dropDuplicates(self.key), epoch)
+        self.table.write(batch, epoch)  # readers keep one row per key, so the batch needs no shuffle
 
     def results(self, spark: SparkSession) -> DataFrame | None:
         cur = self.table.current(spark, self.key)

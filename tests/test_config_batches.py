@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
 import brute
+from eventide.operators import batching
 from eventide.plans import batches, config
 
 
@@ -156,3 +159,12 @@ def test_entries_of_several_config_topics(spark):
     assert seen == {0: {}, 1: {"a": "x"}, 2: {"a": "x"}, 3: {"a": "x", "b": "y", "c": None}}
     assert cfg.events_with_config_pairs(actions, entries).count() == 1 + 1 + 1 + 3
     assert cfg.events_with_config_pairs(actions, entries.where("false")).count() == 4
+
+
+def test_numbering_shuffles_bodies_once_and_leaves_out_copies(spark, capsys):
+    rows = [("t", i % 2, i, dt.datetime(2026, 2, 3, 0, 0, i), f"m{i}".encode()) for i in range(12)]
+    messages = spark.createDataFrame(rows + rows[3:7], "topic string, partition_id long, offset_no long, broker_time timestamp, msg_value binary")
+    found = batching.count_batches(messages, size=5)
+    assert sorted((r.batch_no, r.pos, r.value) for r in found.collect()) == [(i // 5, i % 5, f"m{i}") for i in range(12)]
+    found.explain()
+    assert "Exchange hashpartitioning(topic" not in capsys.readouterr().out
