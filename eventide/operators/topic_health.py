@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
@@ -120,28 +121,44 @@ def silences(records: DataFrame, feed_end: Column, min_silence_ms: int = HOUR_MS
 JSON_TYPES = {type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", tuple: "object", list: "array"}
 
 
-def fields_of(text: str) -> list[tuple[str, str]] | None:
-    """Distinct (name, type) pairs of a JSON object's own fields, repeated ones included; else null."""
+def refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON")
+
+
+#: Only the type of a whole number counts, so its length stands for it, however long it is.
+DECODER = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=refuse, parse_int=len)
+
+
+@lru_cache(maxsize=10_000)
+def distinct_fields(fields: tuple[tuple[str, type], ...]) -> tuple[tuple[str, str], ...]:
+    """Fields by their names in valid Unicode and their JSON types, sorted, each once."""
+    whole = lambda name: name.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    return tuple(sorted({(whole(name), JSON_TYPES[kind]) for name, kind in fields}))
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is no JSON")
 
+def shape_of(text: str) -> tuple[tuple[str, str], ...] | None:
     try:
-        value = json.loads(text, object_pairs_hook=tuple, parse_constant=refuse, parse_int=lambda _: 0)
+        value = DECODER.decode(text)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(value, tuple):
-        return None
-    whole = lambda name: name.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    return sorted({(whole(name), JSON_TYPES[type(v)]) for name, v in value})
+    return distinct_fields(tuple([(name, type(v)) for name, v in value])) if isinstance(value, tuple) else None
+
+
+def fields_of(text: str) -> list[tuple[str, str]] | None:
+    """Distinct (name, type) pairs of a JSON object's own fields, repeated ones included; else null."""
+    shape = shape_of(text)
+    return None if shape is None else list(shape)
 
 
 @F.arrow_udf(T.ArrayType(T.StructType().add("field", "string").add("json_type", "string")))
 def json_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The fields of each body. Most bodies share theirs with others, so each set of fields is built once per batch."""
     kind = pa.list_(pa.struct([("field", pa.string()), ("json_type", pa.string())]))
     for texts in batches:
-        found = (fields_of(t) for t in texts.to_pylist())
-        yield pa.array([None if x is None else [{"field": f, "json_type": k} for f, k in x] for x in found], kind)
+        found: dict[tuple | None, int] = {}
+        places = [found.setdefault(shape_of(t), len(found)) for t in texts.to_pylist()]
+        sets = pa.array([None if x is None else [{"field": f, "json_type": k} for f, k in x] for x in found], kind)
+        yield sets.take(pa.array(places, pa.int64()))
 
 
 def topic_fields(messages: DataFrame) -> DataFrame:

@@ -212,6 +212,11 @@ def test_fields_of_made_up_bodies():
     assert [fields_of(x) for x in ("", "[1]", "7", '{"a": NaN}', '{"a": 1} x', '{"a": 1', "[" * 100_000)] == [None] * 7
 
 
+def test_fields_of_many_bodies_need_no_new_parser(monkeypatch):
+    monkeypatch.setattr(json, "JSONDecoder", None)  # one made for each body takes longer than reading it
+    assert [fields_of(f'{{"a": {n}}}') for n in ("1", "1" * 5000)] == [[("a", "integer")]] * 2
+
+
 @both_folders
 def test_topic_fields(spark, request, which):
     folder = request.getfixturevalue(which)
