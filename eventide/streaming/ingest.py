@@ -42,7 +42,7 @@ class IngestJob:
         self.work_dir = work_dir.rstrip("/")
         self.kind = kind
         self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
-        self.table = EpochTable(f"{self.work_dir}/table", partition_by=["event_date"])
+        self.table = EpochTable(f"{self.work_dir}/table", partition_by=["event_date"], gather=True)
         self.quarantine = EpochTable(f"{self.work_dir}/quarantine")
         self.repaired = EpochTable(f"{self.work_dir}/repaired")
 
@@ -52,12 +52,15 @@ class IngestJob:
         return parsed.withColumn("event_date", F.when(in_calendar, F.date_from_unix_date(day.cast("int"))))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        fresh = self.received.take(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), epoch)
-        parsed = self._with_date(parse_items(fresh) if self.kind == "items" else parse_dated_items(fresh)).persist()
-        self.table.write(parsed.filter("good").select(*(ITEM_TABLE_COLUMNS if self.kind == "items" else DATED_TABLE_COLUMNS)), epoch)
+        fresh = self.received.fresh(batch.select(*MESSAGE_KEY, "broker_time", "msg_value"), epoch)
+        parsed = self._with_date(parse_items(fresh) if self.kind == "items" else parse_dated_items(fresh))
+        columns = ITEM_TABLE_COLUMNS if self.kind == "items" else DATED_TABLE_COLUMNS
+        # Only what the two tables take is kept meanwhile: no raw bodies, and the text of bad records alone.
+        parsed = parsed.withColumn("value", F.when(~F.col("good"), F.col("value"))).select(*dict.fromkeys([*QUARANTINE_COLUMNS, *columns, "good"])).persist()
+        self.table.write(parsed.filter("good").select(*columns), epoch)
         self.quarantine.write(parsed.filter("NOT good").select(*QUARANTINE_COLUMNS), epoch)
-        for d in (parsed, fresh):
-            d.unpersist()
+        self.received.add(parsed, epoch)
+        parsed.unpersist()
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         """Bad records that have not been repaired."""
@@ -137,7 +140,7 @@ class ConfigHistory:
     def __init__(self, work_dir: str):
         self.work_dir = work_dir.rstrip("/")
         self.received = ReceivedOffsets(f"{self.work_dir}/state/received")
-        self.records = EpochTable(f"{self.work_dir}/records", partition_by=["hour"])
+        self.records = EpochTable(f"{self.work_dir}/records", partition_by=["hour"], gather=True)
         self.runs = EpochTable(f"{self.work_dir}/runs")
         self.history = EpochTable(f"{self.work_dir}/history")
 

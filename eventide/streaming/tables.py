@@ -32,23 +32,29 @@ class EpochTable:
     Once as many as ``merge_every`` are behind it, their rows are written together into few files, and the
     folders are emptied if this object wrote all of them. Numbers must not start anew in a table that is
     merged; ``None`` leaves all folders as they are. Rows of negative numbers stay apart too.
+    With ``gather``, rows that are equal in ``partition_by`` come together before they are written, so that the
+    number of files follows from the amount of data, and not from that of tasks times that of values.
     A reader that started before a merge may have to read again.
     """
 
-    def __init__(self, path: str, partition_by: Sequence[str] = (), merge_every: int | None = 256):
+    def __init__(self, path: str, partition_by: Sequence[str] = (), merge_every: int | None = 256, gather: bool = False):
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
         self.merge_every = merge_every
+        self.gather = gather
         self._own_spans: dict[int, bool] = {}
 
     def _span(self, number: int) -> str:
         return f"{self.path}/batches/span={number}"
 
+    def _gathered(self, df: DataFrame) -> DataFrame:
+        return df.hint("rebalance", *self.partition_by) if self.gather else df
+
     def write(self, df: DataFrame, epoch: int) -> None:
         span = int(epoch) // self.merge_every if self.merge_every else 0
         if span not in self._own_spans:
             self._own_spans[span] = not path_exists(df.sparkSession, self._span(span))
-        out = df.withColumn("epoch", F.lit(int(epoch)).cast("long"))
+        out = self._gathered(df).withColumn("epoch", F.lit(int(epoch)).cast("long"))
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by, "epoch").parquet(self._span(span))
         if self.merge_every and epoch % self.merge_every == 0 and span > 1:
@@ -63,7 +69,7 @@ class EpochTable:
         before = self._merged_up_to(spark)
         if before < last and path_exists(spark, f"{self.path}/batches"):
             rows = spark.read.parquet(f"{self.path}/batches").filter(F.col("span").between(before + 1, last)).drop("span")
-            rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self.path}/merged/up_to={last}")
+            self._gathered(rows).write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self.path}/merged/up_to={last}")
             # Readers turn to the merged rows with this one file, which comes after all of them.
             spark.createDataFrame([(last,)], "up_to long").coalesce(1).write.mode("overwrite").parquet(f"{self.path}/merges/at={last}")
         for span in [n for n in self._own_spans if 0 <= n <= last]:
@@ -144,18 +150,27 @@ class ReceivedOffsets:
 
         ``messages`` has topic, partition_id, offset_no and any further columns.
         """
+        fresh = self.fresh(messages, epoch).persist()
+        self.add(fresh, epoch)
+        return fresh
+
+    def fresh(self, messages: DataFrame, epoch: int) -> DataFrame:
+        """The messages of a micro-batch that come for the first time; :meth:`add` has to follow."""
         before = self.ranges.previous(messages.sparkSession, epoch)
         received = before.select(*self.PARTITION, F.col("first_offset").alias("offset_no"), F.col("last_offset").alias("_last"), F.lit(False).alias("_message"))
         rows = messages.withColumn("_last", F.col("offset_no")).withColumn("_message", F.lit(True)).unionByName(received, allowMissingColumns=True)
         rows = running(rows, "_last", "max", ["offset_no", "_message"], self._block("offset_no"), "_reached", partition=self.PARTITION)
-        fresh = rows.filter("_message AND (_reached IS NULL OR _reached < offset_no)").select(*messages.columns).persist()
+        return rows.filter("_message AND (_reached IS NULL OR _reached < offset_no)").select(*messages.columns)
 
+    def add(self, fresh: DataFrame, epoch: int) -> None:
+        """Count the fresh messages of a micro-batch, or what was made of each of them, as received."""
         in_block = Window.partitionBy(*self.PARTITION, "_block").orderBy("offset_no")
         keys = fresh.select(*self.PARTITION, "offset_no", self._block("offset_no").alias("_block"))
         runs = keys.withColumn("_run", F.col("offset_no") - F.row_number().over(in_block)).groupBy(*self.PARTITION, "_block", "_run").agg(
-            F.min("offset_no").alias("first_offset"), F.max("offset_no").alias("last_offset")).drop("_block", "_run")
-        self.ranges.write(self._joined(runs.unionByName(before)), epoch)
-        return fresh
+            F.min("offset_no").alias("first_offset"), F.max("offset_no").alias("last_offset")).drop("_block", "_run").persist()
+        runs.count()  # joining reads the runs several times at once, and each executor would go through the messages for itself
+        self.ranges.write(self._joined(runs.unionByName(self.ranges.previous(fresh.sparkSession, epoch))), epoch)
+        runs.unpersist()
 
     def _block(self, offset: str) -> Column:
         return F.floor(F.col(offset) / self.BLOCK)

@@ -42,6 +42,17 @@ def test_old_folders_are_merged(spark, partition_by):
     assert left == [-1, 0, 1, 2, 4, 5]
 
 
+def test_few_files_for_each_value(spark):
+    path = new_work_dir(spark, "test-epochs")
+    table = EpochTable(path, ["day"], merge_every=1, gather=True)
+    for epoch in range(3):
+        table.write(spark.range(0, 600, 1, 8).select("id", (F.col("id") % 3).alias("day")), epoch)  # each of 8 tasks has all days
+    for folder in ("batches/span=2", "merged/up_to=0"):
+        files = glob.glob(f"{path.removeprefix('file:')}/{folder}/**/*.parquet", recursive=True)
+        assert len(files) == 3
+    assert table.read(spark).groupBy("epoch", "day").count().filter("count = 200").count() == 9
+
+
 def test_nothing_written(spark):
     table = EpochTable(new_work_dir(spark, "test-epochs"))
     assert table.read(spark) is None
