event_time_order_job: read the topic once and number records from kept counts

Symptom: event_time_order_job read its topic twice, and went over the parsed records again for each use of the per-tick maxima and of the counts behind seq.
Evidence: On 284,214 messages it read 820,379 rows from files and shuffled 59 MB, with 177 exchanges and 83 windows in its plans. Spark does not share exchanges above a cached table, so each use of such a summary computed it anew.
Fix: The first micro-batch of a job, before which nothing was received, drops copies in one pass; this holds for all jobs that track received offsets. The maxima and counts are computed once and kept while the micro-batch runs, and late, held and new records share one cached table instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1927 -> 1586 s, shuffle 3.00 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 32.84 -> 20.73 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 7433 -> 6992 s, shuffle 16.29 -> 13.80 GB, spill 0.00 -> 0.00 GB, read 172.82 -> 116.64 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 237 -> 168 MB; with hot keys, at 1 GB of input CPU 1832 -> 1709 s, shuffle 3.00 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 32.84 -> 20.75 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -46,25 +46,35 @@ def late_flag(window_start_ms: Column, width_ms: int, watermark_ms: Column) -> C
     return F.coalesce(F.try_add(window_start_ms, F.lit(width_ms - 1)) <= watermark_ms, F.lit(False))
 
 
+def tick_maxima(items: DataFrame, period_ms: int = 600, earlier_ticks: DataFrame | None = None) -> DataFrame:
+    """The largest ``ts`` in each tick of ``period_ms`` of arrival time: ``tick, _tmax``.
+
+    ``earlier_ticks``, in the same form, summarises records that arrived before ``items``.
+    """
+    rows = items.select(exact_div(epoch_ms(F.col("broker_time")), period_ms).alias("tick"), F.col("ts").alias("_tmax"))
+    if earlier_ticks is not None:
+        rows = rows.unionByName(earlier_ticks)
+    return rows.groupBy("tick").agg(F.max("_tmax").alias("_tmax"))
+
+
 def periodic_trace(
     items: DataFrame,
     delay_ms: int = 2000,
     period_ms: int = 600,
     window_ms: int = 5000,
-    earlier_ticks: DataFrame | None = None,
+    ticks: DataFrame | None = None,
 ) -> DataFrame:
     """Per record: the periodic watermark in force when it arrived, its window and lateness.
 
     Adds ``tick``, ``watermark_before`` (epoch ms), ``window_start`` (epoch ms) and ``late``.
     The per-tick maxima form a table bounded by the time span (one row per ``period_ms``); its
     running maximum is computed in two levels and joined back.
-    ``earlier_ticks`` (``tick, _tmax``) summarises records that arrived before ``items``.
+    A caller that has that table (:func:`tick_maxima`), perhaps with earlier records, gives it as ``ticks``.
     """
     _check_delay(delay_ms)
     d = items.withColumn("tick", exact_div(epoch_ms(F.col("broker_time")), period_ms))
-    ticks = d.groupBy("tick").agg(F.max("ts").alias("_tmax"))
-    if earlier_ticks is not None:
-        ticks = ticks.unionByName(earlier_ticks).groupBy("tick").agg(F.max("_tmax").alias("_tmax"))
+    if ticks is None:
+        ticks = d.groupBy("tick").agg(F.max("ts").alias("_tmax"))
     before = running(ticks, "_tmax", "max", ["tick"], exact_div(F.col("tick"), 4096), "_before")
     tick_wm = before.select("tick", minus(F.col("_before"), delay_ms).alias("watermark_before"))
     out = d.join(tick_wm, "tick", "left")

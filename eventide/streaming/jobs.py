@@ -158,8 +158,8 @@ class OutOfOrderSumJob:
             parsed = parse_items(msgs).persist()
         self.quarantine.write(bad_records(parsed), epoch)
         good = parsed.filter(F.col("good")).select("topic", *ITEM_COLUMNS).persist()
-        earlier = self.tick_state.previous(spark, epoch)
-        trace = watermarks.periodic_trace(good, self.delay_ms, self.period_ms, self.window_ms, earlier_ticks=earlier)
+        ticks = watermarks.tick_maxima(good, self.period_ms, self.tick_state.previous(spark, epoch))
+        trace = watermarks.periodic_trace(good, self.delay_ms, self.period_ms, self.window_ms, ticks=ticks)
         kept = ~F.col("late")
         first = F.struct("broker_time", "partition_id", "offset_no", "name", "ts")
         per = trace.filter(kept).groupBy("window_start").agg(
@@ -168,8 +168,7 @@ class OutOfOrderSumJob:
         merged = self.open_state.previous(spark, epoch).unionByName(per).groupBy("window_start").agg(
             F.sum("kept").alias("kept"), F.sum("sum_id").alias("sum_id"), F.min("first").alias("first")
         ).persist()
-        ticks = good.withColumn("tick", watermarks.exact_div(epoch_ms(F.col("broker_time")), self.period_ms))
-        ticks = compact_ticks(ticks.groupBy("tick").agg(F.max("ts").alias("_tmax")).unionByName(earlier)).persist()
+        ticks = compact_ticks(ticks).persist()
         over = scalar(ticks.filter(F.col("tick") == -1).agg(F.max("_tmax").alias("m")), "m")
         self.output.write(self._sums(merged.filter(self._closed(over))), epoch)
         self.open_state.write(merged.filter(~self._closed(over)), epoch)
@@ -201,13 +200,12 @@ def compact_ticks(ticks: DataFrame) -> DataFrame:
     """Keep the last tick as it is and fold every earlier tick into one row (tick -1).
 
     Later micro-batches only need the largest ts before their own ticks, plus the last tick's
-    maximum in case that tick continues.
+    maximum in case that tick continues. ``ticks`` has one row for each tick.
     """
-    per = ticks.groupBy("tick").agg(F.max("_tmax").alias("_tmax"))
-    last = scalar(per.agg(F.max("tick").alias("t")), "t")
+    last = scalar(ticks.agg(F.max("tick").alias("t")), "t")
     if last is None:
-        return per
-    folded = per.withColumn("tick", F.when(F.col("tick") == F.lit(last), F.col("tick")).otherwise(F.lit(-1).cast("long")))
+        return ticks
+    folded = ticks.withColumn("tick", F.when(F.col("tick") == F.lit(last), F.col("tick")).otherwise(F.lit(-1).cast("long")))
     return folded.groupBy("tick").agg(F.max("_tmax").alias("_tmax"))
 
 

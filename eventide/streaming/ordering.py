@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from eventide.functions.timefmt import epoch_ms, minus
+from eventide.functions.timefmt import minus
 from eventide.operators.cumulative import running
 from eventide.operators.parsing import parse_items
-from eventide.operators.watermarks import BLOCKS_TOGETHER, DEFAULT_BLOCK_MS, exact_div, periodic_trace
+from eventide.operators.watermarks import BLOCKS_TOGETHER, DEFAULT_BLOCK_MS, periodic_trace, tick_maxima
 from eventide.plans.common import ITEM_COLUMNS
 from eventide.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY
 from eventide.streaming.jobs import OutOfOrderSumJob, bad_records, compact_ticks, scalar
@@ -16,6 +16,10 @@ from eventide.streaming.tables import EpochTable, ReceivedOffsets, SnapshotState
 HELD = "partition_id long, offset_no long, broker_time timestamp, id int, name string, ts long"
 
 
+def time_block() -> Column:
+    return F.floor(F.col("ts") / DEFAULT_BLOCK_MS)
+
+
 class EventTimeOrderJob:
     """Item records in event-time order, released as the periodic watermark passes them.
 
@@ -44,36 +48,45 @@ class EventTimeOrderJob:
         parsed = parse_items(fresh).persist()
         self.quarantine.write(bad_records(parsed), epoch)
 
-        good, earlier = parsed.filter("good").select(*ITEM_COLUMNS), self.ticks.previous(spark, epoch)
-        trace = periodic_trace(good, self.delay_ms, self.period_ms, earlier_ticks=earlier)
+        good = parsed.filter("good").select(*ITEM_COLUMNS)
+        ticks = tick_maxima(good, self.period_ms, self.ticks.previous(spark, epoch)).persist()
+        trace = periodic_trace(good, self.delay_ms, self.period_ms, ticks=ticks)
         too_late = F.coalesce(F.col("ts") <= F.col("watermark_before"), F.lit(False))
-        trace = trace.withColumn("too_late", too_late).persist()
-        self.late.write(trace.filter("too_late").select(*ITEM_COLUMNS, "watermark_before"), epoch)
+        held = self.held.previous(spark, epoch).withColumn("too_late", F.lit(False))
+        records = trace.select(*ITEM_COLUMNS, "watermark_before", too_late.alias("too_late")).unionByName(held, allowMissingColumns=True).persist()
+        self.late.write(records.filter("too_late").select(*ITEM_COLUMNS, "watermark_before"), epoch)
 
-        tick = exact_div(epoch_ms(F.col("broker_time")), self.period_ms)
-        ticks = compact_ticks(good.groupBy(tick.alias("tick")).agg(F.max("ts").alias("_tmax")).unionByName(earlier)).persist()
-        largest = scalar(ticks.filter("tick = -1").agg(F.max("_tmax").alias("m")), "m")
+        last_ticks = compact_ticks(ticks).persist()
+        largest = scalar(last_ticks.filter("tick = -1").agg(F.max("_tmax").alias("m")), "m")
         passed = F.coalesce(F.col("ts") <= minus(F.lit(largest).cast("long"), self.delay_ms), F.lit(False))
 
-        waiting = trace.filter("NOT too_late").select(*ITEM_COLUMNS).unionByName(self.held.previous(spark, epoch)).persist()
+        waiting = records.filter("NOT too_late").select(*ITEM_COLUMNS)
+        release = waiting.filter(passed)
+        counts = self._counts(release).persist()
         before = scalar(self.released.previous(spark, epoch), "released") or 0
-        self.output.write(self._numbered(waiting.filter(passed), before), epoch)
+        self.output.write(self._numbered(release, counts, before), epoch)
         self.held.write(waiting.filter(~passed), epoch)
-        self.released.write(waiting.agg((F.count_if(passed) + before).alias("released")), epoch)
-        self.ticks.write(ticks, epoch)
-        for d in (waiting, ticks, trace, parsed, fresh):
+        self.released.write(counts.agg((F.coalesce(F.sum("records"), F.lit(0)) + before).alias("released")), epoch)
+        self.ticks.write(last_ticks, epoch)
+        for d in (counts, last_ticks, records, ticks, parsed, fresh):
             d.unpersist()
 
     @staticmethod
-    def _numbered(records: DataFrame, first: int) -> DataFrame:
-        """Add ``seq``, counting from ``first`` in event-time order; ties go by arrival."""
-        block = F.floor(F.col("ts") / DEFAULT_BLOCK_MS)
-        counted = running(records, F.lit(1), "sum", ["ts", *ARRIVAL_ORDER], block, "n", coarse=BLOCKS_TOGETHER)
-        return counted.select((F.col("n") + first).cast("long").alias("seq"), *ITEM_COLUMNS)
+    def _counts(records: DataFrame) -> DataFrame:
+        """The number of records in each short block of event time."""
+        return records.groupBy(time_block().alias("block")).agg(F.count("*").alias("records"))
+
+    @staticmethod
+    def _numbered(records: DataFrame, counts: DataFrame, first: int) -> DataFrame:
+        """Add ``seq``, counting from ``first`` in event-time order; ties go by arrival. ``counts`` are those of the records."""
+        earlier = running(counts, "records", "sum", ["block"], F.floor(F.col("block") / BLOCKS_TOGETHER), "earlier")
+        in_block = F.row_number().over(Window.partitionBy("block").orderBy("ts", *ARRIVAL_ORDER))
+        placed = records.withColumn("block", time_block()).withColumn("in_block", in_block).join(earlier.drop("records"), "block", "left")
+        return placed.select((F.col("earlier") + F.col("in_block") - 1 + first).cast("long").alias("seq"), *ITEM_COLUMNS)
 
     def results(self, spark: SparkSession, at_close: bool = True) -> DataFrame:
         """Released records; ``at_close`` adds those still held, as the end of the feed releases them."""
         held = self.held.latest(spark) if at_close else spark.createDataFrame([], HELD)
-        rest = self._numbered(held, scalar(self.released.latest(spark), "released") or 0)
+        rest = self._numbered(held, self._counts(held), scalar(self.released.latest(spark), "released") or 0)
         out = self.output.read(spark)
         return rest if out is None else out.select(*rest.columns).unionByName(rest)

@@ -156,6 +156,10 @@ class ReceivedOffsets:
 
     def fresh(self, messages: DataFrame, epoch: int) -> DataFrame:
         """The messages of a micro-batch that come for the first time; :meth:`add` has to follow."""
+        if epoch == 0:  # nothing came before, so only a copy in its own block can precede a message, and one pass is enough
+            in_block = Window.partitionBy(*self.PARTITION, self._block("offset_no")).orderBy("offset_no")
+            rows = messages.withColumn("_reached", F.lag("offset_no").over(in_block))
+            return rows.filter("_reached IS NULL OR _reached < offset_no").select(*messages.columns)
         before = self.ranges.previous(messages.sparkSession, epoch)
         received = before.select(*self.PARTITION, F.col("first_offset").alias("offset_no"), F.col("last_offset").alias("_last"), F.lit(False).alias("_message"))
         rows = messages.withColumn("_last", F.col("offset_no")).withColumn("_message", F.lit(True)).unionByName(received, allowMissingColumns=True)

@@ -52,6 +52,19 @@ def test_sum_windows_come_once_wherever_a_batch_ends(spark):
         assert tuples(jobs.OutOfOrderSumJob(work).results(spark), SUM_COLUMNS) == want
 
 
+def test_known_tick_maxima_are_not_computed_again(spark):
+    folder = new_work_dir(spark, "test-ticks")
+    rows = [(0, 0, item(START_MS)), (610, 1, item(START_MS + 9_000)), (1_300, 2, item(START_MS + 10)), (1_300, 3, item(START_MS + 7_001))]
+    parse_items(messages(spark, rows)).select("offset_no", "broker_time", "ts").write.parquet(f"{folder}/items")
+    spark.createDataFrame([(-1, START_MS + 3_000)], "tick long, _tmax long").write.parquet(f"{folder}/earlier")
+    items = spark.read.parquet(f"{folder}/items")
+    watermarks.tick_maxima(items, 600, spark.read.parquet(f"{folder}/earlier")).write.parquet(f"{folder}/ticks")
+    trace = watermarks.periodic_trace(items, ticks=spark.read.parquet(f"{folder}/ticks"))
+    assert trace._jdf.queryExecution().optimizedPlan().toString().count("Relation [offset_no") == 1
+    got = [(r.watermark_before - START_MS, r.late) for r in trace.orderBy("offset_no").collect()]
+    assert got == [(1_000, False), (1_000, False), (7_000, True), (7_000, False)]
+
+
 def test_extreme_times_pass_through(spark):
     times = [10**16, 2**63 - 1, -(2**63), START_MS]
     batch = messages(spark, [(i, i, item(ts)) for i, ts in enumerate(times)])

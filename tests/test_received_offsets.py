@@ -34,3 +34,13 @@ def test_no_messages(spark):
     none = spark.createDataFrame([], "topic string, partition_id long, offset_no long")
     received = ReceivedOffsets(new_work_dir(spark, "test-received"))
     assert received.take(none, 0).count() == 0 and received.ranges.latest(spark).count() == 0
+
+
+def test_first_batch_reads_its_messages_once(spark):
+    folder = new_work_dir(spark, "test-received")
+    keys = [("a", 0, 5), ("a", 0, 5), ("a", 0, 4_096), ("a", None, 5), ("a", None, 5), ("a", 0, None), ("a", 0, None)]
+    spark.createDataFrame(keys, "topic string, partition_id long, offset_no long").write.parquet(f"{folder}/messages")
+    fresh = ReceivedOffsets(f"{folder}/received").fresh(spark.read.parquet(f"{folder}/messages"), 0)
+    # messages without an offset can't be told apart, so all of them stay
+    assert sorted(map(tuple, fresh.collect()), key=str) == sorted([keys[0], keys[2], keys[3], keys[5], keys[6]], key=str)
+    assert fresh._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
