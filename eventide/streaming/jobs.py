@@ -157,8 +157,8 @@ class OutOfOrderSumJob:
         else:
             parsed = parse_items(msgs).persist()
         self.quarantine.write(bad_records(parsed), epoch)
-        good = parsed.filter(F.col("good")).select("topic", *ITEM_COLUMNS).persist()
-        ticks = watermarks.tick_maxima(good, self.period_ms, self.tick_state.previous(spark, epoch))
+        good = parsed.filter(F.col("good")).select("topic", *ITEM_COLUMNS)
+        ticks = watermarks.tick_maxima(good, self.period_ms, self.tick_state.previous(spark, epoch)).persist()
         trace = watermarks.periodic_trace(good, self.delay_ms, self.period_ms, self.window_ms, ticks=ticks)
         kept = ~F.col("late")
         first = F.struct("broker_time", "partition_id", "offset_no", "name", "ts")
@@ -168,12 +168,12 @@ class OutOfOrderSumJob:
         merged = self.open_state.previous(spark, epoch).unionByName(per).groupBy("window_start").agg(
             F.sum("kept").alias("kept"), F.sum("sum_id").alias("sum_id"), F.min("first").alias("first")
         ).persist()
-        ticks = compact_ticks(ticks).persist()
-        over = scalar(ticks.filter(F.col("tick") == -1).agg(F.max("_tmax").alias("m")), "m")
+        last_ticks = compact_ticks(ticks).persist()
+        over = scalar(last_ticks.filter(F.col("tick") == -1).agg(F.max("_tmax").alias("m")), "m")
         self.output.write(self._sums(merged.filter(self._closed(over))), epoch)
         self.open_state.write(merged.filter(~self._closed(over)), epoch)
-        self.tick_state.write(ticks, epoch)
-        for d in (ticks, merged, good, parsed, msgs):
+        self.tick_state.write(last_ticks, epoch)
+        for d in (last_ticks, merged, ticks, parsed, msgs):
             d.unpersist()
 
     def _closed(self, largest: int | None) -> Column:

@@ -65,6 +65,14 @@ def test_known_tick_maxima_are_not_computed_again(spark):
     assert got == [(1_000, False), (1_000, False), (7_000, True), (7_000, False)]
 
 
+def test_sum_job_computes_tick_maxima_once(spark, monkeypatch):
+    kept, trace = [], watermarks.periodic_trace
+    monkeypatch.setattr(watermarks, "periodic_trace", lambda *args, **more: kept.append(more["ticks"].is_cached) or trace(*args, **more))
+    job = jobs.OutOfOrderSumJob(new_work_dir(spark, "test-sums"))
+    job.process(messages(spark, [(0, 0, item(START_MS, 1)), (700, 1, item(START_MS + 9_000, 2))]), 0)
+    assert kept == [True] and [r.sum_id for r in job.results(spark).collect()] == [1]
+
+
 def test_extreme_times_pass_through(spark):
     times = [10**16, 2**63 - 1, -(2**63), START_MS]
     batch = messages(spark, [(i, i, item(ts)) for i, ts in enumerate(times)])
