@@ -170,12 +170,16 @@ class OutOfOrderSumJob:
         ).persist()
         last_ticks = compact_ticks(ticks).persist()
         over = scalar(last_ticks.filter(F.col("tick") == -1).agg(F.max("_tmax").alias("m")), "m")
-        self.output.write(self._sums(merged.filter(self._closed(over))), epoch)
+        self.emit(self._sums(merged.filter(self._closed(over))), over, epoch)
         self.open_state.write(merged.filter(~self._closed(over)), epoch)
         self.tick_state.write(last_ticks, epoch)
         for d in (last_ticks, merged, ticks, parsed, msgs):
             d.unpersist()
 
+    def emit(self, sums: DataFrame, largest: int | None, epoch: int) -> None:
+        """Write the sums of the windows that records up to ``largest`` have closed."""
+        self.output.write(sums, epoch)
+
     def _closed(self, largest: int | None) -> Column:
         """Whether the watermark after records up to ``largest`` closes a window."""
         return watermarks.late_flag(F.col("window_start"), self.window_ms, minus(F.lit(largest).cast("long"), self.delay_ms))

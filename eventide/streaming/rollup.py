@@ -43,15 +43,10 @@ class HourlyRollupJob(OutOfOrderSumJob):
         return hours.select(from_epoch_ms(F.col("hour")).alias("hour_start"), from_epoch_ms(F.col("hour") + HOUR_MS).alias("hour_end"),
                             "windows", "total_id", F.col("peak.sum_id").alias("peak_id"), from_epoch_ms(-F.col("peak.earlier")).alias("peak_start"))
 
-    def process(self, batch: DataFrame, epoch: int) -> None:
-        super().process(batch, epoch)
-        spark = batch.sparkSession
-        hours = self.hours.previous(spark, epoch)
-        sums = self.output.read(spark)
-        if sums is not None:
-            hours = self._merged(hours.unionByName(self._by_hour(sums.filter(F.col("epoch") == epoch))))
-        hours = hours.persist()
-        over = self._over(scalar(self.tick_state.latest(spark).filter("tick = -1").agg(F.max("_tmax").alias("m")), "m"))
+    def emit(self, sums: DataFrame, largest: int | None, epoch: int) -> None:
+        super().emit(sums, largest, epoch)
+        hours = self._merged(self.hours.previous(sums.sparkSession, epoch).unionByName(self._by_hour(sums))).persist()
+        over = self._over(largest)
         self.hourly.write(self._rows(hours.filter(over)), epoch)
         self.hours.write(hours.filter(~over), epoch)
         hours.unpersist()

@@ -42,6 +42,16 @@ def test_hourly_rollup(spark, small_dir):
     assert got == want and len(got) > 20
 
 
+def test_rollup_reads_no_sums_back(spark, small_dir, monkeypatch):
+    raw = load_table(spark, small_dir, "item_stream").limit(200)
+    job = HourlyRollupJob(new_work_dir(spark, "test-rollup"))
+    monkeypatch.setattr(job.output, "read", lambda *_: pytest.fail("the sums are at hand when they are written"))
+    job.process(raw, 0)
+    monkeypatch.undo()
+    hours = job.hours.latest(spark).unionByName(job.hourly.read(spark).select(F.lit(None).cast("long").alias("hour"), "windows"), allowMissingColumns=True)
+    assert hours.agg(F.sum("windows")).first()[0] == job.output.read(spark).count() > 0
+
+
 def test_open_hours_and_emitted_ones_are_all(spark, odd_dir):
     job = jobs.HourlyMaxJob(new_work_dir(spark, "test-open"))
     in_parts(job, load_table(spark, odd_dir, "dated_stream"), 2)
